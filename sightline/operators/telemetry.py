@@ -124,3 +124,21 @@ def format_record(img: Column, face: Column, eye: Column, confidence: Column, x:
         confidence.cast("double"), x.cast("double"), y.cast("double"), w.cast("double"), w.cast("double"),
         F.date_format(local_end, "yyyy/MM/dd HH:mm:ss"),
     )
+
+
+def record_line(line: Column) -> Column:
+    """A record rewritten cleanly: its nine stripped fields joined by ", "."""
+    return F.concat_ws(", ", F.transform(F.split(line, ","), strip_ws))
+
+
+def repack_records(parsed: DataFrame, size: int = 12) -> DataFrame:
+    """Clean message bodies of ``size`` records per user from parsed lines, without retried duplicates.
+
+    A record equal in token and all nine field texts counts once; records are
+    ordered by time, then text, and an incomplete last group is not sent.
+    """
+    from sightline.operators.frames import pack_messages
+
+    ok = parsed.where(F.col("status") == "ok").select("token", "ts", record_line(F.col("line")).alias("line"))
+    unique = ok.dropDuplicates(["token", "line"])
+    return pack_messages(unique, [F.col("ts"), F.col("line")], size)

@@ -151,7 +151,7 @@ SELECT token, "partition", "offset", line_pos, line
 FROM ({TELEMETRY_LINES_SQL}) WHERE NOT is_empty AND NOT ({_VALID})
 """
 
-TELEMETRY_FEATURES_SQL = f"""
+_FEATURES_SQL = f"""
 SELECT token, "partition", "offset", line_pos, time, confidence, x, y, w AS wh,
        sqrt(power(x + w / 2 - 240, 2) + power(y + h / 2 - 180, 2)) AS dist, w * h AS area,
        CASE WHEN img_cnt = 0 THEN 0.0 ELSE face_cnt / img_cnt END AS face_ratio,
@@ -239,7 +239,7 @@ def _zflag_sql(m: str) -> str:
             f"WHEN abs({v} - {mean}) / {std} >= 1.3 THEN 1 ELSE 0 END")
 
 
-ATTENTION_FLAGS_SQL = f"""
+_FLAGS_SQL = f"""
 SELECT f.token, f."partition", f."offset", f.line_pos, f.time, f.ts,
        {_zflag_sql('confidence')} AS confidence_flag,
        CASE WHEN f.x = 0 THEN 0
@@ -255,14 +255,25 @@ SELECT f.token, f."partition", f."offset", f.line_pos, f.time, f.ts,
        {_zflag_sql('area')} AS area_flag,
        {_zflag_sql('face_ratio')} AS face_ratio_flag,
        {_zflag_sql('eye_ratio')} AS eye_ratio_flag
-FROM ({TELEMETRY_FEATURES_SQL}) f JOIN ({BASELINE_SQL}) b ON f.token = b.token
+FROM ({_FEATURES_SQL}) f JOIN ({BASELINE_SQL}) b ON f.token = b.token
+"""
+
+TELEMETRY_FEATURES_SQL = f"""
+SELECT token, "partition", "offset", line_pos, time, confidence, x, y, wh, dist, area, face_ratio, eye_ratio
+FROM ({_FEATURES_SQL})
+"""
+
+ATTENTION_FLAGS_SQL = f"""
+SELECT token, "partition", "offset", line_pos, time, confidence_flag, overlap_flag, dist_flag, area_flag,
+       face_ratio_flag, eye_ratio_flag
+FROM ({_FLAGS_SQL})
 """
 
 ATTENTIVE_INTERVALS_SQL = f"""
 SELECT token, time, ts,
        CASE WHEN s IS NULL THEN NULL WHEN s >= 4 THEN 0 ELSE 1 END AS result
 FROM (SELECT *, confidence_flag + overlap_flag + dist_flag + area_flag + face_ratio_flag + eye_ratio_flag AS s
-      FROM ({ATTENTION_FLAGS_SQL}))
+      FROM ({_FLAGS_SQL}))
 """
 
 ATTENTION_SHARE_SQL = f"""

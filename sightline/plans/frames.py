@@ -109,7 +109,7 @@ SELECT f.frame_id, f.token, f.ts, f.has_face, f.has_eye, f.confidence, b.box_idx
 FROM ({UNIQUE_FRAMES_SQL}) f LEFT JOIN ({LARGEST_BOX_SQL}) b ON f.frame_id = b.frame_id
 """
 
-FIRST_CENTRED_BOXES_SQL = f"""
+_FIRST_CENTRED_SQL = f"""
 SELECT token, CAST(rank AS INT) AS rank, frame_id, x, y, w, h, ts FROM (
   SELECT *, row_number() OVER (PARTITION BY token ORDER BY ts, frame_id) AS rank
   FROM ({OBSERVATIONS_SQL})
@@ -117,11 +117,11 @@ SELECT token, CAST(rank AS INT) AS rank, frame_id, x, y, w, h, ts FROM (
 WHERE rank <= 50
 """
 
-USER_ANCHOR_BOX_SQL = f"""
+_ANCHOR_SQL = f"""
 SELECT token, CAST(floor(avg(x)) AS INT) AS x, CAST(floor(avg(y)) AS INT) AS y,
        CAST(floor(avg(w)) AS INT) AS w, CAST(floor(avg(h)) AS INT) AS h,
        max(ts) FILTER (WHERE rank = 50) AS phase_end
-FROM ({FIRST_CENTRED_BOXES_SQL}) GROUP BY token HAVING count(*) = 50
+FROM ({_FIRST_CENTRED_SQL}) GROUP BY token HAVING count(*) = 50
 """
 
 COVERING_SQL = f"""
@@ -131,19 +131,19 @@ SELECT o.*, a.x AS ax, a.y AS ay, a.w AS aw, a.h AS ah, a.phase_end,
        AND least(o.y + o.h, a.y + a.h) - greatest(o.y, a.y) >= 0
        AND (least(o.x + o.w, a.x + a.w) - greatest(o.x, a.x)) * (least(o.y + o.h, a.y + a.h) - greatest(o.y, a.y))
            >= 0.8 * a.w * a.h AS covers
-FROM ({OBSERVATIONS_SQL}) o JOIN ({USER_ANCHOR_BOX_SQL}) a ON o.token = a.token
+FROM ({OBSERVATIONS_SQL}) o JOIN ({_ANCHOR_SQL}) a ON o.token = a.token
 """
 
 ANCHOR_COVERAGE_RATE_SQL = f"""
 SELECT a.token, coalesce(c.n_frames, 0) AS n_frames, coalesce(c.n_covering, 0) AS n_covering,
        CASE WHEN coalesce(c.n_frames, 0) > 0 THEN c.n_covering / c.n_frames END AS coverage
-FROM ({USER_ANCHOR_BOX_SQL}) a LEFT JOIN (
+FROM ({_ANCHOR_SQL}) a LEFT JOIN (
   SELECT token, count(*) AS n_frames, count(*) FILTER (WHERE covers) AS n_covering
   FROM ({COVERING_SQL}) WHERE has_face AND x IS NOT NULL AND ts > phase_end GROUP BY token) c
 ON a.token = c.token
 """
 
-TRAINING_FRAME_SPLIT_SQL = f"""
+_TRAINING_SQL = f"""
 SELECT token, CAST(position AS INT) AS position, frame_id,
        CASE WHEN position <= 10 THEN 'skip' ELSE 'train' END AS role, ts, ax, ay, aw, ah
 FROM (SELECT *, max(position) OVER (PARTITION BY token) AS n FROM (
@@ -158,12 +158,16 @@ SELECT token, CAST(position AS INT) AS position, frame_id, confidence FROM (
   SELECT *, max(position) OVER (PARTITION BY token) AS n FROM (
     SELECT c.*, row_number() OVER (PARTITION BY c.token ORDER BY c.ts, c.frame_id) AS position
     FROM ({COVERING_SQL}) c
-    JOIN (SELECT token, ts AS t100 FROM ({TRAINING_FRAME_SPLIT_SQL}) WHERE position = 100) t ON c.token = t.token
+    JOIN (SELECT token, ts AS t100 FROM ({_TRAINING_SQL}) WHERE position = 100) t ON c.token = t.token
     WHERE c.has_face AND c.covers AND c.ts >= t.t100 + INTERVAL 5 SECOND)
   WHERE position <= 100)
 WHERE n = 100
 """
 
+FIRST_CENTRED_BOXES_SQL = f"SELECT token, rank, frame_id, x, y, w, h FROM ({_FIRST_CENTRED_SQL})"
+USER_ANCHOR_BOX_SQL = f"SELECT token, x, y, w, h FROM ({_ANCHOR_SQL})"
+TRAINING_FRAME_SPLIT_SQL = f"SELECT token, position, frame_id, role FROM ({_TRAINING_SQL})"
+
 COUNT_BLOCKS_SQL = f"""
 SELECT token, block, count(*) AS img_cnt, count(*) FILTER (WHERE has_face) AS face_cnt,
        count(*) FILTER (WHERE has_face AND has_eye) AS eye_cnt

@@ -38,20 +38,34 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of_spark(df, columns: list[str], digits: int = 9) -> list[tuple]:
-    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.select(*columns).collect()), key=repr)
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(_norm(v, 5) if isinstance(v, float) else v for v in row))
 
 
-def rows_of_sql(con, sql: str, columns: list[str], digits: int = 9) -> list[tuple]:
+def rows_of_spark(df, columns: list[str], digits: int = 12) -> list[tuple]:
+    return sorted((tuple(_norm(r[c], digits) for c in columns) for r in df.select(*columns).collect()), key=_sort_key)
+
+
+def rows_of_sql(con, sql: str, columns: list[str], digits: int = 12) -> list[tuple]:
     cur = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})")
-    return sorted((tuple(_norm(v, digits) for v in row) for row in cur.fetchall()), key=repr)
+    return sorted((tuple(_norm(v, digits) for v in row) for row in cur.fetchall()), key=_sort_key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql: str, columns: list[str] | None = None, digits: int = 9) -> int:
+    """Same multiset of rows; floats agree to about ``digits`` significant digits."""
     columns = columns or df.columns
-    got = rows_of_spark(df, columns, digits)
-    want = rows_of_sql(con, sql, columns, digits)
+    got = rows_of_spark(df, columns)
+    want = rows_of_sql(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    rel = 10.0 ** (-digits)
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, rel), f"{g} != {w}"
     return len(got)
