@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import enrolment as en
+from sightline.operators.baseline import build_baseline
 from sightline.operators import frames as fr
 from sightline.session import use_utc
 from sightline.sources.tables import read_table
@@ -88,6 +89,11 @@ def enrol_users(spark: SparkSession, root: str) -> DataFrame:
     return en.enrolment_samples(_observations(spark, root))
 
 
+def frame_enrolment_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """The per-user baseline built from enrolment samples derived from camera frames."""
+    return build_baseline(en.enrolment_samples(_observations(spark, root)))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 
 UNIQUE_FRAMES_SQL = "SELECT DISTINCT ON (frame_id) * FROM face_frames"
