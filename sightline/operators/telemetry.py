@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.geometry import box_area, center_distance
 from sightline.functions.scoring import detection_ratio
-from sightline.functions.text import strip_ws, to_finite_number, to_time
+from sightline.functions.text import TIME_FORMAT, field_value, record_pattern, strip_ws
 
 # The eight numeric fields of a telemetry record, in field order.
 RECORD_NUMBERS = ["img_cnt", "face_cnt", "eye_cnt", "confidence", "x", "y", "w", "h"]
@@ -46,25 +46,24 @@ def parse_record_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Add the parsed record columns and a ``status`` of 'ok', 'empty' or 'bad' for each line.
 
     A line is 'ok' with exactly nine comma-separated fields which, stripped of
-    white space, are eight finite decimal numbers and a time
+    white space, are eight finite decimal numbers and a valid time
     ``yyyy/MM/dd HH:mm:ss``. ``time`` is the stripped ninth field and ``ts``
-    that wall-clock time read in the session time zone.
+    that wall-clock time read in the session time zone. The shape of the line
+    is checked by one anchored regular expression; values come from one split.
     """
-    fields = df.withColumn("_fields", F.transform(F.split(F.col(line), ","), strip_ws))
-    f = F.col("_fields")
-    parsed = fields.withColumns(
-        {name: to_finite_number(F.get(f, i)) for i, name in enumerate(RECORD_NUMBERS)}
-        | {"time": F.get(f, 8), "_n": F.size(f)}
-    ).withColumn("ts", to_time(F.col("time")))
-    valid = F.col("_n") == 9
-    for name in RECORD_NUMBERS + ["ts"]:
-        valid = valid & F.col(name).isNotNull()
+    text = F.col(line)
+    values = {name: field_value(text, i) for i, name in enumerate(RECORD_NUMBERS)}
+    time = strip_ws(F.get(F.split(text, ","), 8))
+    ts = F.try_to_timestamp(time, F.lit(TIME_FORMAT))
+    finite = F.lit(True)
+    for v in values.values():
+        finite = finite & (F.abs(v) < F.lit(float("inf")))
     status = (
-        F.when(strip_ws(F.col(line)) == "", F.lit("empty"))
-        .when(valid, F.lit("ok"))
+        F.when(strip_ws(text) == "", F.lit("empty"))
+        .when(text.rlike(record_pattern()) & ts.isNotNull() & finite, F.lit("ok"))
         .otherwise(F.lit("bad"))
     )
-    return parsed.withColumn("status", status).drop("_fields", "_n")
+    return df.withColumns(values | {"time": time, "ts": ts, "status": status})
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
