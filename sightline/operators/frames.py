@@ -17,8 +17,13 @@ OBSERVATION_COLUMNS = ["frame_id", "token", "ts", "has_face", "has_eye", "confid
 
 
 def unique_frames(frames: DataFrame) -> DataFrame:
-    """One row per frame id (frames sent twice are identical copies)."""
-    return frames.dropDuplicates(["frame_id"])
+    """One row per frame id (frames sent twice are identical copies).
+
+    Copies are whole-row duplicates, so a hash ``distinct`` within a
+    ``frame_id`` partitioning removes them; the partitioning is then reused by
+    the join with each frame's face box.
+    """
+    return frames.repartition("frame_id").distinct()
 
 
 def largest_box(boxes: DataFrame) -> DataFrame:

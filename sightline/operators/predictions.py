@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from sightline.functions.recommend import (DEFAULT_CLUSTERS, candidate_list, format_recommendations, pad_defaults,
                                            pad_random)
-from sightline.functions.text import strip_ws, to_finite_number
+from sightline.functions.text import field_value, numbers_pattern
 
 PATH_PATTERN = r"^model([0-9]+)_result([0-9]+)/"
 
 
-def _integral(text):
-    v = to_finite_number(strip_ws(text))
-    return F.when(v == F.floor(v), v)
-
-
 def read_predictions(files: DataFrame) -> DataFrame:
     """``(family, variant, id, prediction)`` from prediction part-file lines ``id,prediction``.
 
@@ -25,19 +20,17 @@ def read_predictions(files: DataFrame) -> DataFrame:
     part files counts once.
     """
     c = F.col
-    fields = F.split(c("line"), ",")
-    parsed = files.select(
-        F.regexp_extract("path", PATH_PATTERN, 1).alias("m"),
-        F.regexp_extract("path", PATH_PATTERN, 2).alias("v"),
-        F.when(F.size(fields) == 2, _integral(F.get(fields, 0))).alias("id_value"),
-        F.when(F.size(fields) == 2, _integral(F.get(fields, 1))).alias("prediction_value"),
-    )
-    typed = parsed.where((c("m") != "") & (c("v") != "")).select(
-        c("m").try_cast("int").alias("family"),
-        c("v").try_cast("int").alias("variant"),
-        c("id_value").try_cast("bigint").alias("id"),
-        c("prediction_value").try_cast("int").alias("prediction"),
+    # One pass of each pattern decides which lines qualify; the values are plain split-and-cast.
+    shaped = files.where(c("path").rlike(PATH_PATTERN) & c("line").rlike(numbers_pattern(2)))
+    values = shaped.select(
+        F.regexp_extract("path", PATH_PATTERN, 1).try_cast("int").alias("family"),
+        F.regexp_extract("path", PATH_PATTERN, 2).try_cast("int").alias("variant"),
+        field_value(c("line"), 0).alias("a"),
+        field_value(c("line"), 1).alias("b"),
     )
+    integral = (c("a") == F.floor("a")) & (c("b") == F.floor("b"))
+    typed = values.where(integral).select(
+        "family", "variant", c("a").try_cast("bigint").alias("id"), c("b").try_cast("int").alias("prediction"))
     return typed.where(c("family").isNotNull() & c("variant").isNotNull() & c("id").isNotNull()
                        & c("prediction").isNotNull()).distinct()
 

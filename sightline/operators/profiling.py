@@ -69,14 +69,15 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_cols"))
 
 
-def exact_median(df: DataFrame, cols: list[str] | None = None, n_buckets: int = 1000) -> DataFrame:
+def exact_median(df: DataFrame, cols: list[str] | None = None, n_buckets: int = 200) -> DataFrame:
     """Exact lower median per column: the smallest value with at least half the values at or below it.
 
     No column is sorted whole. Values are first counted per distinct value;
-    approximate quantiles cut each column into ``n_buckets`` ranges; counts per
-    range locate the range holding the middle rank; only that range's distinct
-    values are ordered to find the exact answer. One row per column
-    ``(column, n, median)``; median is NULL for a column without numbers.
+    approximate quantiles of the distinct values cut each column into
+    ``n_buckets`` ranges of similar size; counts per range locate the range
+    holding the middle rank; only that range's distinct values are ordered to
+    find the exact answer. One row per column ``(column, n, median)``; median
+    is NULL for a column without numbers.
     """
     cols = cols or df.columns
     d = _numeric(df, cols)
@@ -84,7 +85,7 @@ def exact_median(df: DataFrame, cols: list[str] | None = None, n_buckets: int =
         .where(F.col("v").isNotNull())
     counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = long.groupBy("column").agg(F.percentile_approx("v", probs, 10 * n_buckets).alias("bounds"))
+    bounds = counts.groupBy("column").agg(F.percentile_approx("v", probs, 10 * n_buckets).alias("bounds"))
     bucketed = counts.join(F.broadcast(bounds), "column") \
         .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v")))).drop("bounds")
     per_bucket = bucketed.groupBy("column", "bucket").agg(F.sum("cnt").alias("bn"))
@@ -94,11 +95,11 @@ def exact_median(df: DataFrame, cols: list[str] | None = None, n_buckets: int =
         .withColumn("before", F.col("cum") - F.col("bn")) \
         .where((F.col("cum") * 2 >= F.col("n")) & (F.col("before") * 2 < F.col("n"))) \
         .select("column", "bucket", "n", "before")
-    inside = bucketed.join(located, ["column", "bucket"])
+    inside = bucketed.join(F.broadcast(located), ["column", "bucket"])
     w = Window.partitionBy("column").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reached = inside.withColumn("rank_upto", F.col("before") + F.sum("cnt").over(w)) \
         .where(F.col("rank_upto") * 2 >= F.col("n"))
     medians = reached.groupBy("column").agg(F.first("n").alias("n"), F.min("v").alias("median"))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
-    return names.join(medians, "column", "left").orderBy("_i").select(
+    return names.join(F.broadcast(medians), "column", "left").orderBy("_i").select(
         "column", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "median")
