@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.baseline import build_baseline
-from sightline.operators.sequence import first_n
+from sightline.operators.sequence import first_n, running_last
 
 N_FRAMES = 200
 N_TRAIN = 100
@@ -29,11 +29,34 @@ def retrain_windows(events: DataFrame, utc_offset_hours: int = CLIENT_UTC_OFFSET
     return e.withColumn("end", nxt).where(F.col("action") == "retrain").select("token", "version", "start", "end")
 
 
+def assign_events(frames: DataFrame, windows: DataFrame, inclusive: bool = False) -> DataFrame:
+    """Tag each frame with the latest retrain event before it whose window still covers it (an as-of join).
+
+    Event starts are merged into each user's frame order as markers, and the
+    latest marker is carried forward with a bucketed scan; a frame is matched
+    with at most one event, so no frame is paired with all of its user's events.
+    """
+    c = F.col
+    marker = F.struct(c("version"), c("start"), c("end"))
+    markers = windows.select("token", c("start").alias("ts"), F.lit(None).cast("long").alias("frame_id"),
+                             F.lit(1).alias("_is_event"), marker.alias("_event"))
+    rows = frames.select("token", "ts", "frame_id", F.lit(0).alias("_is_event"),
+                         F.lit(None).cast(markers.schema["_event"].dataType).alias("_event"))
+    merged = running_last(markers.unionByName(rows), ["token"], F.date_trunc("hour", "ts"),
+                          [c("ts"), c("_is_event").desc(), c("frame_id")], {"_current": c("_event")})
+    tagged = merged.where((c("_is_event") == 0) & c("_current").isNotNull()).select(
+        "frame_id", c("_current.version").alias("version"), c("_current.start").alias("start"),
+        c("_current.end").alias("end"))
+    joined = frames.join(tagged, "frame_id")
+    if inclusive:
+        return joined.where((c("ts") >= c("start")) & (c("end").isNull() | (c("ts") <= c("end"))))
+    return joined.where((c("ts") > c("start")) & (c("end").isNull() | (c("ts") < c("end"))))
+
+
 def recalibration_frames(observations: DataFrame, windows: DataFrame, n: int = N_FRAMES) -> DataFrame:
     """The first ``n`` face frames with a box after each retrain event; events with fewer are skipped."""
     c = F.col
-    j = observations.where(c("has_face") & c("x").isNotNull()).join(windows, "token") \
-        .where((c("ts") > c("start")) & (c("end").isNull() | (c("ts") < c("end"))))
+    j = assign_events(observations.where(c("has_face") & c("x").isNotNull()), windows)
     top = first_n(j, ["token", "version"], ["ts", "frame_id"], n)
     full = top.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("token", "version")))
     return full.where(c("_n") == n).drop("_n")
@@ -49,8 +72,8 @@ def recalibration_samples(observations: DataFrame, events: DataFrame) -> DataFra
     """Fresh sample lines ``(token, version, sample_file, line_no, line)`` per completed retrain event."""
     c = F.col
     frames = recalibration_frames(observations, retrain_windows(events))
-    span = frames.groupBy("token", "version").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    in_span = observations.join(span, "token").where((c("ts") >= c("first_ts")) & (c("ts") <= c("last_ts")))
+    span = frames.groupBy("token", "version").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    in_span = assign_events(observations, span, inclusive=True)
     counts = in_span.groupBy("token", "version", F.window("ts", "2 seconds").alias("win")).agg(
         F.count(F.lit(1)).alias("img"), F.count_if(c("has_face")).alias("face"),
         F.count_if(c("has_face") & c("has_eye")).alias("eye"))

@@ -140,3 +140,35 @@ def test_count_blocks_partition_all_frames(spark):
                         frames.unique_frames(read_table(spark, root, "face_frames")).groupBy("token").count().collect()}
     got = {r["token"]: r["n"] for r in blocks.groupBy("token").agg(F.count("*").alias("n")).collect()}
     assert got == {t: n // 50 for t, n in frames_per_token.items() if n >= 50}
+
+
+def test_event_assignment_equals_range_join(spark):
+    from sightline.operators import recalibration as rc
+    from sightline.operators.frames import frame_observations
+
+    root = data_root("sf0.01")
+    records = telemetry.parse_telemetry(read_table(spark, root, "cam_messages"))
+    events = drift.detect_drift(records, read_table(spark, root, "model_versions"))
+    obs = frame_observations(read_table(spark, root, "face_frames"), read_table(spark, root, "face_boxes"))
+    windows = rc.retrain_windows(events)
+    c = F.col
+    faces = obs.where(c("has_face") & c("x").isNotNull())
+    brute = faces.join(windows, "token").where((c("ts") > c("start")) & (c("end").isNull() | (c("ts") < c("end"))))
+    got = sorted((r["frame_id"], r["version"]) for r in rc.assign_events(faces, windows).collect())
+    want = sorted((r["frame_id"], r["version"]) for r in brute.collect())
+    assert got == want and len(got) > 0
+
+
+def test_recalibration_samples_shape(spark):
+    from sightline.plans import recalibration as RP
+
+    samples = RP.recalibrate_users(spark, data_root("sf0.01"))
+    counts = {(r["token"], r["version"], r["sample_file"]): r["count"]
+              for r in samples.groupBy("token", "version", "sample_file").count().collect()}
+    events = {(t, v) for t, v, _ in counts}
+    assert events
+    for t, v in events:
+        assert counts[(t, v, "rectangle_coord.txt")] == 200
+        assert counts[(t, v, "train_frames.txt")] == 100
+        assert counts.get((t, v, "confidence.txt"), 0) <= 100
+        assert counts.get((t, v, "count.txt"), 0) > 0
