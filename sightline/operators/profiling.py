@@ -103,3 +103,13 @@ def exact_median(df: DataFrame, cols: list[str] | None = None, n_buckets: int =
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _i int")
     return names.join(F.broadcast(medians), "column", "left").orderBy("_i").select(
         "column", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "median")
+
+
+def pick_statistics(summary: DataFrame, names: tuple[str, ...] = ("mean", "stddev")) -> DataFrame:
+    """Keep the named statistic rows of a ``describe()``/``summary()`` table."""
+    return summary.where(F.col("summary").isin(list(names)))
+
+
+def head_sample(df: DataFrame, order: list, n: int = 100) -> DataFrame:
+    """The first ``n`` rows in ``order`` as a table (a distributed top-k, no full sort, nothing on the driver)."""
+    return df.orderBy(*order).limit(n)

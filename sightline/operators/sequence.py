@@ -75,3 +75,18 @@ def first_n(df: DataFrame, keys: list[str], order: list[Column], n: int, name: s
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def ordered_split(df: DataFrame, keys: list[str], order: list, skip: int, n_train: int, n_calibrate: int = 0,
+                  complete_only: bool = True) -> DataFrame:
+    """Positional roles per key: the first ``skip`` rows 'skip', the next ``n_train`` 'train', then ``n_calibrate``
+    'calibrate'. With ``complete_only``, keys with fewer rows than all roles need get no rows."""
+    total = skip + n_train + n_calibrate
+    top = first_n(df, keys, order, total)
+    pos = F.col("position")
+    role = F.when(pos <= skip, F.lit("skip")).when(pos <= skip + n_train, F.lit("train")).otherwise(F.lit("calibrate"))
+    out = top.withColumn("role", role)
+    if complete_only:
+        out = out.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_n") == total) \
+            .drop("_n")
+    return out

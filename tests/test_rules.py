@@ -141,3 +141,34 @@ def test_number_parsing(spark, value, expected):
     from sightline.functions.text import strip_ws, to_finite_number
     got = one(spark, [(value,)], "s string", to_finite_number(strip_ws(F.col("s"))))[0]
     assert got == expected or (expected is not None and math.isclose(got, expected))
+
+
+def test_ordered_split_roles(spark):
+    from sightline.operators.sequence import ordered_split
+    rows = [("a", i) for i in range(15)] + [("b", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, t int")
+    out = ordered_split(df, ["k"], ["t"], skip=2, n_train=8, n_calibrate=3).orderBy("t").collect()
+    assert [r["role"] for r in out] == ["skip"] * 2 + ["train"] * 8 + ["calibrate"] * 3
+    assert {r["k"] for r in out} == {"a"}
+
+
+def test_pick_statistics_and_head_sample(spark):
+    from sightline.operators.profiling import head_sample, pick_statistics
+    df = spark.createDataFrame([(float(i),) for i in range(10)], "v double")
+    assert sorted(r["summary"] for r in pick_statistics(df.describe()).collect()) == ["mean", "stddev"]
+    assert [r["v"] for r in head_sample(df, [F.col("v").desc()], 3).collect()] == [9.0, 8.0, 7.0]
+
+
+def test_message_stream_from_files(spark, tmp_path):
+    from sightline.sources.messages import read_message_stream
+    from sightline.streaming.runner import run_stream
+    src = tmp_path / "topic"
+    # Made-up telemetry message for the test.
+    rows = [(b"007", b"140, 126, 70, 42.5, 190, 130, 100, 100, 2024/01/01 09:00:05", "stream1", 0, 1,
+             dt.datetime(2024, 1, 1), 0)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                "timestamp timestamp, timestampType int").write.parquet(str(src))
+    stream = read_message_stream(spark, fmt="parquet", path=str(src))
+    writer = stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+    run_stream(writer, str(tmp_path / "ckpt"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
