@@ -107,7 +107,7 @@ def attention_share_per_user(spark: SparkSession, root: str) -> DataFrame:
     return scoring.attention_share(attentive_intervals(spark, root))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _NUM = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"

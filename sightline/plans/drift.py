@@ -45,7 +45,7 @@ def nearest_template(spark: SparkSession, root: str) -> DataFrame:
     return match_templates(read_table(spark, root, "face_vectors"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 RUNNING_CONFIDENCE_SQL = f"""
 SELECT token, "partition", "offset", line_pos, ts,

@@ -94,7 +94,7 @@ def frame_enrolment_baseline(spark: SparkSession, root: str) -> DataFrame:
     return build_baseline(en.enrolment_samples(_observations(spark, root)))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 UNIQUE_FRAMES_SQL = "SELECT DISTINCT ON (frame_id) * FROM face_frames"
 

@@ -29,7 +29,7 @@ def recommend_top5(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 _NUM = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 

@@ -29,7 +29,7 @@ def scenario_comparison(spark: SparkSession, root: str, metric: str = "confidenc
     return sc.compare_scenarios(read_labelled_logs(spark, root), metric)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 _PATTERN = "'" + sc.file_pattern() + "'"
 

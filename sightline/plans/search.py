@@ -159,7 +159,7 @@ def variant_shapes(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 _DATES = ["date_time", "srch_ci", "srch_co"]
 _PARTS = ["reserv_year", "reserv_month", "check_in_year", "check_in_month", "check_out_year", "check_out_month"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import frames as fr
 from sightline.operators import telemetry as tl
-from sightline.plans.attention import TELEMETRY_RECORDS_SQL, save_baseline
+from sightline.plans.attention import ATTENTIVE_INTERVALS_SQL, TELEMETRY_RECORDS_SQL, save_baseline
 from sightline.session import run_folder, use_utc
 from sightline.sources.tables import read_table, read_table_stream
 from sightline.sources.text import read_baseline
@@ -112,7 +112,7 @@ def frames_to_messages_stream(spark: SparkSession, root: str, watermark: str = "
     return spark.read.parquet(f"{folder}/packed/out")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# The same results stated in DuckDB SQL, used by the tests.
 
 ECHO_MESSAGES_SQL = 'SELECT "partition", "offset", decode(key) AS key, decode(value) AS value FROM cam_messages'
 
@@ -132,3 +132,10 @@ FROM ({TELEMETRY_RECORDS_SQL}) a
 JOIN ({TELEMETRY_RECORDS_SQL}) b ON a.token = b.token AND a.time = b.time
 JOIN ({TELEMETRY_RECORDS_SQL}) k ON a.token = k.token AND a.time = k.time
 """
+
+SCORE_ATTENTION_STREAM_SQL = f"""
+SELECT token AS key,
+       '{{"token":' || to_json(token) || ',"time":' || to_json(time)
+       || CASE WHEN result IS NULL THEN '' ELSE ',"result":' || CAST(result AS VARCHAR) END || '}}' AS value
+FROM ({ATTENTIVE_INTERVALS_SQL})
+"""

@@ -1,4 +1,4 @@
-"""Attention jobs against their reference SQL over the sample tables."""
+"""Attention jobs against the same results stated in DuckDB SQL over the sample tables."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_duckdb_sql(spark, job, sql, scale):
     from tests.conftest import data_root
     root = data_root(scale) if scale != "odd" else data_root("odd")
     n = assert_same(job(spark, root), duck(root), sql)

@@ -1,4 +1,4 @@
-"""Frame and enrolment jobs against their reference SQL over the sample tables."""
+"""Frame and enrolment jobs against the same results stated in DuckDB SQL over the sample tables."""
 
 import pytest
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
     n = assert_same(job(spark, root), duck(root), sql)
     if scale == "sf0.01":

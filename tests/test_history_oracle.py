@@ -1,4 +1,4 @@
-"""Prediction, scenario, drift and template jobs against their reference SQL."""
+"""Prediction, scenario, drift and template jobs against the same results stated in DuckDB SQL."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
     n = assert_same(job(spark, root), duck(root), sql, digits=8)
     assert n > 0

@@ -1,4 +1,4 @@
-"""Streaming jobs: equal to their batch forms, to reference SQL, and across restarts."""
+"""Streaming jobs: equal to their batch forms, to DuckDB SQL, and across restarts."""
 
 import json
 import os
@@ -24,9 +24,10 @@ from tests.oracle import assert_same, duck
     (S.echo_messages, S.ECHO_MESSAGES_SQL),
     (S.running_stream_stats, S.RUNNING_STREAM_STATS_SQL),
     (S.join_feature_streams, S.JOIN_FEATURE_STREAMS_SQL),
-], ids=["echo", "running_stats", "feature_join"])
+    (S.score_attention_stream, S.SCORE_ATTENTION_STREAM_SQL),
+], ids=["echo", "running_stats", "feature_join", "scoring"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_stream_matches_reference_sql(spark, job, sql, scale):
+def test_stream_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
     assert assert_same(job(spark, root), duck(root), sql, digits=8) > 0
 
