@@ -58,6 +58,35 @@ def test_drift_stream_equals_batch(spark):
     assert a == b and len(a) > 0
 
 
+def replay_in_time_order(spark, df, ts_col: str, n_chunks: int, start_query, work: str) -> int:
+    """Feed ``df`` to a stream in ``n_chunks`` time-ordered files, restarting the query after each file.
+
+    ``start_query(stream)`` runs the streaming query to completion on what has
+    arrived; its checkpoint carries state from one chunk to the next.
+    """
+    from pyspark.sql import functions as F
+
+    micros = df.select(F.unix_micros(F.col(ts_col)).alias("t"))
+    cuts = micros.approxQuantile("t", [i / n_chunks for i in range(1, n_chunks)], 0.0)
+    edges = [None] + cuts + [None]
+    live = os.path.join(work, "live")
+    os.makedirs(live)
+    fed = 0
+    for i in range(n_chunks):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.unix_micros(F.col(ts_col)) >= edges[i])
+        if edges[i + 1] is not None:
+            cond = cond & (F.unix_micros(F.col(ts_col)) < edges[i + 1])
+        stage = os.path.join(work, "stage", str(i))
+        df.where(cond).coalesce(1).write.parquet(stage)
+        for name in sorted(f for f in os.listdir(stage) if f.endswith(".parquet")):
+            os.link(os.path.join(stage, name), os.path.join(live, f"chunk-{i:03d}-{name}"))
+            fed += 1
+        start_query(spark.readStream.schema(df.schema).parquet(live))
+    return fed
+
+
 def _split_messages(root: str, folder: str, n_parts: int) -> list[str]:
     """Write the message table as ``n_parts`` files in arrival order; returns the file paths (unwritten yet)."""
     table = pq.read_table(os.path.join(root, "cam_messages.parquet")).sort_by([("timestamp", "ascending")])
@@ -99,22 +128,22 @@ def test_scoring_stream_resumes_after_restart(spark):
 
 
 def test_drift_stream_over_many_batches_equals_batch(spark):
-    """Records arriving in time order over several micro-batches give the batch events."""
+    """Records arriving in time order over several restarts give the batch events."""
     root = data_root("sf0.01")
     work = tempfile.mkdtemp(prefix="drift-")
     records = telemetry.parse_telemetry(read_table(spark, root, "cam_messages"))
-    records.repartitionByRange(6, "ts").write.parquet(os.path.join(work, "records"))
-    files = sorted(f for f in os.listdir(os.path.join(work, "records")) if f.endswith(".parquet"))
-    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1) \
-        .parquet(os.path.join(work, "records"))
-    events = st.detect_drift_stream(stream, read_table(spark, root, "model_versions"))
-    out = os.path.join(work, "out")
-    run_stream(events.writeStream.format("parquet").option("path", out), os.path.join(work, "ckpt"))
+    versions = read_table(spark, root, "model_versions")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def start(stream):
+        events = st.detect_drift_stream(stream, versions)
+        run_stream(events.writeStream.format("parquet").option("path", out), ckpt)
+
+    assert replay_in_time_order(spark, records, "ts", 5, start, work) > 1
     cols = ["token", "time", "ts", "version", "action"]
     got = sorted(tuple(r) for r in spark.read.parquet(out).select(*cols).collect())
-    want = sorted(tuple(r) for r in dr.detect_drift(records, read_table(spark, root, "model_versions"))
-                  .select(*cols).collect())
-    assert len(files) > 1 and got == want
+    want = sorted(tuple(r) for r in dr.detect_drift(records, versions).select(*cols).collect())
+    assert got == want and len(got) > 0
 
 
 def test_verdict_json_omits_null_result(spark):
@@ -123,3 +152,49 @@ def test_verdict_json_omits_null_result(spark):
     values = [json.loads(r["value"]) for r in scoring.encode_verdicts(df).collect()]
     assert values == [{"token": "007", "time": "2024/01/01 09:00:05"},
                       {"token": "007", "time": "2024/01/01 09:00:10", "result": 1}]
+
+
+def test_packing_stream_over_many_batches_equals_batch(spark):
+    from pyspark.sql import functions as F
+
+    from sightline.operators import frames as fr
+    from sightline.plans import frames as FP
+
+    root = data_root("sf0.01")
+    work = tempfile.mkdtemp(prefix="pack-")
+    lines = fr.summary_lines(FP.summarize_frames(spark, root))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def start(stream):
+        run_stream(st.pack_messages_stream(stream).writeStream.format("parquet").option("path", out), ckpt)
+
+    replay_in_time_order(spark, lines, "window_start", 4, start, work)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("token", "seq", "value").collect())
+    want = sorted(tuple(r) for r in fr.pack_messages(lines, [F.col("window_start")]).collect())
+    assert got == want and len(got) > 0
+
+
+def test_window_counts_stream_emits_closed_windows(spark):
+    from pyspark.sql import functions as F
+
+    from sightline.operators import frames as fr
+    from sightline.plans import frames as FP
+
+    root = data_root("sf0.01")
+    work = tempfile.mkdtemp(prefix="windows-")
+    obs = fr.frame_observations(read_table(spark, root, "face_frames"), read_table(spark, root, "face_boxes"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def start(stream):
+        counts = fr.summarize_frames(stream.withWatermark("ts", "1 hour"), every="2 seconds", counts_only=True)
+        run_stream(counts.writeStream.outputMode("append").format("parquet").option("path", out), ckpt)
+
+    replay_in_time_order(spark, obs, "ts", 4, start, work)
+    got = {(r["token"], r["window_start"]): tuple(r)[3:] for r in spark.read.parquet(out).collect()}
+    batch = {(r["token"], r["window_start"]): tuple(r)[3:] for r in FP.calibration_counts(spark, root).collect()}
+    assert got and all(batch[k] == v for k, v in got.items())
+    max_ts = obs.agg(F.max("ts")).first()[0]
+    import datetime as dt
+    closed = {k for k in batch if k[1] + dt.timedelta(seconds=2) <= max_ts - dt.timedelta(hours=1)}
+    late_dropped = {k for k in closed if k not in got}
+    assert len(late_dropped) <= 0.01 * len(closed)
