@@ -70,8 +70,16 @@ def _lines(df: DataFrame, sample_file: str, line_no, cols: list[str]) -> DataFra
 
 def recalibration_samples(observations: DataFrame, events: DataFrame) -> DataFrame:
     """Fresh sample lines ``(token, version, sample_file, line_no, line)`` per completed retrain event."""
+    return samples_from_frames(observations, recalibration_frames(observations, retrain_windows(events)))
+
+
+def samples_from_frames(observations: DataFrame, frames: DataFrame) -> DataFrame:
+    """Sample lines from the 200 frames chosen per event (boxes, training ids, confidences, 2-second counts).
+
+    ``frames`` is read by every sample file; store it first (for example with
+    ``DataFrame.checkpoint``) when it is expensive to compute.
+    """
     c = F.col
-    frames = recalibration_frames(observations, retrain_windows(events))
     span = frames.groupBy("token", "version").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
     in_span = assign_events(observations, span, inclusive=True)
     counts = in_span.groupBy("token", "version", F.window("ts", "2 seconds").alias("win")).agg(
