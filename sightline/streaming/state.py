@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,31 @@ def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
+def drift_steps(confidence: np.ndarray, total: float, n: int, counter: int, high: float = HIGH, low: float = LOW,
+                patience: int = PATIENCE) -> tuple[np.ndarray, float, int, int]:
+    """Run the drift counter over time-ordered confidences, vectorised.
+
+    Returns the positions of rows where an event fires and the new
+    ``(total, n, counter)``. The counter equals the number of high intervals
+    since the last low one (plus the carried counter before any low one),
+    modulo ``patience``; an event fires on a high interval where that number
+    reaches a multiple of ``patience``.
+    """
+    k = len(confidence)
+    sums = total + np.cumsum(confidence)
+    counts = n + np.arange(1, k + 1)
+    means = sums / counts
+    is_high = means >= high
+    is_low = means < low
+    highs = np.cumsum(is_high)
+    idx = np.arange(k)
+    last_low = np.maximum.accumulate(np.where(is_low, idx, -1))
+    base = np.where(last_low >= 0, highs[np.maximum(last_low, 0)], -counter)
+    in_segment = highs - base
+    fires = is_high & (in_segment > 0) & (in_segment % patience == 0)
+    return np.flatnonzero(fires), float(sums[-1]), int(counts[-1]), int(in_segment[-1] % patience)
+
+
 def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PATIENCE):
     """The per-user drift counter as a function for ``applyInPandasWithState``."""
 
@@ -40,28 +66,28 @@ def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PA
             total, n, counter, version, last_ts, last_p, last_o, last_l = state.get
         else:
             total, n, counter, version, last_ts, last_p, last_o, last_l = 0.0, 0, 0, 1, None, None, None, None
-        events = []
-        if len(rows):
-            rows = rows.sort_values(["ts", "partition", "offset", "line_pos"], kind="mergesort")
-            for r in rows.itertuples(index=False):
-                order = (r.ts, r.partition, r.offset, r.line_pos)
-                if last_ts is not None and order <= (pd.Timestamp(last_ts), last_p, last_o, last_l):
-                    continue
-                total += float(r.confidence)
-                n += 1
-                mean = total / n
-                if mean >= high:
-                    counter += 1
-                elif mean < low:
-                    counter = 0
-                if counter == patience:
-                    counter = 0
-                    version += 1
-                    events.append((key[0], r.time, r.ts, version))
-                last_ts, last_p, last_o, last_l = order
-            state.update((total, n, counter, version, last_ts, last_p, last_o, last_l))
-        if events:
-            yield pd.DataFrame(events, columns=["token", "time", "ts", "version"])
+        if not len(rows):
+            return
+        rows = rows.sort_values(["ts", "partition", "offset", "line_pos"], kind="mergesort").reset_index(drop=True)
+        if last_ts is not None:
+            ts, p, o, ln = rows["ts"], rows["partition"], rows["offset"], rows["line_pos"]
+            lt = pd.Timestamp(last_ts)
+            newer = (ts > lt) | ((ts == lt) & ((p > last_p) | ((p == last_p) & (
+                (o > last_o) | ((o == last_o) & (ln > last_l))))))
+            rows = rows[newer].reset_index(drop=True)
+        if not len(rows):
+            return
+        fired, total, n, counter = drift_steps(rows["confidence"].to_numpy(dtype=float), total, n, counter,
+                                               high, low, patience)
+        tail = rows.iloc[-1]
+        events = rows.iloc[fired][["time", "ts"]].copy()
+        events.insert(0, "token", key[0])
+        events["version"] = version + np.arange(1, len(fired) + 1)
+        version += len(fired)
+        state.update((total, n, counter, version, tail["ts"], int(tail["partition"]), int(tail["offset"]),
+                      int(tail["line_pos"])))
+        if len(events):
+            yield events
 
     return step
 
@@ -93,20 +119,18 @@ def pack_state_machine(size: int = 12):
             pending, pending_starts = list(pending or []), list(pending_starts or [])
         else:
             next_seq, last_start, pending, pending_starts = 0, None, [], []
-        out = []
-        if len(rows):
-            rows = rows.sort_values(["window_start"], kind="mergesort")
-            for r in rows.itertuples(index=False):
-                if last_start is not None and r.window_start <= pd.Timestamp(last_start):
-                    continue
-                pending.append(r.line)
-                pending_starts.append(r.window_start)
-                last_start = r.window_start
-                if len(pending) == size:
-                    out.append((key[0], next_seq, "\n".join(pending)))
-                    next_seq += 1
-                    pending, pending_starts = [], []
-            state.update((next_seq, last_start, pending, pending_starts))
+        if not len(rows):
+            return
+        rows = rows.sort_values(["window_start"], kind="mergesort")
+        if last_start is not None:
+            rows = rows[rows["window_start"] > pd.Timestamp(last_start)]
+        if not len(rows):
+            return
+        lines = pending + rows["line"].tolist()
+        starts = pending_starts + rows["window_start"].tolist()
+        full = len(lines) // size
+        out = [(key[0], next_seq + g, "\n".join(lines[g * size:(g + 1) * size])) for g in range(full)]
+        state.update((next_seq + full, starts[-1], lines[full * size:], starts[full * size:]))
         if out:
             yield pd.DataFrame(out, columns=["token", "seq", "value"])
 

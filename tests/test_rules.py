@@ -4,6 +4,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sightline.functions import dates, geometry, recommend, scoring
@@ -172,3 +174,31 @@ def test_message_stream_from_files(spark, tmp_path):
     writer = stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
     run_stream(writer, str(tmp_path / "ckpt"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+def sequential_drift(values, total=0.0, n=0, counter=0, high=60.0, low=20.0, patience=12):
+    fired = []
+    for i, v in enumerate(values):
+        total, n = total + v, n + 1
+        mean = total / n
+        if mean >= high:
+            counter += 1
+        elif mean < low:
+            counter = 0
+        if counter == patience:
+            counter = 0
+            fired.append(i)
+    return fired, total, n, counter
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from([0.0, 10.0, 30.0, 60.0, 90.0, 150.0]), min_size=1, max_size=80),
+       st.integers(0, 11), st.integers(0, 30))
+def test_vectorised_drift_steps_equal_sequential(values, counter, n_before):
+    import numpy as np
+
+    from sightline.streaming.state import drift_steps
+    total = 50.0 * n_before
+    fired, t, n, c = drift_steps(np.array(values), total, n_before, counter)
+    want = sequential_drift(values, total, n_before, counter)
+    assert (list(fired), n, c) == (want[0], want[2], want[3]) and abs(t - want[1]) < 1e-6
