@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sightline.operators import enrolment as en
 from sightline.operators.baseline import build_baseline

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import scenarios as sc
-from sightline.plans.attention import _NUM, _TIME, _WS, _sql_number
+from sightline.plans.attention import _TIME, _WS, _sql_number
 from sightline.sources.tables import read_table
 
 
@@ -74,4 +74,3 @@ FROM ({_PERIODS_SQL}) o JOIN ({_PERIODS_SQL}) c ON o.period = c.period AND c.sce
 WHERE o.scenario <> 'concentration'
 """
 
-assert _NUM
