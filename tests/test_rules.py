@@ -202,3 +202,25 @@ def test_vectorised_drift_steps_equal_sequential(values, counter, n_before):
     fired, t, n, c = drift_steps(np.array(values), total, n_before, counter)
     want = sequential_drift(values, total, n_before, counter)
     assert (list(fired), n, c) == (want[0], want[2], want[3]) and abs(t - want[1]) < 1e-6
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(0, 400),
+                          st.one_of(st.none(), st.integers(-5, 5))), min_size=1, max_size=120))
+def test_bucketed_scans_equal_plain_windows(spark, rows):
+    from pyspark.sql import Window
+
+    from sightline.operators.sequence import positions, running_last, running_totals
+    data = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t int, i int, v int")
+    order = [F.col("t"), F.col("i")]
+    bucket = F.floor(F.col("t") / 50)
+    got = running_last(running_totals(df, ["k"], bucket, order, {"s": F.coalesce("v", F.lit(0))}),
+                       ["k"], bucket, order, {"lv": F.col("v")})
+    got = positions(got, ["k"], bucket, order)
+    w = Window.partitionBy("k").orderBy("t", "i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("i", F.sum(F.coalesce("v", F.lit(0))).over(w).alias("s"),
+                     F.last("v", ignorenulls=True).over(w).alias("lv"), F.row_number().over(w).alias("position"))
+    a = sorted((r["i"], r["s"], r["lv"], r["position"]) for r in got.collect())
+    b = sorted((r["i"], r["s"], r["lv"], r["position"]) for r in want.collect())
+    assert a == b
