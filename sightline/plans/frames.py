@@ -201,3 +201,16 @@ GROUP BY token, b
 
 SUMMARIZE_FRAMES_SQL = _window_sql(5, False)
 CALIBRATION_COUNTS_SQL = _window_sql(2, True)
+
+# Values are rounded half-up before formatting, as the job's %.3f does.
+FRAMES_TO_MESSAGES_SQL = f"""
+WITH lines AS (
+  SELECT token, window_start,
+         printf('%d, %d, %d, %.3f, %.3f, %.3f, %.3f, %.3f, %s', img_cnt, face_cnt, eye_cnt, round(confidence, 3),
+                round(x, 3), round(y, 3), round(w, 3), round(w, 3),
+                strftime(window_end + INTERVAL 9 HOUR, '%Y/%m/%d %H:%M:%S')) AS line
+  FROM ({SUMMARIZE_FRAMES_SQL})),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY token ORDER BY window_start) AS pos FROM lines)
+SELECT token, (pos - 1) // 12 AS seq, string_agg(line, chr(10) ORDER BY pos) AS value
+FROM numbered GROUP BY token, (pos - 1) // 12 HAVING count(*) = 12
+"""

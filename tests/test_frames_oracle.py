@@ -17,6 +17,7 @@ CASES = [
     (P.count_blocks, P.COUNT_BLOCKS_SQL),
     (P.summarize_frames, P.SUMMARIZE_FRAMES_SQL),
     (P.calibration_counts, P.CALIBRATION_COUNTS_SQL),
+    (P.frames_to_messages, P.FRAMES_TO_MESSAGES_SQL),
 ]
 
 
