@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.operators import frames as fr
 from sightline.operators import telemetry as tl
 from sightline.plans.attention import ATTENTIVE_INTERVALS_SQL, TELEMETRY_RECORDS_SQL, save_baseline
+from sightline.plans.drift import DETECT_MODEL_DRIFT_SQL
 from sightline.session import run_folder, use_utc
 from sightline.sources.tables import read_table, read_table_stream
 from sightline.sources.text import read_baseline
@@ -139,3 +140,6 @@ SELECT token AS key,
        || CASE WHEN result IS NULL THEN '' ELSE ',"result":' || CAST(result AS VARCHAR) END || '}}' AS value
 FROM ({ATTENTIVE_INTERVALS_SQL})
 """
+
+# With records arriving in time order (one micro-batch here), the stream's events are the batch events.
+DRIFT_EVENTS_STREAM_SQL = DETECT_MODEL_DRIFT_SQL

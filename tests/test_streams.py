@@ -25,7 +25,8 @@ from tests.oracle import assert_same, duck
     (S.running_stream_stats, S.RUNNING_STREAM_STATS_SQL),
     (S.join_feature_streams, S.JOIN_FEATURE_STREAMS_SQL),
     (S.score_attention_stream, S.SCORE_ATTENTION_STREAM_SQL),
-], ids=["echo", "running_stats", "feature_join", "scoring"])
+    (S.detect_model_drift_stream, S.DRIFT_EVENTS_STREAM_SQL),
+], ids=["echo", "running_stats", "feature_join", "scoring", "drift"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
