@@ -214,3 +214,34 @@ numbered AS (SELECT *, row_number() OVER (PARTITION BY token ORDER BY window_sta
 SELECT token, (pos - 1) // 12 AS seq, string_agg(line, chr(10) ORDER BY pos) AS value
 FROM numbered GROUP BY token, (pos - 1) // 12 HAVING count(*) = 12
 """
+
+FRAME_ENROLMENT_BASELINE_SQL = f"""
+WITH boxes AS (SELECT f.token, f.x, f.y, f.w, f.h FROM ({_FIRST_CENTRED_SQL}) f JOIN ({_ANCHOR_SQL}) a ON f.token = a.token),
+conf AS (SELECT token, confidence FROM ({ENROL_CONFIDENCE_FRAMES_SQL}) WHERE confidence IS NOT NULL),
+train_end AS (SELECT token, ts AS train_end FROM ({_TRAINING_SQL}) WHERE position = 100),
+span AS (SELECT c.* FROM ({COVERING_SQL}) c JOIN train_end t ON c.token = t.token
+         WHERE c.ts > c.phase_end AND c.ts <= t.train_end),
+blocks AS (SELECT token, (row_number() OVER (PARTITION BY token ORDER BY ts, frame_id) - 1) // 50 AS block,
+                  has_face, has_eye, covers FROM span),
+counts AS (SELECT token, count(*) AS img, count(*) FILTER (WHERE has_face) AS face,
+                  count(*) FILTER (WHERE has_face AND has_eye AND covers) AS eye
+           FROM blocks GROUP BY token, block HAVING count(*) = 50),
+measures AS (
+  SELECT token, 'count' AS kind, CASE WHEN img <> 0 THEN face / img END AS face_ratio,
+         CASE WHEN img <> 0 THEN eye / img END AS eye_ratio, NULL::DOUBLE AS confidence, NULL::DOUBLE AS x,
+         NULL::DOUBLE AS y, NULL::DOUBLE AS wh, NULL::DOUBLE AS dist, NULL::DOUBLE AS area FROM counts
+  UNION ALL
+  SELECT token, 'confidence', NULL, NULL, confidence, NULL, NULL, NULL, NULL, NULL FROM conf
+  UNION ALL
+  SELECT token, 'box', NULL, NULL, NULL, x, y, w, sqrt(power(x + w / 2 - 240, 2) + power(y + h / 2 - 180, 2)),
+         w * h FROM boxes)
+SELECT token, avg(face_ratio) AS face_ratio_mean, stddev_samp(face_ratio) AS face_ratio_std,
+       avg(eye_ratio) AS eye_ratio_mean, stddev_samp(eye_ratio) AS eye_ratio_std,
+       avg(confidence) AS confidence_mean, stddev_samp(confidence) AS confidence_std,
+       avg(x) AS x_mean, stddev_samp(x) AS x_std, avg(y) AS y_mean, stddev_samp(y) AS y_std,
+       avg(wh) AS wh_mean, stddev_samp(wh) AS wh_std, avg(dist) AS dist_mean, stddev_samp(dist) AS dist_std,
+       avg(area) AS area_mean, stddev_samp(area) AS area_std
+FROM measures GROUP BY token
+HAVING count(*) FILTER (WHERE kind = 'count') > 0 AND count(*) FILTER (WHERE kind = 'confidence') > 0
+   AND count(*) FILTER (WHERE kind = 'box') > 0
+"""

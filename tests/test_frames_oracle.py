@@ -18,6 +18,7 @@ CASES = [
     (P.summarize_frames, P.SUMMARIZE_FRAMES_SQL),
     (P.calibration_counts, P.CALIBRATION_COUNTS_SQL),
     (P.frames_to_messages, P.FRAMES_TO_MESSAGES_SQL),
+    (P.frame_enrolment_baseline, P.FRAME_ENROLMENT_BASELINE_SQL),
 ]
 
 
