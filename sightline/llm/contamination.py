@@ -139,43 +139,68 @@ def _look_up(hashes: np.ndarray, length: int, known: np.ndarray) -> tuple[np.nda
     return place[same], at[same]
 
 
-def _align_all(items: Items, seeds: dict[int, dict[int, list[tuple[int, int]]]]):
-    """``seeds``: for each length, the n-grams to look for, with the items they stand in and where."""
-    known = {length: np.array(sorted(found), dtype=np.uint64) for length, found in seeds.items()}
+class Search:
+    """Finds the items of one block in batches of texts.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``seeds`` has, for each length, the n-grams to look for, with the items they stand in and where.
+    """
+
+    def __init__(self, items: Items, seeds: dict[int, dict[int, list[tuple[int, int]]]]):
+        self.items, self.seeds = items, seeds
+        self.known = {length: np.array(sorted(found), dtype=np.uint64) for length, found in seeds.items()}
+
+    def candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """For each text and item that share a seed, the words at which the item would begin."""
+        spots: dict[tuple[int, int], set[int]] = {}
+        for length, table in self.known.items():
+            place, at = _look_up(hashes, length, table)
+            row = np.searchsorted(firsts, at, side="right") - 1
+            fits = at + length <= firsts[row + 1]
+            for gram, word, text in zip(table[place[fits]].tolist(), at[fits].tolist(), row[fits].tolist()):
+                for item, offset in self.seeds[length][gram]:
+                    spots.setdefault((text, item), set()).add(word - offset)
+        return spots
+
+    def matches(self, texts: pa.Array) -> list[tuple[int, int, float, int, int]]:
+        """Row, item, score, and first and end word of the best passage of each text for each item it holds."""
+        hashes, firsts = words.word_hashes(texts, lower=True, separators=_SEPARATORS)
+        found = []
+        for (text, item), starts in self.candidates(hashes, firsts).items():
+            wanted, low, high = self.items.texts[item], int(firsts[text]), int(firsts[text + 1])
+            slack = edits_allowed(len(wanted)) + 1
+            best, reach = (0.0, 0, 0), None
+            for start in sorted(starts):
+                if reach is not None and start <= reach:  # the passage aligned last covers this place too
+                    continue
+                reach = start + slack
+                begin, end = max(low, start - slack), min(high, start + len(wanted) + 2 * slack)
+                score, a, b = align(wanted, hashes[begin:end])
+                best = max(best, (score, begin - low + a, begin - low + b))
+            if best[0] >= SIMILARITY - 1e-9:
+                found.append((text, self.items.ids[item], *best))
+        return found
+
+
+def _report(search: Search):
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
-            hashes, firsts = words.word_hashes(batch.column("text"), lower=True, separators=_SEPARATORS)
-            spots: dict[tuple[int, int], list[int]] = {}
-            for length, table in known.items():
-                place, at = _look_up(hashes, length, table)
-                row = np.searchsorted(firsts, at, side="right") - 1
-                fits = at + length <= firsts[row + 1]
-                for gram, word, text in zip(table[place[fits]].tolist(), at[fits].tolist(), row[fits].tolist()):
-                    for item, offset in seeds[length][gram]:
-                        spots.setdefault((text, item), []).append(word - offset)
-            found = []
-            for (text, item), starts in spots.items():
-                wanted, low, high = items.texts[item], int(firsts[text]), int(firsts[text + 1])
-                slack = edits_allowed(len(wanted)) + 1
-                best, reach = (0.0, 0, 0), -1
-                for start in sorted(set(starts)):
-                    begin, end = max(low, start - slack), min(high, start + len(wanted) + slack)
-                    if start <= reach:  # the passage aligned last covers this place too
-                        continue
-                    reach = start + slack // 2
-                    end = min(high, end + slack)
-                    score, a, b = align(wanted, hashes[begin:end])
-                    best = max(best, (score, begin - low + a, begin - low + b))
-                if best[0] >= SIMILARITY - 1e-9:
-                    found.append((text, items.ids[item], *best))
-            rows = pa.array([f[0] for f in found], pa.int64())
+            found = search.matches(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(rows).cast(pa.int64()), pa.array([f[1] for f in found], pa.int64()),
-                 *(pa.array([f[k] for f in found], t) for k, t in ((2, pa.float64()), (3, pa.int64()), (4, pa.int64())))],
+                [batch.column("doc_id").take(pa.array([f[0] for f in found], pa.int64())).cast(pa.int64()),
+                 *(pa.array([f[k] for f in found], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.int64()), (4, pa.int64())))],
                 names=["doc_id", "item_id", "score", "first_word", "end_word"])
 
-    return search
+    return report
+
+
+def _drop(search: Search):
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches, "text"):
+            clean = np.ones(batch.num_rows, dtype=bool)
+            clean[[f[0] for f in search.matches(batch.column("text"))]] = False
+            yield batch.filter(pa.array(clean))
+
+    return drop
 
 
 def _blocks(items: DataFrame) -> Iterator[Items]:
@@ -192,6 +217,21 @@ def _blocks(items: DataFrame) -> Iterator[Items]:
         yield block
 
 
+def _searches(documents: DataFrame, items: DataFrame) -> Iterator[Search]:
+    """A search for each block of items, with the seeds that are rarest in ``documents``."""
+    for block in _blocks(items):
+        counted = (documents.select("text").mapInArrow(_count_seeds(block), "seed long, documents long")
+                   .groupBy("seed").agg(F.sum("documents").alias("documents")).collect())
+        frequency = {row["seed"] % 2**64: row["documents"] for row in counted}  # no more than the block's n-grams
+        seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for k, text in enumerate(block.texts):
+            grams, length = _seed_hashes(block, k).tolist(), block.seed_length(k)
+            costs = np.array([frequency.get(g, 0) for g in grams], dtype=float)
+            for start in rarest_seeds(costs, length, min(edits_allowed(len(text)) + 1, len(text) // length)):
+                seeds.setdefault(length, {}).setdefault(grams[start], []).append((k, start))
+        yield Search(block, seeds)
+
+
 def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, first_word, end_word)``: the best passage of each document for each item it holds.
 
@@ -200,23 +240,21 @@ def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFra
     among the document's words. Null or wordless texts and items match nothing; an empty table gives no rows; repeated
     rows each give theirs.
     """
-    texts = documents.select("doc_id", "text")
     schema = "doc_id long, item_id long, score double, first_word long, end_word long"
     found = spark.createDataFrame([], schema)
-    for block in _blocks(items):
-        counted = (texts.select("text").mapInArrow(_count_seeds(block), "seed long, documents long")
-                   .groupBy("seed").agg(F.sum("documents").alias("documents")).collect())
-        frequency = {row["seed"] % 2**64: row["documents"] for row in counted}  # no more than the block's n-grams
-        seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}
-        for k, text in enumerate(block.texts):
-            grams, length = _seed_hashes(block, k).tolist(), block.seed_length(k)
-            costs = np.array([frequency.get(g, 0) for g in grams], dtype=float)
-            for start in rarest_seeds(costs, length, min(edits_allowed(len(text)) + 1, len(text) // length)):
-                seeds.setdefault(length, {}).setdefault(grams[start], []).append((k, start))
-        found = found.union(texts.mapInArrow(_align_all(block, seeds), schema))
+    for search in _searches(documents, items):
+        found = found.union(documents.select("doc_id", "text").mapInArrow(_report(search), schema))
     return found
 
 
+def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that hold none of the items."""
+    clean = documents
+    for search in _searches(documents, items):
+        clean = clean.mapInArrow(_drop(search), documents.schema)
+    return clean
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a training document: see ``find_contamination``."""
     return find_contamination(spark, spark.read.parquet(f"{folder}/documents.parquet"),

@@ -70,33 +70,51 @@ def compressed_sizes(text: str, compressors: list[zstandard.ZstdCompressor]) ->
     return np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors])
 
 
-def _predict(dictionaries: Dictionaries):
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, compressors = list(dictionaries.content), []
+class Classifier:
+    """Compressors for each language, made where they are used."""
+
+    def __init__(self, dictionaries: Dictionaries):
+        self.names, self.compressors = list(dictionaries.content), []
         for raw in dictionaries.content.values():
             shared = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             shared.precompute_compress(level=LEVEL)
-            compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_content_size=False, write_checksum=False))
+            self.compressors.append(zstandard.ZstdCompressor(
+                level=LEVEL, dict_data=shared, write_content_size=False, write_checksum=False))
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The language, its score, and whether the margin is wide enough."""
+        plain = letters_only(text or "")
+        if not plain or not self.names:
+            return UNDETERMINED, 0.0, False
+        sizes = compressed_sizes(plain, self.compressors)
+        order = np.argsort(sizes, kind="stable")
+        margin = 1.0 if len(sizes) == 1 else float(1 - sizes[order[0]] / sizes[order[1]])
+        score = float(1 / np.exp(-np.minimum(sizes - sizes[order[0]], 700) / 2).sum())
+        return self.names[order[0]], score, margin >= LEAST_MARGIN
+
+
+def _predict(dictionaries: Dictionaries):
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(dictionaries)
         for batch in words.slices(batches, "text"):
-            found = []
-            for text in batch.column("text").to_pylist():
-                plain = letters_only(text or "")
-                if not plain or not names:
-                    found.append((UNDETERMINED, 0.0, False))
-                    continue
-                sizes = compressed_sizes(plain, compressors)
-                order = np.argsort(sizes, kind="stable")
-                margin = 1.0 if len(names) == 1 else float(1 - sizes[order[0]] / sizes[order[1]])
-                score = float(1 / np.exp(-np.minimum(sizes - sizes[order[0]], 700) / 2).sum())
-                found.append((names[order[0]], score, margin >= LEAST_MARGIN))
+            found = [classifier.predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"),
-                 *(pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.bool_())))],
-                names=[*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "accepted"])
+                [batch.column("doc_id"), *(pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.float64(), pa.bool_())))],
+                names=["doc_id", "lang_pred", "score", "accepted"])
 
     return predict
 
 
+def keep_identified(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose language is accepted."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = Classifier(dictionaries)
+        for batch in words.slices(batches, "text"):
+            yield batch.filter(pa.array([classifier.predict(text)[2] for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def identify_languages(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """``(doc_id, lang_pred, score, accepted)`` for every row of ``documents`` (``doc_id``, ``text``).
 

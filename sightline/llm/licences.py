@@ -2,7 +2,7 @@
 
 A passage is a line of a text, or the whole text. Both sides are normalised: lower-case ASCII letters and digits, one space
 between words. If two passages are as alike as ``LEAST_DICE`` asks, their numbers of bigrams can't differ by more than a factor, so a
-passage's size alone leaves few templates to compare, mostly none.
+passage's size alone leaves few templates to compare. A few marker words rule out most other passages.
 """
 
 from __future__ import annotations
@@ -71,16 +71,34 @@ def _template_bigrams() -> list[tuple[str, list[str]]]:
     return found
 
 
-def _best_match(terms: Column, least: float) -> Column:
+def marker_words(grams: list[str], least: float) -> set[str]:
+    """Words of a template of which every passage that is alike enough holds one.
+
+    Such a passage shares ``least / (2 - least)`` of the bigrams or more. Once the markers' bigrams are more than the rest that may be
+    missing, a passage without any marker is out. Long words come first: they are rare in other texts.
+    """
+    left, markers = list(grams), set()
+    while len(left) >= len(grams) * least / (2 - least):
+        candidates = {w for gram in left for w in gram.split()}
+        best = max(sorted(candidates), key=lambda w: (min(len(w), 6), sum(w in gram.split() for gram in left)))
+        markers.add(best)
+        left = [gram for gram in left if best not in gram.split()]
+    return markers
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with further columns that later conditions read instead of working them out again for each mention."""
+    return rows.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
+def _best_match(least: float) -> Column:
     """The most alike template of those whose size fits, as a struct of ``dice`` and ``licence``; null if none does."""
-    size = F.size(terms) - 1
-    bigrams = F.transform(F.slice(terms, 1, size), lambda word, k: F.concat_ws(" ", word, F.get(terms, k + 1)))
     matches = []
     for licence, grams in _template_bigrams():
-        shared = F.size(F.array_intersect(bigrams, F.array(*map(F.lit, sorted(set(grams))))))
-        fits = (size >= len(grams) * least / (2 - least)) & (size <= len(grams) * (2 - least) / least)
-        dice = 2 * shared / (size + len(grams))
-        matches.append(F.when(fits, F.struct(dice.alias("dice"), F.lit(licence).alias("licence"))))
+        low, high = len(grams) * least / (2 - least), len(grams) * (2 - least) / least
+        shared = F.size(F.array_intersect("bigrams", F.array(*map(F.lit, sorted(set(grams))))))
+        alike = F.struct((2 * shared / (F.col("size") + len(grams))).alias("dice"), F.lit(licence).alias("licence"))
+        matches.append(F.when(F.col("size").between(low, high), alike))
     return F.greatest(*matches)
 
 
@@ -93,14 +111,20 @@ def find_licences(documents: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "passage"))
     whole = documents.where(F.instr("text", "\n") > 0).select("doc_id", F.lit(-1).alias("line"), F.col("text").alias("passage"))
-    sizes = [len(grams) for _, grams in _template_bigrams()]
-    # Each bigram takes three characters with its space at least, and normalising never adds any.
-    long_enough = F.length("passage") >= int(min(sizes) * least / (2 - least)) * 2
-    longest = max(sizes) * (2 - least) / least + 1
-    terms = lines.union(whole).where(long_enough).select("doc_id", "line", F.split(normalised(F.col("passage")), " ").alias("terms"))
-    fitting = terms.where((F.size("terms") > 1) & (F.size("terms") <= longest))
-    return (fitting.select("doc_id", "line", _best_match(F.col("terms"), least).alias("best"))
-            .where(F.col("best.dice") >= least).select("doc_id", "line", "best.licence", "best.dice"))
+    counts = [len(grams) for _, grams in _template_bigrams()]
+    fewest, most = min(counts) * least / (2 - least), max(counts) * (2 - least) / least
+    # n bigrams are n + 1 words with a character and a gap each at least: shorter passages need no normalising.
+    passages = lines.union(whole).where(F.length("passage") > 2 * fewest)
+    passages = _computed_once(passages, plain=normalised(F.col("passage"))).drop("passage")
+    sized = _computed_once(passages, size=F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))))
+    fitting = sized.where(F.col("size").between(fewest, most))
+    split = _computed_once(fitting, terms=F.split("plain", " "))
+    markers = set().union(*(marker_words(grams, least) for _, grams in _template_bigrams()))
+    likely = split.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(markers)))))
+    paired = _computed_once(likely, bigrams=F.zip_with(
+        F.slice("terms", 1, F.col("size")), F.slice("terms", 2, F.col("size")), lambda a, b: F.concat_ws(" ", a, b)))
+    return (_computed_once(paired, best=_best_match(least)).where(F.col("best.dice") >= least)
+            .select("doc_id", "line", "best.licence", "best.dice"))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

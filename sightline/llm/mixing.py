@@ -69,6 +69,10 @@ def running_total(spark: SparkSession, rows: DataFrame, keys: list[str], at: Col
             .drop("range", "of_range", "before", "within", *(f"of_{k}" for k in keys)))
 
 
+def shuffled_place(seed: int) -> Column:
+    return F.xxhash64("doc_id", "text", F.lit(seed))
+
+
 def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> DataFrame:
     """``(doc_id, size, source_size, target, taken, copies)`` for every row of ``documents`` (``doc_id``, ``text``, ``source``).
 
@@ -77,7 +81,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     order is a hash of id, text and seed, so a rerun takes the same documents. Equal rows can differ in ``copies``, but always in
     the same numbers. A wordless document adds nothing and is taken once, so that mixing does not filter it out.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("shuffled"))
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), shuffled_place(seed).alias("shuffled"))
     sized = store(spark, sized.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
@@ -103,9 +107,17 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     copies = merged.where(F.col("total") <= budget).groupBy("row").agg(F.count("*").alias("copies"))
     times = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.coalesce("copies", F.lit(0))).cast("long")
     return (queued.join(copies, "row", "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("copies"), "row"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("copies"), "shuffled"))
+
+
+def take_mix(spark: SparkSession, documents: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``documents`` that the mix takes, with all their columns, each as often as it is taken."""
+    copies = mix_sources(spark, documents, seed).groupBy("shuffled").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    rows = documents.select(F.struct("*").alias("document"), shuffled_place(seed).alias("place")).dropDuplicates(["place"])
+    taken = rows.join(store(spark, copies, "mix-copies"), F.col("place") == F.col("shuffled"))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that a mix of all sources takes of it: see ``mix_sources``."""
-    return mix_sources(spark, spark.read.parquet(f"{folder}/documents.parquet")).drop("row")
+    return mix_sources(spark, spark.read.parquet(f"{folder}/documents.parquet")).drop("shuffled")

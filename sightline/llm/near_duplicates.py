@@ -264,6 +264,15 @@ def mark_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One row of each component, with all its columns: the one that names it. Rows that repeat it go too."""
+    kept = mark_near_duplicates(spark, documents).where("kept").select("doc_id").distinct()
+    kept = store(spark, kept, "dedup-kept").toDF("kept_id")
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("copy"))
+    return (rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["own_id", "copy"]).select("document.*"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate component: see ``mark_near_duplicates``."""
     return mark_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"))

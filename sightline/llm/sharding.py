@@ -60,6 +60,26 @@ def find_splitters(keyed: DataFrame, shards: int) -> list[int]:
     return [final.get(k, 0) for k in range(1, shards)]
 
 
+def _shard_keys(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
+    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), sort_key(F.col("doc_id"), F.col("text")).alias("key"),
+                             size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return store(spark, keyed, "shard-keys")
+
+
+def shard_of(key: Column, splitters: list[int]) -> Column:
+    return reduce(lambda a, b: a + b, [(key >= s).cast("int") for s in splitters], F.lit(0))
+
+
+def deal_to_shards(spark: SparkSession, documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``documents`` with their shard (instead of a column of that name), in tasks that hold parts of one shard each."""
+    keyed = _shard_keys(spark, documents)
+    splitters, parts = find_splitters(keyed, shards), max(1, keyed.count() // (shards * SLOT_ROWS))
+    key = sort_key(F.col("doc_id"), F.col("text"))
+    part = F.pmod(key.bitwiseAND(F.lit((1 << 30) - 1)), F.lit(parts))
+    return documents.withColumn("shard", shard_of(key, splitters)).repartition("shard", part)
+
+
 def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``(doc_id, key, size, text_crc32, shard, slot)`` for every row of ``documents`` (``doc_id``, ``text``).
 
@@ -67,12 +87,8 @@ def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = SHA
     larger. Equal texts share a shard unless their group is larger than the tolerance and lies across a splitter. ``slot`` numbers
     a shard's rows from 0 without gaps. Repeated rows each get a slot; an empty table gives none. Other columns are ignored.
     """
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), sort_key(F.col("doc_id"), F.col("text")).alias("key"),
-                             size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    keyed = store(spark, keyed, "shard-keys")
-    splitters = find_splitters(keyed, shards)
-    shard = reduce(lambda a, b: a + b, [(F.col("key") >= s).cast("int") for s in splitters], F.lit(0))
+    keyed = _shard_keys(spark, documents)
+    shard = shard_of(F.col("key"), find_splitters(keyed, shards))
 
     # A shard's rows are numbered in parts of some 50,000, dealt by the id's half of the key: a common text is spread out too.
     parts = max(1, keyed.count() // (shards * SLOT_ROWS))
