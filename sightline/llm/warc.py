@@ -26,11 +26,14 @@ ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_PAGES = 100
 LEVEL = 3
+READ_BYTES = 16 << 10
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 FRAME_MAGIC = 0xFD2FB528
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
+#: Stands for a missing page_id where records are matched.
+UNNAMED = -(2**63)
 NO_DATE = "1970-01-01T00:00:00Z"
 
 
@@ -98,15 +101,17 @@ def read_archive(content: bytes) -> Iterator[bytes]:
                 reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw))
             at += 8 + size
         elif magic == FRAME_MAGIC:
-            frame = reader.decompressobj()
-            try:
-                data = frame.decompress(memoryview(content)[at:])
-            except zstandard.ZstdError as error:
-                raise ArchiveError(f"a damaged frame at byte {at}") from error
-            if not frame.eof:
-                raise ArchiveError("the archive ends within a record")
-            at = len(content) - len(frame.unused_data)
-            yield data
+            frame, parts, begin = reader.decompressobj(), [], at
+            while not frame.eof:
+                if at >= len(content):
+                    raise ArchiveError("the archive ends within a record")
+                try:
+                    parts.append(frame.decompress(content[at:at + READ_BYTES]))
+                except zstandard.ZstdError as error:
+                    raise ArchiveError(f"a damaged frame at byte {begin}") from error
+                at = min(len(content), at + READ_BYTES)
+            at -= len(frame.unused_data)
+            yield b"".join(parts)
         else:
             raise ArchiveError(f"no frame at byte {at}")
 
@@ -149,16 +154,17 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str) -> None:
     """
     length = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", length.alias("bytes"),
-                        F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
-    shared = rows.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
-        F.max("page_id").alias("newest"), F.count("*").alias("copies"), F.sum("bytes").alias("total"))
-    shared = store(spark, shared, "archive-payloads")
-    repeated = shared.where("copies > 1 and newest is not null").select("digest", "newest")
-    older = F.when(F.col("newest") != F.coalesce("page_id", F.lit(-1)), F.col("newest"))
-    small = rows.where(F.col("bytes") < LEAST_SHARED_BYTES).agg(F.sum("bytes")).first()[0] or 0
-    archives = 1 + ((shared.agg(F.sum("total")).first()[0] or 0) + small) // ARCHIVE_BYTES
-    (rows.join(repeated, "digest", "left").select("page_id", "url", "html", "bytes", "digest", older.alias("refers_to"))
-     .repartition(archives).mapInArrow(_compress(train_dictionary(pages)), "frame binary")
+                        F.sha1(F.coalesce("html", F.lit(""))).alias("digest"),
+                        F.coalesce(F.col("page_id").cast("long"), F.lit(UNNAMED)).alias("name"))
+    # Which records refer to which is settled without the payloads; these move once, into their archives.
+    payloads = store(spark, rows.select("name", "digest", "bytes"), "archive-payloads")
+    repeated = payloads.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
+        F.max("name").alias("newest"), F.count("*").alias("copies")).where((F.col("copies") > 1) & (F.col("newest") != UNNAMED))
+    older = payloads.join(store(spark, repeated.drop("copies"), "archive-repeated"), "digest").where("name != newest")
+    older = store(spark, older.select("digest", "name", F.col("newest").alias("refers_to")).distinct(), "archive-revisits")
+    archives = 1 + (payloads.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES
+    (rows.repartition(archives, "digest", "name").join(older, ["digest", "name"], "left")
+     .select("page_id", "url", "html", "bytes", "digest", "refers_to").mapInArrow(_compress(train_dictionary(pages)), "frame binary")
      .select(F.col("frame").cast("string").alias("value")).write.option("lineSep", EMPTY_FRAME).text(folder))
 
 
