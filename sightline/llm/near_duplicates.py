@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
 from sightline.llm.components import connected_components
-from sightline.llm.storage import store
+from sightline.llm.storage import sent_if_small, store
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
@@ -185,7 +185,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, buckets: DataFrame) -> DataFrame:
     """``(class, shingles)`` of every class that shares a bucket."""
     wanted = store(spark, classes.select("class", "first_id").join(buckets.select("class").distinct(), "class"), "dedup-wanted")
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    texts = documents.select("doc_id", "text").join(sent_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_id")))
     sets = texts.select("class", "text").mapInArrow(_to_sets, "class binary, shingles binary")
     return store(spark, sets.dropDuplicates(["class"]), "dedup-sets")
 
@@ -266,11 +266,15 @@ def mark_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One row of each component, with all its columns: the one that names it. Rows that repeat it go too."""
-    kept = mark_near_duplicates(spark, documents).where("kept").select("doc_id").distinct()
-    kept = store(spark, kept, "dedup-kept").toDF("kept_id")
+    kept = mark_near_duplicates(spark, documents).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = store(spark, kept, "dedup-kept").withColumnRenamed("doc_id", "kept_id")
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("copy"))
-    return (rows.join(kept, F.col("own_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["own_id", "copy"]).select("document.*"))
+    same = F.col("own_id").eqNullSafe(F.col("kept_id"))
+    single, repeated = (kept.where(condition).select("kept_id") for condition in ("rows = 1", "rows > 1"))
+    found = rows.join(sent_if_small(single), same, "left_semi")
+    if not repeated.isEmpty():  # only these rows are compared with each other
+        found = found.union(rows.join(sent_if_small(repeated), same, "left_semi").dropDuplicates(["own_id", "copy"]))
+    return found.select("document.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

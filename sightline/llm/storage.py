@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightline.session import run_folder
 
@@ -16,3 +16,15 @@ def store(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     folder = run_folder(spark, name)
     table.write.parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+#: Narrow rows (ids and hashes) that may be sent to every executor: some 60 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of narrow rows as the small side of a join with whole texts.
+
+    While it is small, it goes to the texts. Beyond that, both sides are shuffled.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
