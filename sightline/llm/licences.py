@@ -105,7 +105,7 @@ def _best_match(least: float) -> Column:
 def find_licences(documents: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     """``(doc_id, line, licence, dice)``: every line of ``documents`` (``doc_id``, ``text``) that is a licence notice.
 
-    ``line`` counts from 0; it is -1 for a notice spread over all lines of its text. A repeated bigram counts once among those shared and each
+    ``line`` counts from 0; it is -1 where the whole text of several lines is a notice. A repeated bigram counts once among those shared and each
     time in the sizes. Each passage gets its most alike licence (of equals, the last by name). Null and blank texts have none, and
     repeated rows give repeated results. Other columns are ignored.
     """

@@ -96,13 +96,12 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     sent = running_total(spark, queued.where("size > 0"), ["source"], F.least(unit, F.lit(1 - 1e-9)), order, "size", rows)
     passes = F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("pass")
     finish = (F.col("pass") * F.col("source_size") + F.col("total")) / F.col("target")
-    # A queue can only run ahead of the others by its last document, so passes that start after time 1 stay out.
+    # The budget is spent soon after time 1; a document that ends beyond time 2 would give its source twice its target.
     offered = (sent.select("row", "doc_id", "size", "shuffled", "source_size", "target", "total", passes)
-               .where("pass * source_size < target").withColumn("finish", finish))
+               .where("pass * source_size < target").withColumn("finish", finish).where("finish < 2"))
     offered = store(spark, offered.select("row", "doc_id", "size", "shuffled", "finish"), "mix-offers")
-    latest = float(offered.agg(F.max("finish")).first()[0] or 1.0)
     budget = sum(t["words"] for t in totals)
-    merged = running_total(spark, offered, [], F.col("finish") / F.lit(latest * (1 + 1e-9)),
+    merged = running_total(spark, offered, [], F.col("finish") / 2,
                            [F.col("finish"), F.col("shuffled"), F.col("doc_id"), F.col("row")], "size", MOST_REPEATS * rows)
     copies = merged.where(F.col("total") <= budget).groupBy("row").agg(F.count("*").alias("copies"))
     times = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.coalesce("copies", F.lit(0))).cast("long")
