@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
-from sightline.llm.storage import store
+from sightline.llm.storage import sent_if_small, store
 
 LEAST_WORDS = 50
 
@@ -120,6 +120,7 @@ def remove_repeated_runs(spark: SparkSession, documents: DataFrame) -> DataFrame
     later = found.join(store(spark, earliest.select("run", "earliest"), "line-runs-earliest"), "run").where(place > F.col("earliest"))
     spans = later.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("first_line", "last_line")).alias("spans"))
     spans = store(spark, spans, "line-runs-later").toDF("in_id", "in_copy", "spans")
+    spans = sent_if_small(spans, F.size("spans"))
     return (texts.join(spans, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("copy") == F.col("in_copy")), "left")
             .select("doc_id", "text", "spans").mapInArrow(_without_lines, "doc_id long, text string, removed_lines long"))
 

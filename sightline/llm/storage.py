@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sightline.session import run_folder
 
@@ -22,9 +22,11 @@ def store(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
 BROADCAST_ROWS = 1_000_000
 
 
-def sent_if_small(table: DataFrame) -> DataFrame:
+def sent_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """A stored table of narrow rows as the small side of a join with whole texts.
 
-    While it is small, it goes to the texts. Beyond that, both sides are shuffled.
+    While it is small, it goes to the texts. Beyond that, both sides are shuffled. ``entries`` counts the narrow items of a
+    row that holds several.
     """
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table
