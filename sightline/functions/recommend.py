@@ -30,8 +30,8 @@ def pad_random(labels: Column, key: Column, k: int = N_RECOMMENDATIONS, n_labels
     others = F.array_except(F.sequence(F.lit(0), F.lit(n_labels - 1)), labels)
     keyed = F.transform(others, lambda lab: F.struct(F.xxhash64(F.lit(seed), key, lab).alias("h"), lab.alias("l")))
     ordered = F.transform(F.array_sort(keyed), lambda s: s["l"])
-    need = F.greatest(F.lit(k) - F.size(labels), F.lit(0))
-    return F.concat(labels, F.slice(ordered, F.lit(1), need))
+    missing = F.lit(k) - F.size(labels)
+    return F.when(missing > 0, F.concat(labels, F.slice(ordered, F.lit(1), missing))).otherwise(labels)
 
 
 def format_recommendations(labels: Column) -> Column:

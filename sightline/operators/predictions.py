@@ -57,4 +57,5 @@ def write_submissions(recommendations: DataFrame, folder: str) -> None:
     """One headed CSV submission ``id,hotel_cluster`` per family, ordered by id across part files."""
     (recommendations.select("family", "id", "hotel_cluster")
      .repartitionByRange("family", "id").sortWithinPartitions("family", "id")
-     .write.partitionBy("family").option("header", True).csv(folder))
+     .write.partitionBy("family").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))

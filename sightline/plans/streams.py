@@ -1,9 +1,10 @@
 """Streaming jobs over the telemetry topic, run to completion over what has arrived.
 
 Each job reads ``cam_messages`` as a stream with its declared schema, runs
-with an ``availableNow`` trigger and a checkpoint (so a later run resumes
-where this one stopped), writes to an exactly-once sink below the checkpoint
-folder and returns the sink's contents.
+with an ``availableNow`` trigger and a checkpoint, writes to an exactly-once
+sink and returns the sink's contents. Jobs with a ``state`` parameter keep
+checkpoint and sink in that folder: a later run with the same folder resumes
+where the last one stopped. Without it, every run starts from the first message.
 """
 
 from __future__ import annotations
@@ -27,18 +28,18 @@ def _file_sink(df: DataFrame, folder: str, mode: str = "append") -> None:
     run_stream(writer, f"{folder}/checkpoint")
 
 
-def echo_messages(spark: SparkSession, root: str) -> DataFrame:
+def echo_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Every message of the topic as text, as a connectivity check."""
     use_utc(spark)
-    folder = run_folder(spark, "echo")
+    folder = state or run_folder(spark, "echo")
     _file_sink(stl.echo_messages(read_table_stream(spark, root, "cam_messages")), folder)
     return spark.read.parquet(f"{folder}/out")
 
 
-def running_stream_stats(spark: SparkSession, root: str) -> DataFrame:
+def running_stream_stats(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The complete running aggregate over all records, rewritten after every micro-batch."""
     use_utc(spark)
-    folder = run_folder(spark, "running-stats")
+    folder = state or run_folder(spark, "running-stats")
     records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages"))
     out = f"{folder}/out"
 
@@ -50,16 +51,18 @@ def running_stream_stats(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def join_feature_streams(spark: SparkSession, root: str, watermark: str | None = None) -> DataFrame:
+def join_feature_streams(spark: SparkSession, root: str, watermark: str | None = None,
+                         state: str | None = None) -> DataFrame:
     """Three feature streams of the same records joined back on user and interval time (append mode)."""
     use_utc(spark)
-    folder = run_folder(spark, "feature-join")
+    folder = state or run_folder(spark, "feature-join")
     streams = [tl.parse_telemetry(read_table_stream(spark, root, "cam_messages")) for _ in range(3)]
     _file_sink(stl.join_feature_streams(*streams, watermark=watermark), folder)
     return spark.read.parquet(f"{folder}/out")
 
 
-def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str | None = None) -> DataFrame:
+def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str | None = None,
+                           state: str | None = None) -> DataFrame:
     """Score incoming messages against the saved baselines and publish verdicts; quarantine bad lines.
 
     Two queries share the source: verdicts go to topic ``stream2`` and
@@ -67,7 +70,7 @@ def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str |
     restart neither loses nor repeats output.
     """
     use_utc(spark)
-    folder = run_folder(spark, "scoring")
+    folder = state or run_folder(spark, "scoring")
     baseline = read_baseline(spark, save_baseline(spark, root))
     messages = read_table_stream(spark, root, "cam_messages")
     verdicts = stl.score_messages(messages, baseline)
@@ -83,10 +86,10 @@ def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str |
     return spark.read.parquet(f"{folder}/topics/stream2").select("key", "value")
 
 
-def detect_model_drift_stream(spark: SparkSession, root: str) -> DataFrame:
+def detect_model_drift_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Drift events from the telemetry stream with per-user state kept across micro-batches."""
     use_utc(spark)
-    folder = run_folder(spark, "drift-stream")
+    folder = state or run_folder(spark, "drift-stream")
     records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages"))
     events = st.detect_drift_stream(records, read_table(spark, root, "model_versions"))
     _file_sink(events, folder)
