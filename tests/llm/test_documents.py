@@ -84,7 +84,8 @@ def test_licences_by_line(spark):
 
 
 def test_languages_by_their_own_words(spark):
-    texts = [" ".join(words(60, k, "aeioulmn" if k % 2 else "bcdfgkrz")) for k in range(60)]
+    vocabularies = words(30, 1, "bcdfgkrz"), words(30, 2, "aeioulmn")
+    texts = [" ".join(random.Random(k).choices(vocabularies[k % 2], k=60)) for k in range(60)]
     table = spark.createDataFrame([(k, t, "vow" if k % 2 else "con") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
     odd = spark.createDataFrame([(100, None, None), (101, "12 34 !", "vow"), (None, texts[1], None)], table.schema)
     found = languages.identify_languages(table.union(odd), languages.learn_dictionaries(table, ~languages.held_out())).collect()
