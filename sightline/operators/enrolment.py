@@ -119,7 +119,7 @@ def enrolment_counts(observations: DataFrame, anchors: DataFrame, training: Data
     return blocks.where(c("img") == size)
 
 
-def enrolment_samples(observations: DataFrame) -> DataFrame:
+def enrolment_samples(observations: DataFrame, boxes: DataFrame, anchors: DataFrame, training: DataFrame) -> DataFrame:
     """All enrolment sample lines per user, in the uploaded layout ``(token, sample_file, line_no, line)``.
 
     Files: ``rectangle_coord.txt`` (the 50 box samples), ``anchor.txt`` (the
@@ -128,11 +128,10 @@ def enrolment_samples(observations: DataFrame) -> DataFrame:
     ``confidence.txt`` (match distances of the 100 confidence frames). Users
     who do not finish a phase get no lines for it or any later phase. The
     result feeds the baseline job directly.
+
+    ``boxes``, ``anchors`` and ``training`` are the results of the phases above. Each is read several times: store them.
     """
     c = F.col
-    boxes = first_centred_boxes(observations)
-    anchors = anchor_box(boxes)
-    training = training_frames(observations, anchors)
     conf = confidence_frames(observations, training)
     complete_boxes = boxes.join(anchors.select("token"), "token")
     parts = [

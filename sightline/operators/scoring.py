@@ -22,7 +22,8 @@ def attach_baseline(features: DataFrame, baseline: DataFrame) -> DataFrame:
 
     Records of users without a baseline are dropped. The planner broadcasts the
     baseline when its size on disk is under the broadcast threshold and uses a
-    shuffle join otherwise; adaptive execution splits a hot user's partition.
+    shuffle join otherwise. Adaptive execution then splits a hot user's rows, but only
+    if ``baseline`` was read from storage and is not an aggregation in the same query.
     """
     b = baseline.select("token", *[c for c in baseline.columns if c.endswith(("_mean", "_std"))])
     return features.join(b, "token")

@@ -24,14 +24,12 @@ def running_totals(df: DataFrame, keys: list[str], bucket: Column, order: list[C
     ``totals`` names an output column and the value to accumulate.
     """
     d = df.withColumn(_B, bucket).withColumns({f"_v_{n}": e for n, e in totals.items()})
+    offsets = _bucket_offsets(d, keys, {n: F.sum(f"_v_{n}") for n in totals}, "sum")
     within = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys, _B)
-    d = d.withColumns({f"_in_{n}": F.sum(f"_v_{n}").over(within) for n in totals}
-                      | {f"_bt_{n}": F.sum(f"_v_{n}").over(whole) for n in totals})
-    offsets = _bucket_offsets(d, keys, {n: F.first(f"_bt_{n}") for n in totals}, "sum")
+    d = d.withColumns({f"_in_{n}": F.sum(f"_v_{n}").over(within) for n in totals})
     out = d.join(offsets, [*keys, _B], "left").withColumns(
         {n: F.col(f"_in_{n}") + F.coalesce(F.col(f"_off_{n}"), F.lit(0)) for n in totals})
-    drop = [_B] + [f"_{p}_{n}" for n in totals for p in ("v", "in", "bt", "off")]
+    drop = [_B] + [f"_{p}_{n}" for n in totals for p in ("v", "in", "off")]
     return out.drop(*drop)
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from sightline.operators import baseline as bl
 from sightline.operators import scoring, telemetry
 from sightline.operators.profiling import describe_columns
-from sightline.session import run_folder, use_utc
+from sightline.session import run_folder, prepare_session
 from sightline.sources.sinks import write_baseline
 from sightline.sources.tables import read_table
 from sightline.sources.text import read_baseline
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return telemetry.parse_telemetry(read_table(spark, root, "cam_messages"))
 
 
@@ -34,7 +34,7 @@ def telemetry_rejects(spark: SparkSession, root: str) -> DataFrame:
     Messages are parsed once and written as one table split by parse status,
     so valid records and rejects sit side by side; the rejects are returned.
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = run_folder(spark, "telemetry")
     parsed = telemetry.parse_messages(read_table(spark, root, "cam_messages")).where(F.col("status") != "empty")
     parsed.write.partitionBy("status").parquet(out)
@@ -93,13 +93,13 @@ def attention_flags(spark: SparkSession, root: str) -> DataFrame:
     """The six deviation flags of every record of an enrolled user."""
     features = telemetry.telemetry_features(_records(spark, root))
     keep = ["token", "partition", "offset", "line_pos", "time"]
-    return scoring.attention_flags(features, baseline_from_samples(spark, root), keep=keep)
+    return scoring.attention_flags(features, build_user_baseline(spark, root), keep=keep)
 
 
 def attentive_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Attentive (1) or not (0) for every telemetry interval of an enrolled user."""
     features = telemetry.telemetry_features(_records(spark, root))
-    return scoring.score_attention(features, baseline_from_samples(spark, root))
+    return scoring.score_attention(features, build_user_baseline(spark, root))
 
 
 def attention_share_per_user(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,13 @@ from sightline.operators import drift as dr
 from sightline.operators import telemetry as tl
 from sightline.operators.templates import nearest_template as match_templates
 from sightline.plans.attention import TELEMETRY_LINES_SQL, TELEMETRY_RECORDS_SQL, _VALID, _WS
-from sightline.session import run_folder, use_utc
-from sightline.sources.sinks import publish_messages
+from sightline.session import run_folder, prepare_session
+from sightline.sources.sinks import publish_messages, stored
 from sightline.sources.tables import read_table
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tl.parse_telemetry(read_table(spark, root, "cam_messages"))
 
 
@@ -27,12 +27,14 @@ def running_confidence(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_model_drift(spark: SparkSession, root: str) -> DataFrame:
     """Model-drift events per user with the action they call for ('load' or 'retrain')."""
-    return dr.detect_drift(_records(spark, root), read_table(spark, root, "model_versions"))
+    means = dr.running_confidence(_records(spark, root)).select(
+        "token", "time", "ts", "partition", "offset", "line_pos", "running_mean")
+    return dr.detect_drift(stored(spark, means, "running-confidence"), read_table(spark, root, "model_versions"))
 
 
 def repack_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Clean twelve-record message bodies per user, published keyed by token to the telemetry topic."""
-    use_utc(spark)
+    prepare_session(spark)
     packed = tl.repack_records(tl.parse_messages(read_table(spark, root, "cam_messages")))
     folder = run_folder(spark, "repack")
     publish_messages(packed.select(F.col("token").alias("key"), "value", "seq"), folder, topic="stream1")

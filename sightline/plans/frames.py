@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.operators import enrolment as en
 from sightline.operators.baseline import build_baseline
 from sightline.operators import frames as fr
-from sightline.session import use_utc
+from sightline.session import prepare_session
+from sightline.sources.sinks import stored
 from sightline.sources.tables import read_table
 
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return fr.frame_observations(read_table(spark, root, "face_frames"), read_table(spark, root, "face_boxes"))
 
 
@@ -24,7 +25,7 @@ def largest_box(spark: SparkSession, root: str) -> DataFrame:
 
 def detection_states(spark: SparkSession, root: str) -> DataFrame:
     """Every frame labelled 1 (no face), 2 (face only) or 3 (face and eye)."""
-    use_utc(spark)
+    prepare_session(spark)
     return fr.detection_states(read_table(spark, root, "face_frames"))
 
 
@@ -39,32 +40,33 @@ def user_anchor_box(spark: SparkSession, root: str) -> DataFrame:
     return en.anchor_box(en.first_centred_boxes(obs)).drop("phase_end")
 
 
-def anchor_coverage_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per user, the share of later face frames whose box still covers the anchor."""
-    obs = _observations(spark, root)
-    return en.anchor_coverage(obs, en.anchor_box(en.first_centred_boxes(obs)))
+def _anchors(spark: SparkSession, observations: DataFrame) -> DataFrame:
+    """Anchor boxes, stored: the frames of a hot user can then be split in the joins with them."""
+    return stored(spark, en.anchor_box(en.first_centred_boxes(observations)), "anchors")
 
 
-def _training(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def anchor_coverage_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the share of later face frames whose box still covers the anchor."""
     obs = _observations(spark, root)
-    return obs, en.training_frames(obs, en.anchor_box(en.first_centred_boxes(obs)))
+    return en.anchor_coverage(obs, _anchors(spark, obs))
 
 
 def training_frame_split(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the hundred training frames after the warm-up, the first ten marked 'skip'."""
-    _, training = _training(spark, root)
-    return training.select("token", "position", "frame_id", "role")
+    obs = _observations(spark, root)
+    return en.training_frames(obs, _anchors(spark, obs)).select("token", "position", "frame_id", "role")
 
 
 def enrol_confidence_frames(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the hundred covering frames whose match distances become confidence samples."""
-    obs, training = _training(spark, root)
+    obs = _observations(spark, root)
+    training = stored(spark, en.training_frames(obs, _anchors(spark, obs)), "training-frames")
     return en.confidence_frames(obs, training).drop("ts")
 
 
 def count_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Per user, frame, face and eye counts over consecutive blocks of fifty frames."""
-    use_utc(spark)
+    prepare_session(spark)
     return fr.count_blocks(read_table(spark, root, "face_frames"))
 
 
@@ -84,13 +86,20 @@ def frames_to_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrol_users(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's enrolment sample lines derived from the first frames of the camera session."""
-    return en.enrolment_samples(_observations(spark, root))
+    """Each user's enrolment sample lines derived from the first frames of the camera session.
+
+    Every phase is stored once; the sample files of the later ones read it.
+    """
+    obs = stored(spark, _observations(spark, root), "observations")
+    boxes = stored(spark, en.first_centred_boxes(obs), "box-samples")
+    anchors = stored(spark, en.anchor_box(boxes), "anchors")
+    training = stored(spark, en.training_frames(obs, anchors), "training-frames")
+    return en.enrolment_samples(obs, boxes, anchors, training)
 
 
 def frame_enrolment_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The per-user baseline built from enrolment samples derived from camera frames."""
-    return build_baseline(en.enrolment_samples(_observations(spark, root)))
+    return build_baseline(enrol_users(spark, root))
 
 
 # The same results stated in DuckDB SQL, used by the tests.

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.operators import drift as dr
 from sightline.operators import recalibration as rc
-from sightline.operators import telemetry as tl
 from sightline.operators.frames import frame_observations
 from sightline.plans.attention import save_baseline
-from sightline.session import checkpoint_root, run_folder, use_utc
+from sightline.plans.drift import detect_model_drift
+from sightline.session import checkpoint_root, run_folder, prepare_session
 from sightline.sources.sinks import write_baseline
 from sightline.sources.tables import read_table
 from sightline.sources.text import read_baseline
@@ -18,10 +17,9 @@ from sightline.sources.text import read_baseline
 def _samples(spark: SparkSession, root: str) -> DataFrame:
     """Drift events and the frames chosen after them are stored once (checkpoint folder), then read by
     every sample file."""
-    use_utc(spark)
+    prepare_session(spark)
     checkpoint_root(spark)
-    records = tl.parse_telemetry(read_table(spark, root, "cam_messages"))
-    events = dr.detect_drift(records, read_table(spark, root, "model_versions")).checkpoint()
+    events = detect_model_drift(spark, root).checkpoint()
     obs = frame_observations(read_table(spark, root, "face_frames"), read_table(spark, root, "face_boxes"))
     frames = rc.recalibration_frames(obs, rc.retrain_windows(events)).checkpoint()
     return rc.samples_from_frames(obs, frames)

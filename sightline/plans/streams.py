@@ -15,7 +15,8 @@ from sightline.operators import frames as fr
 from sightline.operators import telemetry as tl
 from sightline.plans.attention import ATTENTIVE_INTERVALS_SQL, TELEMETRY_RECORDS_SQL, save_baseline
 from sightline.plans.drift import DETECT_MODEL_DRIFT_SQL
-from sightline.session import run_folder, use_utc
+from sightline.session import run_folder, prepare_session
+from sightline.sources.messages import read_message_stream
 from sightline.sources.tables import read_table, read_table_stream
 from sightline.sources.text import read_baseline
 from sightline.streaming import state as st
@@ -23,6 +24,10 @@ from sightline.streaming import telemetry as stl
 from sightline.streaming.runner import run_stream
 
 
+#: Files of one micro-batch in the jobs with per-user state: a user's rows of one micro-batch are sorted in one task.
+FILES_PER_TRIGGER = 16
+
+
 def _file_sink(df: DataFrame, folder: str, mode: str = "append") -> None:
     writer = df.writeStream.outputMode(mode).format("parquet").option("path", f"{folder}/out")
     run_stream(writer, f"{folder}/checkpoint")
@@ -30,7 +35,7 @@ def _file_sink(df: DataFrame, folder: str, mode: str = "append") -> None:
 
 def echo_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Every message of the topic as text, as a connectivity check."""
-    use_utc(spark)
+    prepare_session(spark)
     folder = state or run_folder(spark, "echo")
     _file_sink(stl.echo_messages(read_table_stream(spark, root, "cam_messages")), folder)
     return spark.read.parquet(f"{folder}/out")
@@ -38,7 +43,7 @@ def echo_messages(spark: SparkSession, root: str, state: str | None = None) -> D
 
 def running_stream_stats(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """The complete running aggregate over all records, rewritten after every micro-batch."""
-    use_utc(spark)
+    prepare_session(spark)
     folder = state or run_folder(spark, "running-stats")
     records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages"))
     out = f"{folder}/out"
@@ -54,7 +59,7 @@ def running_stream_stats(spark: SparkSession, root: str, state: str | None = Non
 def join_feature_streams(spark: SparkSession, root: str, watermark: str | None = None,
                          state: str | None = None) -> DataFrame:
     """Three feature streams of the same records joined back on user and interval time (append mode)."""
-    use_utc(spark)
+    prepare_session(spark)
     folder = state or run_folder(spark, "feature-join")
     streams = [tl.parse_telemetry(read_table_stream(spark, root, "cam_messages")) for _ in range(3)]
     _file_sink(stl.join_feature_streams(*streams, watermark=watermark), folder)
@@ -67,16 +72,22 @@ def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str |
 
     Two queries share the source: verdicts go to topic ``stream2`` and
     malformed lines to a rejects table, each with its own checkpoint so a
-    restart neither loses nor repeats output.
+    restart neither loses nor repeats output. With ``kafka_servers``, messages
+    come from topic ``stream1`` there instead of the table.
     """
-    use_utc(spark)
+    prepare_session(spark)
     folder = state or run_folder(spark, "scoring")
     baseline = read_baseline(spark, save_baseline(spark, root))
-    messages = read_table_stream(spark, root, "cam_messages")
-    verdicts = stl.score_messages(messages, baseline)
+
+    def messages() -> DataFrame:
+        if kafka_servers:
+            return read_message_stream(spark, options={"kafka.bootstrap.servers": kafka_servers})
+        return read_table_stream(spark, root, "cam_messages")
+
+    verdicts = stl.score_messages(messages(), baseline)
     run_stream(stl.message_writer(verdicts, f"{folder}/topics", "stream2", kafka_servers),
                f"{folder}/checkpoint-verdicts")
-    rejects = tl.telemetry_rejects(read_table_stream(spark, root, "cam_messages"))
+    rejects = tl.telemetry_rejects(messages())
     run_stream(rejects.writeStream.format("parquet").option("path", f"{folder}/rejects"),
                f"{folder}/checkpoint-rejects")
     if kafka_servers:
@@ -86,34 +97,36 @@ def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str |
     return spark.read.parquet(f"{folder}/topics/stream2").select("key", "value")
 
 
-def detect_model_drift_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+def detect_model_drift_stream(spark: SparkSession, root: str, state: str | None = None,
+                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Drift events from the telemetry stream with per-user state kept across micro-batches."""
-    use_utc(spark)
+    prepare_session(spark)
     folder = state or run_folder(spark, "drift-stream")
-    records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages"))
+    records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages", files_per_trigger))
     events = st.detect_drift_stream(records, read_table(spark, root, "model_versions"))
     _file_sink(events, folder)
     return spark.read.parquet(f"{folder}/out")
 
 
-def frames_to_messages_stream(spark: SparkSession, root: str, watermark: str = "1 minute") -> DataFrame:
-    """Summaries closed by event time, then packed twelve at a time with per-user pending state.
+def frames_to_messages_stream(spark: SparkSession, root: str, watermark: str = "1 hour", state: str | None = None,
+                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Frames summarised as they arrive, then packed twelve summaries at a time with per-user pending state.
 
     Two chained queries: the first writes each 5-second summary once the
     watermark passes its end; the second packs the summaries as they arrive.
+    ``watermark`` is how late a frame may be. Later ones miss their summary, and a warning says how many did. The boxes of a
+    frame must be in their table when the frame arrives.
     """
-    use_utc(spark)
-    folder = run_folder(spark, "frames-stream")
-    obs = f"{folder}/observations"
-    fr.frame_observations(read_table(spark, root, "face_frames"), read_table(spark, root, "face_boxes")) \
-        .write.parquet(obs)
-    stream = spark.readStream.schema(spark.read.parquet(obs).schema).parquet(obs)
-    summaries = fr.summarize_frames(stream.withWatermark("ts", watermark))
-    _file_sink(fr.summary_lines(summaries), f"{folder}/summaries")
-    lines = spark.readStream.schema(spark.read.parquet(f"{folder}/summaries/out").schema) \
-        .parquet(f"{folder}/summaries/out")
-    _file_sink(st.pack_messages_stream(lines), f"{folder}/packed")
-    return spark.read.parquet(f"{folder}/packed/out")
+    prepare_session(spark)
+    folder = state or run_folder(spark, "frames-stream")
+    frames = read_table_stream(spark, root, "face_frames", files_per_trigger).withWatermark("ts", watermark)
+    boxes = fr.largest_box(read_table(spark, root, "face_boxes"))
+    observations = frames.dropDuplicatesWithinWatermark(["frame_id"]).join(boxes, "frame_id", "left")
+    lines = fr.summary_lines(fr.summarize_frames(observations))
+    _file_sink(lines, f"{folder}/summaries")
+    summaries = spark.readStream.schema(lines.schema).parquet(f"{folder}/summaries/out")
+    _file_sink(st.pack_messages_stream(summaries), f"{folder}/packed")
+    return spark.read.schema(st.PACK_SCHEMA).parquet(f"{folder}/packed/out")
 
 
 # The same results stated in DuckDB SQL, used by the tests.

@@ -30,10 +30,15 @@ def local_session(app_name: str = "sightline", cores: str = "*", partitions: int
     )
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: telemetry times are read as UTC wall clock."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def prepare_session(spark: SparkSession) -> None:
+    """Settings that results and plans rely on, for a session made elsewhere.
+
+    Telemetry times are read as UTC wall clock. A hot user's join is split even where that costs another
+    shuffle for the aggregation after it.
+    """
+    for name, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")):
+        if spark.conf.get(name) != value:
+            spark.conf.set(name, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

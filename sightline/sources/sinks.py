@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.session import run_folder
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    Whatever reads it several times computes it once, and a join with it can be broadcast or split by its real size.
+    """
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Write part files of comma-separated text; by default refuse an existing path."""

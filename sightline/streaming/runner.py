@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+LOG = logging.getLogger(__name__)
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that came after their watermark and were left out, over the micro-batches whose progress Spark still keeps."""
+    return sum(operator.numRowsDroppedByWatermark for p in query.recentProgress for operator in p.stateOperators)
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
                timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint and wait for it.
@@ -13,7 +23,7 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     With the default ``availableNow`` trigger the query processes everything
     available and stops; a later run resumes from the checkpoint. With another
     trigger it runs until ``timeout_s`` (or forever), and is stopped on exit.
-    Errors of the query propagate.
+    Errors of the query propagate. Rows dropped for being late are reported as a warning.
     """
     trigger = trigger or {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -22,6 +32,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     finally:
         if query.isActive:
             query.stop()
+    if late := late_rows(query):
+        LOG.warning("%s rows came later than the watermark allows and were left out (%s)", late, checkpoint)
     return query
 
 

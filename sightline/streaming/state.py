@@ -3,8 +3,8 @@
 Each user's state is a handful of numbers (or at most eleven pending lines),
 so state size does not grow with history. Rows of a group can arrive in
 several unordered chunks within a micro-batch; they are concatenated and
-sorted before the state machine runs, and rows not newer than the last row
-already processed are ignored.
+sorted before the state machine runs, so limit the files per micro-batch. No row
+is left out: one that is older than those of earlier micro-batches counts when it arrives.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sightline.operators.drift import HIGH, LOW, PATIENCE
 
-DRIFT_EVENT_SCHEMA = "token string, time string, ts timestamp, version int"
-DRIFT_STATE_SCHEMA = ("total double, n long, counter long, version int, last_ts timestamp, last_partition int, "
-                      "last_offset long, last_line int")
+DRIFT_EVENT_SCHEMA = "token string, time string, ts timestamp, version long"
+DRIFT_STATE_SCHEMA = "total double, n long, counter long, version int"
 
 PACK_SCHEMA = "token string, seq long, value string"
-PACK_STATE_SCHEMA = "next_seq long, last_start timestamp, pending array<string>, pending_starts array<timestamp>"
+PACK_STATE_SCHEMA = "next_seq long, pending array<string>"
 
 
 def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -62,30 +61,17 @@ def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PA
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _concat(chunks)
-        if state.exists:
-            total, n, counter, version, last_ts, last_p, last_o, last_l = state.get
-        else:
-            total, n, counter, version, last_ts, last_p, last_o, last_l = 0.0, 0, 0, 1, None, None, None, None
         if not len(rows):
             return
+        total, n, counter, version = state.get if state.exists else (0.0, 0, 0, 1)
         rows = rows.sort_values(["ts", "partition", "offset", "line_pos"], kind="mergesort").reset_index(drop=True)
-        if last_ts is not None:
-            ts, p, o, ln = rows["ts"], rows["partition"], rows["offset"], rows["line_pos"]
-            lt = pd.Timestamp(last_ts)
-            newer = (ts > lt) | ((ts == lt) & ((p > last_p) | ((p == last_p) & (
-                (o > last_o) | ((o == last_o) & (ln > last_l))))))
-            rows = rows[newer].reset_index(drop=True)
-        if not len(rows):
-            return
         fired, total, n, counter = drift_steps(rows["confidence"].to_numpy(dtype=float), total, n, counter,
                                                high, low, patience)
-        tail = rows.iloc[-1]
         events = rows.iloc[fired][["time", "ts"]].copy()
         events.insert(0, "token", key[0])
         events["version"] = version + np.arange(1, len(fired) + 1)
         version += len(fired)
-        state.update((total, n, counter, version, tail["ts"], int(tail["partition"]), int(tail["offset"]),
-                      int(tail["line_pos"])))
+        state.update((total, n, counter, version))
         if len(events):
             yield events
 
@@ -96,13 +82,15 @@ def detect_drift_stream(records: DataFrame, versions: DataFrame, high: float = H
                         patience: int = PATIENCE) -> DataFrame:
     """Streaming drift events per user, with the 'load' or 'retrain' action from the known model versions.
 
-    Records must arrive in time order per user; state survives restarts
-    through the query checkpoint.
+    Events equal those of ``detect_drift`` when records arrive in time order per user. A late record
+    counts in the mean from its arrival on. State survives restarts through the query checkpoint.
     """
     events = records.select("token", "time", "ts", "partition", "offset", "line_pos", "confidence") \
         .groupBy("token").applyInPandasWithState(
             drift_state_machine(high, low, patience), DRIFT_EVENT_SCHEMA, DRIFT_STATE_SCHEMA, "append",
             GroupStateTimeout.NoTimeout)
+    # The cast also turns Arrow rows into the rows that a shuffle takes; without it, a shuffled join fails.
+    events = events.withColumn("version", F.col("version").cast("int"))
     known = versions.select("token", "version").distinct().withColumn("_known", F.lit(True))
     return events.join(known, ["token", "version"], "left").select(
         "token", "time", "ts", "version",
@@ -114,23 +102,13 @@ def pack_state_machine(size: int = 12):
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _concat(chunks)
-        if state.exists:
-            next_seq, last_start, pending, pending_starts = state.get
-            pending, pending_starts = list(pending or []), list(pending_starts or [])
-        else:
-            next_seq, last_start, pending, pending_starts = 0, None, [], []
-        if not len(rows):
-            return
-        rows = rows.sort_values(["window_start"], kind="mergesort")
-        if last_start is not None:
-            rows = rows[rows["window_start"] > pd.Timestamp(last_start)]
         if not len(rows):
             return
-        lines = pending + rows["line"].tolist()
-        starts = pending_starts + rows["window_start"].tolist()
+        next_seq, pending = state.get if state.exists else (0, [])
+        lines = list(pending) + rows.sort_values(["window_start"], kind="mergesort")["line"].tolist()
         full = len(lines) // size
         out = [(key[0], next_seq + g, "\n".join(lines[g * size:(g + 1) * size])) for g in range(full)]
-        state.update((next_seq + full, starts[-1], lines[full * size:], starts[full * size:]))
+        state.update((next_seq + full, lines[full * size:]))
         if out:
             yield pd.DataFrame(out, columns=["token", "seq", "value"])
 

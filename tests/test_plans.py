@@ -42,3 +42,25 @@ def test_scan_prunes_columns(spark):
     text = plan_text(df)
     assert "ReadSchema: struct<key:binary,value:binary,partition:int,offset:bigint>" in text \
         or "struct<key:binary,value:binary,partition:int,offset:bigint>" in text
+
+
+@pytest.mark.parametrize("job", [A.attentive_intervals, A.attention_share_per_user, FP.anchor_coverage_rate,
+                                 FP.training_frame_split, FP.enrol_confidence_frames])
+def test_hot_user_is_split(spark, job, tmp_path):
+    """With broadcasts off and low limits, the join with the per-user table is split at run time."""
+    for table in ("cam_messages", "enrol_samples", "face_frames", "face_boxes"):  # several files, as a large table has
+        read_table(spark, data_root("sf0.01"), table).repartition(8).write.parquet(str(tmp_path / f"{table}.parquet"))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB", "spark.sql.files.openCostInBytes": "128MB",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB"}
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        df = job(spark, str(tmp_path))
+        df.collect()
+        assert "skew=true" in plan_text(df)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -3,6 +3,8 @@
 import json
 import os
 import tempfile
+from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -199,3 +201,72 @@ def test_window_counts_stream_emits_closed_windows(spark):
     closed = {k for k in batch if k[1] + dt.timedelta(seconds=2) <= max_ts - dt.timedelta(hours=1)}
     late_dropped = {k for k in closed if k not in got}
     assert len(late_dropped) <= 0.01 * len(closed)
+
+
+def _in_parts(root: str, table: str, order: str, folder: str, parts: int) -> list:
+    """Functions that each add the next part of a table to ``folder``, in the given order."""
+    rows = pq.read_table(os.path.join(root, f"{table}.parquet")).sort_by([(order, "ascending")])
+    live, size = os.path.join(folder, f"{table}.parquet"), -(-rows.num_rows // parts)
+    os.makedirs(live)
+    return [lambda k=k: pq.write_table(rows.slice(k * size, size), os.path.join(live, f"part-{k}.parquet")) for k in range(parts)]
+
+
+def _link(root: str, table: str, folder: str) -> None:
+    os.symlink(os.path.join(root, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+
+
+def test_message_jobs_continue_with_new_data(spark):
+    root, folder = data_root("sf0.01"), tempfile.mkdtemp(prefix="continued-")
+    for table in ("enrol_samples", "model_versions"):
+        _link(root, table, folder)
+    jobs = {"echo": S.echo_messages, "scoring": S.score_attention_stream, "drift": S.detect_model_drift_stream}
+    for add in _in_parts(root, "cam_messages", "timestamp", folder, 2):
+        add()
+        found = {name: job(spark, folder, state=os.path.join(folder, "state", name)) for name, job in jobs.items()}
+    assert found["echo"].count() == found["echo"].distinct().count() == read_table(spark, root, "cam_messages").count()
+    assert _verdicts_as_rows(found["scoring"]) == sorted(
+        (tuple(r) for r in A.attentive_intervals(spark, root).select("token", "time", "result").collect()), key=repr)
+    events = found["drift"].select("token", "version")
+    assert events.count() == events.distinct().count() > 0
+
+
+def test_frame_job_continues_with_new_data(spark):
+    from pyspark.sql import functions as F
+
+    from sightline.operators import frames as fr
+    from sightline.plans import frames as FP
+
+    root, folder = data_root("sf0.01"), tempfile.mkdtemp(prefix="continued-")
+    _link(root, "face_boxes", folder)
+    for add in _in_parts(root, "face_frames", "ts", folder, 2):
+        add()
+        packed = S.frames_to_messages_stream(spark, folder, state=os.path.join(folder, "state"))
+    batch = FP.summarize_frames(spark, root)
+    closed = batch.where(F.col("window_end") <= read_table(spark, root, "face_frames").agg(F.max("ts")).first()[0] - timedelta(hours=1))
+    expected = sorted((r.token, r.line) for r in fr.summary_lines(closed).collect())
+    written = spark.read.parquet(os.path.join(folder, "state", "summaries", "out"))
+    assert sorted((r.token, r.line) for r in written.collect()) == expected
+    sent = Counter((r.token, line) for r in packed.collect() for line in r.value.split("\n"))
+    assert set(sent.values()) == {1} and set(sent) <= set(expected)
+    assert Counter(token for token, _ in sent) == +Counter({t: n // 12 * 12 for t, n in Counter(t for t, _ in expected).items()})
+
+
+def test_late_rows_count_when_they_arrive(spark):
+    from pyspark.sql import functions as F
+
+    ids = spark.range(24, numPartitions=1)
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + 5 * F.col("id"))
+    late_half = ids.select(F.lit("007").alias("token"), at.alias("ts"), F.date_format(at, "yyyy/MM/dd HH:mm:ss").alias("time"),
+                           F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(0).alias("line_pos"), F.lit(70.0).alias("confidence"),
+                           at.alias("window_start"), F.concat(F.lit("line "), "id").alias("line"))
+    work = tempfile.mkdtemp(prefix="late-")
+    live = os.path.join(work, "live")
+    versions = spark.createDataFrame([("007", 3)], "token string, version int")
+    for rows in ("id >= 15", "id < 15"):  # the older rows come last
+        late_half.where(rows.replace("id", "offset")).write.mode("append").parquet(live)
+        for name, build in (("drift", lambda s: st.detect_drift_stream(s, versions)), ("pack", st.pack_messages_stream)):
+            stream = build(spark.readStream.schema(late_half.schema).parquet(live))
+            run_stream(stream.writeStream.format("parquet").option("path", f"{work}/{name}"), f"{work}/{name}-checkpoint")
+    assert sorted((r.version, r.action) for r in spark.read.parquet(f"{work}/drift").collect()) == [(2, "retrain"), (3, "load")]
+    packed = spark.read.parquet(f"{work}/pack").collect()
+    assert sorted(line for r in packed for line in r.value.split("\n")) == sorted(f"line {k}" for k in range(24))
