@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
+from sightline.llm.storage import in_small_batches
 
 SIMILARITY = 0.8
 SEED_WORDS = 3
@@ -220,7 +221,7 @@ def _blocks(items: DataFrame) -> Iterator[Items]:
 def _searches(documents: DataFrame, items: DataFrame) -> Iterator[Search]:
     """A search for each block of items, with the seeds that are rarest in ``documents``."""
     for block in _blocks(items):
-        counted = (documents.select("text").mapInArrow(_count_seeds(block), "seed long, documents long")
+        counted = (in_small_batches(documents).select("text").mapInArrow(_count_seeds(block), "seed long, documents long")
                    .groupBy("seed").agg(F.sum("documents").alias("documents")).collect())
         frequency = {row["seed"] % 2**64: row["documents"] for row in counted}  # no more than the block's n-grams
         seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}

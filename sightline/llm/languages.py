@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
+from sightline.llm.storage import in_small_batches
 
 UNDETERMINED = "und"
 #: The sample a dictionary is made of: excerpts for each language, and characters of each excerpt.
@@ -112,7 +113,7 @@ def keep_identified(documents: DataFrame, dictionaries: Dictionaries) -> DataFra
         for batch in words.slices(batches, "text"):
             yield batch.filter(pa.array([classifier.predict(text)[2] for text in batch.column("text").to_pylist()], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return in_small_batches(documents).mapInArrow(keep, documents.schema)
 
 
 def identify_languages(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
@@ -122,7 +123,7 @@ def identify_languages(documents: DataFrame, dictionaries: Dictionaries) -> Data
     ``score`` is near 1 when the other languages' results are much larger. ``accepted`` is false for ``und`` and where
     the runner-up is larger by less than 1 %. Repeated rows give repeated rows. Other columns are ignored.
     """
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return in_small_batches(documents).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _predict(dictionaries), "doc_id long, lang_pred string, score double, accepted boolean")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
 from sightline.llm.components import connected_components
-from sightline.llm.storage import sent_if_small, store
+from sightline.llm.storage import in_small_batches, sent_if_small, store
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
@@ -231,7 +231,7 @@ def mark_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame
     ``component_id`` is the least doc_id of the component; rows without doc_id take part but never name one.
     ``kept`` holds for the rows whose doc_id is the component's (repeated rows share it). Other columns are ignored.
     """
-    signed = documents.select("doc_id", "text").mapInArrow(
+    signed = in_small_batches(documents).select("doc_id", "text").mapInArrow(
         _sign, "doc_id long, n_shingles long, class binary, signature binary")
     signed = store(spark, signed, "dedup-signatures")
     classes = (signed.where("class is not null").groupBy("class")

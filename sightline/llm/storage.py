@@ -30,3 +30,16 @@ def sent_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
     """
     size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
     return F.broadcast(table) if size <= BROADCAST_ROWS else table
+
+
+#: Text that one Python task is sent at once; Spark's own limits count rows first, however long they are.
+BATCH_BYTES = 8 << 20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, on their way to Python tasks, with the session's Arrow batches held to ``BATCH_BYTES``.
+
+    A batch exists twice, in the executor's JVM and in the Python worker, and both keep the memory for later tasks.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
