@@ -107,6 +107,11 @@ def word_hashes(texts: pa.Array, lower: bool = False, separators: np.ndarray = S
     return hash_pieces(_LOWER[content] if lower else content, starts, ends), firsts
 
 
+def stem_hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the first ``size`` bytes of every word. A-Z count as a-z."""
+    return hash_pieces(_LOWER[content], starts, np.minimum(ends, starts + size))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, so that work arrays stay small however long texts are."""
     for batch in batches:

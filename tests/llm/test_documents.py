@@ -105,6 +105,25 @@ def test_quality_measurements(spark):
     assert report == {"few_words": (3, 2), "repeated_words": (1, 0)}
 
 
+def test_toxic_stems_are_learned_from_labels(spark):
+    # All words are made up: toxic texts use endings of "grobalk" and "snurfil", which no other text has.
+    draw = random.Random(4)
+    plain = ["mil" + a + b for a in "aeiou" for b in "bdfgklmnprst"]
+    insults = [stem + ending for stem in ("grobalk", "snurfil") for ending in ("", "a", "en", "ost")]
+    texts = [" ".join(draw.choices(plain, k=40) + (draw.choices(insults, k=4) if k % 4 == 0 else [])) for k in range(80)]
+    documents = rows(spark, texts)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(60)] + [(None, 1), (61, None), (0, 1), (999, 0)],
+                                   "doc_id long, toxic int")
+    stems = quality_rules.learn_toxic_stems(documents, labels)
+    assert len(stems) == 2
+    failed = {r.doc_id for r in quality_rules.rule_ledger(documents, stems).where("n_toxic_stems > 0").collect()}
+    assert failed == set(range(0, 80, 4))
+    kept = quality_rules.rule_ledger(documents, stems).where(quality_rules.passes(("toxic_stems",)))
+    assert {r.doc_id for r in kept.collect()} == set(range(80)) - failed
+    for few in (labels.where("toxic = 0"), labels.where("doc_id < 4"), labels.limit(0)):
+        assert len(quality_rules.learn_toxic_stems(documents, few)) == 0
+
+
 def test_targets_share_out_what_full_sources_leave():
     found = {s: t for s, _, t in mixing.source_targets([(None, 600), ("b", 10), ("a", 590), ("c", 0)])}
     assert found["b"] == 30 and found["c"] == 0
