@@ -53,8 +53,23 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
         "that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "This work is marked with CC0 1.0 Universal.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ),
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+TEMPLATES |= {
+    f"CC-{short}-{version}": (
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {long} {version} {reach} License.",
+    ) for short, long in CREATIVE_COMMONS.items() for version, reach in (("3.0", "Unported"), ("4.0", "International"))
 }
 
 

@@ -83,6 +83,17 @@ def test_licences_by_line(spark):
     assert sorted((r.doc_id, r.line, r.licence, r.dice) for r in found) == [(0, 1, "Apache-2.0", 1.0), (1, 0, "Apache-2.0", 1.0)]
 
 
+def test_creative_commons_wordings(spark):
+    names = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    notices = [(f"CC-{short}-4.0", text) for short, long in names.items() for text in (
+        f"Licensed under CC {short} 4.0.", f"This work is licensed under CC {short} 4.0",
+        f"This work is licensed under a Creative Commons {long} 4.0 International License.")]
+    notices += [("CC0-1.0", "Licensed under CC0 1.0."), ("CC0-1.0", "This work is marked with CC0 1.0 Universal")]
+    found = licences.find_licences(rows(spark, [text for _, text in notices])).collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate(licence for licence, _ in notices))
+
+
 def test_languages_by_their_own_words(spark):
     vocabularies = words(30, 1, "bcdfgkrz"), words(30, 2, "aeioulmn")
     texts = [" ".join(random.Random(k).choices(vocabularies[k % 2], k=60)) for k in range(60)]
