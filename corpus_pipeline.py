@@ -18,8 +18,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies."""
-    return near_duplicates.drop_near_duplicates(spark, docs)
+    """Keep one document of each group of copies: 80 % of their five-word shingles are the same."""
+    return near_duplicates.drop_near_duplicates(spark, docs, near_duplicates.Rule(shingle_words=5, similarity_percent=80))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

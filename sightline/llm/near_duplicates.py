@@ -1,7 +1,7 @@
 """Near-duplicate documents: SuperMinHash signatures, banding, verification on full sets, union-find grouping.
 
-A document's set holds its distinct three-word shingles. Two documents are linked when their sets have a
-Jaccard similarity of 0.85 or more, and a component is everything reachable over links.
+A document's set holds its distinct shingles of some words, three by default. Two documents are linked when their sets have
+a Jaccard similarity of 0.85 or more (or another threshold), and a component is everything reachable over links.
 
 How the work stays in proportion to the input, however large a group of copies is:
 
@@ -15,6 +15,7 @@ How the work stays in proportion to the input, however large a group of copies i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,23 +26,44 @@ from sightline.llm import words
 from sightline.llm.components import connected_components
 from sightline.llm.storage import in_small_batches, sent_if_small, store
 
-SHINGLE_WORDS = 3
-SIMILARITY_PERCENT = 85
-BANDS, BAND_ROWS = 24, 5
-SIGNATURE_SLOTS = BANDS * BAND_ROWS
-#: Pairs whose estimated similarity lies four standard deviations below the threshold are not verified.
-LEAST_AGREEING = int(SIGNATURE_SLOTS * (0.85 - 4 * (0.85 * 0.15 / SIGNATURE_SLOTS) ** 0.5))
+SIGNATURE_SLOTS = 120
+#: The share of links at the threshold that banding may miss.
+MOST_MISSED = 1e-6
 #: Shingles in one block of a bucket; a comparison holds two blocks.
 BLOCK_SHINGLES = 1_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_set(hashes: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Rule:
+    """What counts as a link: words of a shingle, and the least similarity in per cent."""
+
+    shingle_words: int = 3
+    similarity_percent: int = 85
+
+    @property
+    def band_rows(self) -> int:
+        """The longest bands that miss no more than ``MOST_MISSED``: long bands bring fewer unlike pairs together."""
+        alike = self.similarity_percent / 100
+        return max((rows for rows in (4, 5, 6, 8, 10) if (1 - alike ** rows) ** (SIGNATURE_SLOTS // rows) <= MOST_MISSED), default=4)
+
+    @property
+    def bands(self) -> int:
+        return SIGNATURE_SLOTS // self.band_rows
+
+    @property
+    def least_agreeing(self) -> int:
+        """Pairs whose estimated similarity lies four standard deviations below the threshold are not verified."""
+        alike = self.similarity_percent / 100
+        return int(SIGNATURE_SLOTS * (alike - 4 * (alike * (1 - alike) / SIGNATURE_SLOTS) ** 0.5))
+
+
+def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:
     """Sorted distinct shingle hashes; a text shorter than a shingle gives one shingle of all its words."""
-    if 0 < len(hashes) < SHINGLE_WORDS:
+    if 0 < len(hashes) < length:
         return words.window_hashes(hashes, len(hashes))
-    return np.unique(words.window_hashes(hashes, SHINGLE_WORDS))
+    return np.unique(words.window_hashes(hashes, length))
 
 
 def set_key(shingles: np.ndarray) -> bytes | None:
@@ -88,10 +110,10 @@ def super_minhash(sets: list[np.ndarray], slots: int = SIGNATURE_SLOTS) -> np.nd
     return (values >> np.uint64(48)).astype(np.uint16)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     for batch in words.slices(batches, "text", 2 << 20):
         hashes, firsts = words.word_hashes(batch.column("text"), lower=True)
-        sets = [shingle_set(hashes[a:b]) for a, b in zip(firsts, firsts[1:])]
+        sets = [shingle_set(hashes[a:b], rule.shingle_words) for a, b in zip(firsts, firsts[1:])]
         signatures = super_minhash([s for s in sets if len(s)])
         rows = iter(signatures)
         signed = [next(rows).tobytes() if len(s) else None for s in sets]
@@ -102,31 +124,31 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "class", "signature"])
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bands(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """One row per class and band; the key holds the band's number and a hash of its slots."""
     for batch in batches:
         table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint16)
-        table = table.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+        table = table.reshape(-1, rule.bands, rule.band_rows).astype(np.uint64)
         keys = np.full(table.shape[:2], 1, dtype=np.uint64)
-        for k in range(BAND_ROWS):
+        for k in range(rule.band_rows):
             keys = words.mix(keys * _GOLDEN + table[:, :, k])
-        keys = (keys & ~np.uint64(31)) | np.arange(BANDS, dtype=np.uint64)
-        owners = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
+        keys = (keys & ~np.uint64(31)) | np.arange(rule.bands, dtype=np.uint64)
+        owners = pa.array(np.repeat(np.arange(batch.num_rows), rule.bands))
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.reshape(-1).view(np.int64)), *(batch.column(c).take(owners) for c in ("class", "n_shingles"))],
             names=["bucket", "class", "n_shingles"])
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _agreeing(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree in enough slots to be worth verifying."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, SIGNATURE_SLOTS)
                        for c in ("left_signature", "right_signature"))
-        enough = (left == right).sum(axis=1) >= LEAST_AGREEING
+        enough = (left == right).sum(axis=1) >= rule.least_agreeing
         yield batch.select(["left", "right"]).filter(pa.array(enough))
 
 
-def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _compare_block(rows: pd.DataFrame, rule: Rule) -> pd.DataFrame:
     """Pairs that join components of one bucket, out of two of its blocks (or one block with itself).
 
     Sets are compared by the low half of their shingle hashes, which can only make them look more alike. A pair
@@ -146,54 +168,55 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     for i in np.flatnonzero(side == 0):
         others = columns[(component[columns] != component[i]) & ((columns > i) | (not inside))]
         small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        others = others[100 * small >= SIMILARITY_PERCENT * large]
+        others = others[100 * small >= rule.similarity_percent * large]
         same = signatures[others] == signatures[i]
-        near = same.sum(axis=1) >= LEAST_AGREEING
-        first_band = same[near].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+        near = same.sum(axis=1) >= rule.least_agreeing
+        first_band = same[near].reshape(-1, rule.bands, rule.band_rows).all(axis=2).argmax(axis=1)
         present[codes[i]] = True
         for j in others[near][first_band == band]:
             if component[i] != component[j]:
                 shared = int(np.count_nonzero(present[codes[j]]))
-                if 100 * shared >= SIMILARITY_PERCENT * (sizes[i] + sizes[j] - shared):
+                if 100 * shared >= rule.similarity_percent * (sizes[i] + sizes[j] - shared):
                     found.append((names[i], names[j]))
                     component[component == component[j]] = component[i]
         present[codes[i]] = False
     return pd.DataFrame({"left": [min(p) for p in found], "right": [max(p) for p in found]}, dtype=object)
 
 
-def _to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_sets(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """The full set of each text that has the set its class is named after (a repeated doc_id may have other texts)."""
     for batch in words.slices(batches, "text"):
         hashes, firsts = words.word_hashes(batch.column("text"), lower=True)
-        sets = [shingle_set(hashes[a:b]) for a, b in zip(firsts, firsts[1:])]
+        sets = [shingle_set(hashes[a:b], rule.shingle_words) for a, b in zip(firsts, firsts[1:])]
         packed = [s.tobytes() if set_key(s) == name else None for s, name in zip(sets, batch.column("class").to_pylist())]
         table = pa.RecordBatch.from_arrays([batch.column("class"), pa.array(packed, pa.binary())], names=["class", "shingles"])
         yield table.filter(table.column("shingles").is_valid())
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("left_set"), batch.column("right_set")):
             a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
             both = np.sort(np.concatenate([a, b]))
             shared = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * shared >= SIMILARITY_PERCENT * (len(a) + len(b) - shared))
+            keep.append(100 * shared >= rule.similarity_percent * (len(a) + len(b) - shared))
         yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _full_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, buckets: DataFrame) -> DataFrame:
+def _full_sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, buckets: DataFrame, rule: Rule) -> DataFrame:
     """``(class, shingles)`` of every class that shares a bucket."""
     wanted = store(spark, classes.select("class", "first_id").join(buckets.select("class").distinct(), "class"), "dedup-wanted")
     texts = documents.select("doc_id", "text").join(sent_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = texts.select("class", "text").mapInArrow(_to_sets, "class binary, shingles binary")
+    sets = texts.select("class", "text").mapInArrow(lambda batches: _to_sets(batches, rule), "class binary, shingles binary")
     return store(spark, sets.dropDuplicates(["class"]), "dedup-sets")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """The pairs of classes that are links, by their full sets."""
     return (pairs.join(sets.toDF("left", "left_set"), "left").join(sets.toDF("right", "right_set"), "right")
-            .select("left", "right", "left_set", "right_set").mapInArrow(_confirm, "left binary, right binary"))
+            .select("left", "right", "left_set", "right_set")
+            .mapInArrow(lambda batches: _confirm(batches, rule), "left binary, right binary"))
 
 
 def _with_hubs(spark: SparkSession, bands: DataFrame) -> DataFrame:
@@ -205,7 +228,7 @@ def _with_hubs(spark: SparkSession, bands: DataFrame) -> DataFrame:
 
 
 def _across_components(spark: SparkSession, buckets: DataFrame, classes: DataFrame, sets: DataFrame,
-                       roots: DataFrame) -> DataFrame:
+                       roots: DataFrame, rule: Rule) -> DataFrame:
     """Candidate pairs between components that share a bucket; pairs with the hub are settled already."""
     rest = (buckets.where("class != hub").join(roots, buckets["class"] == roots["node"], "left")
             .select("bucket", "class", "blocks", F.coalesce("root", "class").alias("component")))
@@ -220,37 +243,39 @@ def _across_components(spark: SparkSession, buckets: DataFrame, classes: DataFra
         F.when(k < F.col("block"), 1).otherwise(0).alias("side"))))
     cells = members.withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")).withColumn("cell", meets)
     return (cells.select("bucket", "class", "component", "signature", "shingles", "cell.*")
-            .groupBy("bucket", "row_block", "column_block").applyInPandas(_compare_block, "left binary, right binary"))
+            .groupBy("bucket", "row_block", "column_block")
+            .applyInPandas(lambda rows: _compare_block(rows, rule), "left binary, right binary"))
 
 
-def mark_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def mark_near_duplicates(spark: SparkSession, documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``documents`` (``doc_id``, ``text``).
 
-    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text of one or two words
-    has one shingle of all its words. A null or blank text has an empty set: it is linked with nothing and kept.
+    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text shorter than a
+    shingle has one shingle of all its words. A null or blank text has an empty set: it is linked with nothing and kept.
     ``component_id`` is the least doc_id of the component; rows without doc_id take part but never name one.
     ``kept`` holds for the rows whose doc_id is the component's (repeated rows share it). Other columns are ignored.
     """
     signed = in_small_batches(documents).select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, class binary, signature binary")
+        lambda batches: _sign(batches, rule), "doc_id long, n_shingles long, class binary, signature binary")
     signed = store(spark, signed, "dedup-signatures")
     classes = (signed.where("class is not null").groupBy("class")
                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
                     F.first("signature").alias("signature")))
     classes = store(spark, classes, "dedup-classes")
-    bands = classes.select("class", "signature", "n_shingles").mapInArrow(_bands, "bucket long, class binary, n_shingles long")
+    bands = classes.select("class", "signature", "n_shingles").mapInArrow(
+        lambda batches: _bands(batches, rule), "bucket long, class binary, n_shingles long")
     buckets = _with_hubs(spark, bands)
-    sets = _full_sets(spark, documents, classes, buckets)
+    sets = _full_sets(spark, documents, classes, buckets, rule)
 
     to_hubs = buckets.where("class != hub").select(F.col("hub").alias("left"), F.col("class").alias("right")).distinct()
     signature = classes.select("class", "signature")
     likely = (to_hubs.join(signature.toDF("left", "left_signature"), "left")
               .join(signature.toDF("right", "right_signature"), "right")
               .select("left", "right", "left_signature", "right_signature")
-              .mapInArrow(_agreeing, "left binary, right binary"))
-    links = store(spark, _confirmed(likely, sets), "dedup-links")
+              .mapInArrow(lambda batches: _agreeing(batches, rule), "left binary, right binary"))
+    links = store(spark, _confirmed(likely, sets, rule), "dedup-links")
     roots = connected_components(spark, links)
-    further = _confirmed(_across_components(spark, buckets, classes, sets, roots).distinct(), sets)
+    further = _confirmed(_across_components(spark, buckets, classes, sets, roots, rule).distinct(), sets, rule)
     roots = connected_components(spark, links.union(further))
 
     placed = classes.select("class", "first_id").join(roots, classes["class"] == roots["node"], "left").select(
@@ -264,9 +289,9 @@ def mark_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame
                         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """One row of each component, with all its columns: the one that names it. Rows that repeat it go too."""
-    kept = mark_near_duplicates(spark, documents).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = mark_near_duplicates(spark, documents, rule).where("kept").groupBy("doc_id").agg(F.count("*").alias("rows"))
     kept = store(spark, kept, "dedup-kept").withColumnRenamed("doc_id", "kept_id")
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("copy"))
     same = F.col("own_id").eqNullSafe(F.col("kept_id"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from sightline.llm import contamination, languages, licences, line_runs, mixing, near_duplicates, quality_rules, sharding
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,6 +52,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_pipeline_drops_copies_with_a_fifth_of_new_text(spark):
+    base = words(200, 1)
+    texts = [" ".join(base), " ".join(base + words(40, 2)), " ".join(base + words(60, 3))]  # 0.83 and 0.77 alike
+    assert near_duplicates.drop_near_duplicates(spark, rows(spark, texts)).count() == 3
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, rows(spark, texts), "").orderBy("doc_id").collect()] == [0, 2]
+
+
 def test_contamination_finds_edited_copies(spark):
     item = words(40, 2)
     edited = list(item)
