@@ -1,11 +1,11 @@
 """Find training passages that copy, edit or paraphrase test items.
 
-Rare word n-grams of the items are looked up in every document; where one is found, the words around it are
-aligned with the item (Smith-Waterman) and the alignment's score decides.
+Rare word pairs of the items are looked up in every document; where enough of them are close together, the words
+around them are aligned with the item and the cost of the best alignment decides.
 
-An alignment worth 80 % of an item of n words has room for n/5 edits, each of which spoils one n-gram at most.
-So n/5 + 1 n-grams of an item that do not overlap are enough: one of them is intact in every such copy. Of all
-ways to choose them, the one whose n-grams are rarest in the corpus is taken.
+A replaced or missing word of an item costs one word, an added word half of one. A copy of an item of n words may cost n/5: up to n/5
+replaced words or 2n/5 added ones. A replaced word spoils two of the item's pairs of neighbours and an added word one, so
+no such copy loses more than 2n/5 pairs. Of any 2n/5 + k pairs, k are intact in it. The pairs rarest in the corpus are taken.
 
 The items are worked through in blocks of bounded size. A block is sent to the tasks; the documents never move.
 """
@@ -23,10 +23,13 @@ from sightline.llm import words
 from sightline.llm.storage import in_small_batches
 
 SIMILARITY = 0.8
-SEED_WORDS = 3
+SEED_WORDS = 2
 #: Words of items in one block: about 16 MB in each task.
 BLOCK_WORDS = 500_000
-MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
+#: Seeds found in texts that are sorted at once, counted for each item they stand in.
+MOST_HITS = 2_000_000
+#: Costs in half words.
+REPLACED, MISSING, ADDED = 2, 2, 1
 
 #: Only letters and digits of ASCII and all other characters beyond it make words: punctuation never differs.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -40,13 +43,16 @@ class Items:
     texts: list[np.ndarray]
 
     def seed_length(self, item: int) -> int:
-        """Words of a seed: less for items too short to hold enough of them side by side."""
-        count = len(self.texts[item])
-        return max(1, min(SEED_WORDS, count // (edits_allowed(count) + 1)))
+        return min(SEED_WORDS, len(self.texts[item]))
 
+    def seeds_needed(self, item: int) -> int:
+        """Seeds that every copy holds."""
+        return max(1, len(self.texts[item]) // 5)
 
-def edits_allowed(count: int) -> int:
-    return int((1 - SIMILARITY) * count + 1e-9)
+
+def cost_allowed(count: int) -> int:
+    """Half words that a copy of an item of ``count`` words may cost: also the most seeds it spoils, and the most words added."""
+    return int(2 * (1 - SIMILARITY) * count + 1e-9)
 
 
 def item_words(texts: pa.Array) -> list[np.ndarray]:
@@ -59,48 +65,22 @@ def _seed_hashes(items: Items, item: int) -> np.ndarray:
     return words.window_hashes(items.texts[item], length) ^ np.uint64(length)
 
 
-def rarest_seeds(costs: np.ndarray, length: int, count: int) -> list[int]:
-    """Starts of ``count`` windows of ``length`` words that do not overlap and have the least total cost."""
-    best = np.full((count + 1, len(costs) + length), np.inf)
-    best[0] = 0
-    for k in range(1, count + 1):
-        for end in range(length, len(costs) + length):
-            best[k, end] = min(best[k, end - 1], best[k - 1, end - length] + costs[end - length])
-    starts, end = [], len(costs) + length - 1
-    for k in range(count, 0, -1):
-        while best[k, end] == best[k, end - 1]:
-            end -= 1
-        end -= length
-        starts.append(end)
-    return starts[::-1]
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
-    """Smith-Waterman: the best local score as a share of a full match, and the words of ``passage`` it spans."""
-    score = np.zeros(len(passage) + 1)
-    begin = np.arange(len(passage) + 1)
+    """The score of the part of ``passage`` most like the whole item (1 for a copy), and the words it spans."""
     steps = np.arange(len(passage) + 1)
-    best = (0.0, 0, 0)
+    cost, begin = np.zeros(len(passage) + 1, dtype=np.int64), steps
     for word in item:
-        diagonal = score[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        above = score + GAP
-        fresh = np.zeros_like(score)
-        fresh[1:] = np.maximum(diagonal, 0)
-        origin = begin.copy()
-        origin[1:] = np.where(diagonal > 0, begin[:-1], steps[1:])
-        origin[0] = 0
-        upward = above > fresh
-        fresh, origin = np.where(upward, above, fresh), np.where(upward, begin, origin)
-        # A gap in the item: the best cell to the left, less the way from there.
-        lifted = fresh - GAP * steps
-        source = np.maximum.accumulate(np.where(lifted == np.maximum.accumulate(lifted), steps, 0))
-        along = lifted[source] + GAP * steps
-        leftward = along > fresh
-        score, begin = np.where(leftward, along, fresh), np.where(leftward, origin[source], origin)
-        end = int(score.argmax())
-        if score[end] > best[0]:
-            best = (float(score[end]), int(begin[end]), end)
-    return best[0] / (MATCH * max(1, len(item))), best[1], best[2]
+        fresh, origin = cost + MISSING, begin.copy()
+        diagonal = cost[:-1] + np.where(passage == word, 0, REPLACED)
+        nearer = diagonal <= fresh[1:]
+        fresh[1:][nearer], origin[1:][nearer] = diagonal[nearer], begin[:-1][nearer]
+        # Added words: the cheapest cell to the left, and the way from there.
+        lifted = fresh - ADDED * steps
+        least = np.minimum.accumulate(lifted)
+        source = np.maximum.accumulate(np.where(lifted == least, steps, 0))
+        cost, begin = least + ADDED * steps, origin[source]
+    end = int(cost.argmin())
+    return 1 - float(cost[end]) / (2 * max(1, len(item))), int(begin[end]), end
 
 
 def _count_seeds(items: Items):
@@ -143,43 +123,71 @@ def _look_up(hashes: np.ndarray, length: int, known: np.ndarray) -> tuple[np.nda
 class Search:
     """Finds the items of one block in batches of texts.
 
-    ``seeds`` has, for each length, the n-grams to look for, with the items they stand in and where.
+    ``seeds`` has, for each length, the n-grams to look for, with the items they stand in.
     """
 
-    def __init__(self, items: Items, seeds: dict[int, dict[int, list[tuple[int, int]]]]):
-        self.items, self.seeds = items, seeds
-        self.known = {length: np.array(sorted(found), dtype=np.uint64) for length, found in seeds.items()}
-
-    def candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item that share a seed, the words at which the item would begin."""
-        spots: dict[tuple[int, int], set[int]] = {}
-        for length, table in self.known.items():
-            place, at = _look_up(hashes, length, table)
+    def __init__(self, items: Items, seeds: dict[int, dict[int, set[int]]]):
+        self.items = items
+        self.needed = np.array([items.seeds_needed(k) for k in range(len(items.ids))])
+        self.reach = np.array([len(text) + cost_allowed(len(text)) for text in items.texts])
+        self.tables = {}
+        for length, found in seeds.items():
+            known = sorted(found)
+            owners = [sorted(found[gram]) for gram in known]
+            self.tables[length] = (np.array(known, dtype=np.uint64), np.concatenate(owners).astype(np.int64),
+                                   np.cumsum([0, *map(len, owners)]))
+
+    def candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and first and end word of each stretch that holds enough of the item's seeds close together."""
+        for length, (known, owners, bounds) in self.tables.items():
+            place, at = _look_up(hashes, length, known)
             row = np.searchsorted(firsts, at, side="right") - 1
             fits = at + length <= firsts[row + 1]
-            for gram, word, text in zip(table[place[fits]].tolist(), at[fits].tolist(), row[fits].tolist()):
-                for item, offset in self.seeds[length][gram]:
-                    spots.setdefault((text, item), set()).add(word - offset)
-        return spots
+            place, at, row = place[fits], at[fits], row[fits]
+            counts = bounds[place + 1] - bounds[place]
+            ends = np.cumsum(counts)
+            first = 0
+            while first < len(at):  # whole texts, with a bounded number of seeds unless one text has more
+                last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + MOST_HITS, side="right"))
+                last = max(int(np.searchsorted(row, row[min(last, len(row) - 1)])) if last < len(row) else last,
+                           int(np.searchsorted(row, row[first], side="right")))
+                part = slice(first, last)
+                yield from self._dense(row[part], at[part], place[part], counts[part], owners, bounds, firsts)
+                first = last
+
+    def _dense(self, row, at, place, counts, owners, bounds, firsts) -> Iterator[tuple[int, int, int, int]]:
+        hit = np.repeat(np.arange(len(at)), counts)
+        item = owners[np.arange(len(hit)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(bounds[place], counts)]
+        pair = row[hit].astype(np.int64) * len(self.needed) + item
+        order = np.argsort(pair, kind="stable")  # the words of a pair stay in order
+        pair, word, item = pair[order], at[hit[order]], item[order]
+        later = np.arange(len(pair)) + self.needed[item] - 1
+        inside = np.minimum(later, len(pair) - 1)
+        dense = np.flatnonzero((later < len(pair)) & (pair[inside] == pair) & (word[inside] - word < self.reach[item]))
+        stretch = None
+        for k in dense.tolist():
+            text, wanted = divmod(int(pair[k]), len(self.needed))
+            reach = int(self.reach[wanted])
+            begin, end = max(int(firsts[text]), int(word[inside[k]]) - reach), min(int(firsts[text + 1]), int(word[k]) + reach)
+            if stretch and stretch[:2] == (text, wanted) and begin <= stretch[3]:
+                stretch = (text, wanted, stretch[2], max(end, stretch[3]))
+            else:
+                if stretch:
+                    yield stretch
+                stretch = (text, wanted, begin, end)
+        if stretch:
+            yield stretch
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, int, int]]:
         """Row, item, score, and first and end word of the best passage of each text for each item it holds."""
         hashes, firsts = words.word_hashes(texts, lower=True, separators=_SEPARATORS)
-        found = []
-        for (text, item), starts in self.candidates(hashes, firsts).items():
-            wanted, low, high = self.items.texts[item], int(firsts[text]), int(firsts[text + 1])
-            slack = edits_allowed(len(wanted)) + 1
-            best, reach = (0.0, 0, 0), None
-            for start in sorted(starts):
-                if reach is not None and start <= reach:  # the passage aligned last covers this place too
-                    continue
-                reach = start + slack
-                begin, end = max(low, start - slack), min(high, start + len(wanted) + 2 * slack)
-                score, a, b = align(wanted, hashes[begin:end])
-                best = max(best, (score, begin - low + a, begin - low + b))
-            if best[0] >= SIMILARITY - 1e-9:
-                found.append((text, self.items.ids[item], *best))
-        return found
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for text, item, begin, end in self.candidates(hashes, firsts):
+            score, a, b = align(self.items.texts[item], hashes[begin:end])
+            if score >= SIMILARITY - 1e-9 and score > best.get((text, item), (0.0,))[0]:
+                low = int(firsts[text])
+                best[text, item] = (score, begin - low + a, begin - low + b)
+        return [(text, self.items.ids[item], *found) for (text, item), found in best.items()]
 
 
 def _report(search: Search):
@@ -224,20 +232,20 @@ def _searches(documents: DataFrame, items: DataFrame) -> Iterator[Search]:
         counted = (in_small_batches(documents).select("text").mapInArrow(_count_seeds(block), "seed long, documents long")
                    .groupBy("seed").agg(F.sum("documents").alias("documents")).collect())
         frequency = {row["seed"] % 2**64: row["documents"] for row in counted}  # no more than the block's n-grams
-        seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        seeds: dict[int, dict[int, set[int]]] = {}
         for k, text in enumerate(block.texts):
             grams, length = _seed_hashes(block, k).tolist(), block.seed_length(k)
-            costs = np.array([frequency.get(g, 0) for g in grams], dtype=float)
-            for start in rarest_seeds(costs, length, min(edits_allowed(len(text)) + 1, len(text) // length)):
-                seeds.setdefault(length, {}).setdefault(grams[start], []).append((k, start))
+            costs = np.array([frequency.get(g, 0) for g in grams])
+            for start in np.argsort(costs, kind="stable")[:cost_allowed(len(text)) + block.seeds_needed(k)]:
+                seeds.setdefault(length, {}).setdefault(grams[start], set()).add(k)
         yield Search(block, seeds)
 
 
 def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, score, first_word, end_word)``: the best passage of each document for each item it holds.
 
-    ``score`` is the alignment's share of a full match, 0.8 at least: a matching word counts 1, a replaced, missing
-    or added word costs half. Case and punctuation do not count. ``first_word`` and ``end_word`` bound the passage
+    ``score`` is the share of the item's words that the passage keeps, less half a word for each word added between them; it is
+    0.8 at least. Case and punctuation do not count. ``first_word`` and ``end_word`` bound the passage
     among the document's words. Null or wordless texts and items match nothing; an empty table gives no rows; repeated
     rows each give theirs.
     """

@@ -76,6 +76,24 @@ def test_contamination_finds_edited_copies(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [2, 4, 5, 6] and "size" in clean.columns
 
 
+def test_contamination_up_to_the_limit_of_edits(spark):
+    item = words(40, 2)
+    frame = words(100, 4)
+
+    def replaced(count):
+        return [f"new{k}" if k % 5 == 2 and k // 5 < count or k == 20 and count > 8 else word for k, word in enumerate(item)]
+
+    def added(count):
+        return [part for k, word in enumerate(item) for part in ([word, f"new{k}"] if k % 2 and k // 2 < count else [word])]
+
+    passages = [replaced(6), replaced(8), replaced(9), added(12), added(16), added(17)]
+    texts = [" ".join(frame[:50] + passage + frame[50:]) for passage in passages]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in contamination.find_contamination(spark, rows(spark, texts), items).collect()}
+    assert {k: r.score for k, r in found.items()} == pytest.approx({0: 0.85, 1: 0.8, 3: 0.85, 4: 0.8})
+    assert all((r.first_word, r.end_word) == (50, 50 + len(passages[k])) for k, r in found.items())
+
+
 def test_line_runs_keep_the_first_copy(spark):
     run = [" ".join(words(20, k)) for k in range(3)]
     texts = ["\n".join(["start", *run, "end"]), "\n".join(["other", run[0], "", *run[1:], "tail"]), "\n".join(run[:2]), None, ""]
