@@ -2,8 +2,10 @@
 
 A page is cut into blocks of text in page order. Scripts, styles, menus, forms, adverts and the like are recognised by their
 elements. What remains outside an article element may still be the site's frame: menus and notices in plain containers, which
-the pages of a host share. So each page is paired with the pages next to it when the host's pages are sorted by URL path,
+the pages of a host share. So each page is paired with the nearest pages of other text when the host's pages are sorted by URL path,
 their lines are aligned by longest common subsequence, and shared lines are deleted.
+
+Only hashes of lines are sorted and compared; the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from sightline.llm.storage import sent_if_small, store
 
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -30,7 +34,9 @@ FRAME_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "subscribe", "toolbar", "widget"}
 #: Of these parents, an open child ends where the next one begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Neighbours that share more of a page's text than this are copies of it and say nothing about its frame.
+#: Pages of other text that a page is compared with, on either side.
+NEIGHBOURS = 2
+#: Neighbours that share more of a page's text than this may be edited copies of it: they count only if all neighbours are so alike.
 COPY_SHARE = 0.8
 
 _TOKEN = re.compile(
@@ -125,16 +131,12 @@ def common_lines(left: list[str], right: list[str]) -> list[int]:
     return found[::-1]
 
 
-def without_shared_lines(blocks: list[Block], neighbours: list[list[Block]]) -> str:
-    """The page's text without the lines outside its article that a neighbour shares."""
-    lines, shared = [text for text, _ in blocks], set()
-    if not all(inside for _, inside in blocks):
-        size = sum(map(len, lines))
-        for other in neighbours:
-            common = common_lines(lines, [text for text, _ in other])
-            if sum(len(lines[k]) for k in common) <= COPY_SHARE * size:
-                shared.update(k for k in common if not blocks[k][1])
-    return " ".join(line for k, line in enumerate(lines) if k not in shared)
+def frame_lines(lines: list[int], sizes: list[int], removable: list[bool], neighbours: list[list[int]]) -> list[int]:
+    """Places of the removable lines that a neighbour shares; none if the page had no text left without them."""
+    common = [common_lines(lines, other) for other in neighbours]
+    unlike = [places for places in common if sum(sizes[k] for k in places) <= COPY_SHARE * sum(sizes)]
+    shared = {k for places in unlike or common for k in places if removable[k]}
+    return sorted(shared) if len(shared) < len(lines) else []
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,34 +146,30 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = [[b for b in blocks if b[1]] if any(inside for _, inside in blocks) else blocks for blocks in pages]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("page_id", "url", "host", "path")), pa.array([[t for t, _ in p] for p in pages], pa.list_(pa.string())),
-             pa.array([any(inside for _, inside in p) for p in pages], pa.bool_())],
-            names=["page_id", "url", "host", "path", "lines", "in_article"])
+             pa.array([[not inside for _, inside in p] for p in pages], pa.list_(pa.bool_()))],
+            names=["page_id", "url", "host", "path", "lines", "removable"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come sorted by host and path; each is compared with the page before and the page after it."""
-    def rows():
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield row, [(text, row["in_article"]) for text in row["lines"]]
-        yield None, []
-
-    before: tuple = (None, [])
-    page: tuple = (None, [])
-    found: list[tuple] = []
-    size = 0
-    for after in rows():
-        row, blocks = page
-        if row is not None:
-            near = [other for near_row, other in (before, after) if near_row is not None and near_row["host"] == row["host"]]
-            text = without_shared_lines(blocks, near)
-            found.append((row["page_id"], row["url"], text))
-            size += len(text)
-        before, page = page, after
-        if found and (size > 4 << 20 or after[0] is None):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.string(), pa.string()))],
-                                             names=["page_id", "url", "text"])
-            found, size = [], 0
+    for batch in batches:
+        found = [frame_lines(row["hashes"], row["sizes"], row["removable"], [other for other in row["near"] if other is not None])
+                 for row in batch.to_pylist()]
+        table = pa.RecordBatch.from_arrays([batch.column("host"), batch.column("copy"), pa.array(found, pa.list_(pa.int32()))],
+                                           names=["host", "copy", "frame"])
+        yield table.filter(pa.array([bool(f) for f in found], pa.bool_()))
+
+
+def _shared_frames(cut: DataFrame) -> DataFrame:
+    """``(host, copy, frame)``: places of the lines to delete from each distinct text of a host, if there are any."""
+    open_hosts = cut.where(F.exists("removable", lambda x: x)).select("host").distinct()
+    distinct = (cut.where(F.size("lines") > 0).join(open_hosts, "host", "left_semi")
+                .select("host", "path", "copy", "removable", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+                        F.transform("lines", lambda x: F.length(x)).alias("sizes"))
+                .groupBy("host", "copy").agg(F.min(F.struct("path", "removable", "hashes", "sizes")).alias("page")).select("host", "copy", "page.*"))
+    in_order = Window.partitionBy("host").orderBy("path", "copy")
+    near = [side("hashes", k).over(in_order) for k in range(1, NEIGHBOURS + 1) for side in (F.lag, F.lead)]
+    return (distinct.withColumn("near", F.array(*near)).where(F.exists("removable", lambda x: x))
+            .select("host", "copy", "hashes", "sizes", "removable", "near").mapInArrow(_difference, "host string, copy long, frame array<int>"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -180,14 +178,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space. A page
     with article or main elements has their text; another page has what is left once its frame and the lines it shares with its
     neighbours are gone. A null or blank html gives an empty text. Pages without a host are neighbours of each other. Copies of a page
-    don't delete its text. Repeated rows give repeated rows; other columns are ignored.
+    don't delete its text, and all have the same neighbours. Repeated rows give repeated rows; other columns are ignored.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://", "")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
                         F.lower(F.regexp_extract(address, "^[^/?#]*", 0)).alias("host"), F.regexp_extract(address, "^[^/?#]*(/[^?#]*)", 1).alias("path"))
-    cut = rows.mapInArrow(_cut, "page_id long, url string, host string, path string, lines array<string>, in_article boolean")
-    ordered = cut.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return ordered.mapInArrow(_difference, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
+    cut = rows.mapInArrow(_cut, "page_id long, url string, host string, path string, lines array<string>, removable array<boolean>")
+    spark = pages.sparkSession
+    cut = store(spark, cut.withColumn("copy", F.xxhash64("lines", "removable")), "pages-cut")
+    frames = store(spark, _shared_frames(cut), "pages-frames")
+    own = F.filter("lines", lambda _, k: ~F.array_contains(F.coalesce("frame", F.array().cast("array<int>")), k))
+    found = cut.join(sent_if_small(frames, F.size("frame")), ["host", "copy"], "left")
+    return found.select("page_id", "url", F.array_join(own, " ").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,10 @@ def test_neighbours_share_their_frame(spark):
     assert texts(spark, pages) == {k: f"Story number {k} tells its own tale" for k in range(3)}
     copies = [(k, f"http://a.b/{k}", "<p>All the same text") for k in range(3)]
     assert texts(spark, copies) == dict.fromkeys(range(3), "All the same text")
+
+
+def test_frames_go_from_runs_of_copies_and_short_pages(spark):
+    menu = "<div>Products and services of the house</div><div>Call us on any day of the week</div>"
+    stories = ["One", "Two", "Two", "Two", "Two", "Three", "Four"]
+    pages = [(k, f"http://a.b/{k}", f"{menu}<div>{story}</div>") for k, story in enumerate(stories)]
+    assert texts(spark, pages) == dict(enumerate(stories))
