@@ -1,8 +1,7 @@
 """Main text of web pages: markup rules within a page, and differencing between pages of a site.
 
 A page is cut into blocks of text in page order. Scripts, styles, menus, forms, adverts and the like are recognised by their
-elements. What remains outside an article element may still be the site's frame: menus and notices in plain containers, which
-the pages of a host share. So each page is paired with the nearest pages of other text when the host's pages are sorted by URL path,
+elements. What remains may still be the site's frame: menus and notices in plain containers, which the pages of a host share. So each page is paired with the nearest pages of other text when the host's pages are sorted by URL path,
 their lines are aligned by longest common subsequence, and shared lines are deleted.
 
 Only hashes of lines are sorted and compared; the texts stay where they are.
@@ -32,6 +31,8 @@ FRAME_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                "pagination", "popup", "promo", "related", "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                "subscribe", "toolbar", "widget"}
+#: Elements of running text: inside an article, what they hold is no frame even if other pages have it too.
+TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "caption", "figcaption", "blockquote", "pre"}
 #: Of these parents, an open child ends where the next one begins.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Pages of other text that a page is compared with, on either side.
@@ -44,7 +45,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/"']|\Z)""", re.I)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 
-Block = tuple[str, bool]
+Block = tuple[str, bool, bool]
 
 
 def _zone(name: str, attributes: str, in_article: bool) -> str | None:
@@ -64,16 +65,17 @@ def _zone(name: str, attributes: str, in_article: bool) -> str | None:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The page's blocks of text outside its frame, each with whether it lies in an article element."""
+    """The page's blocks of text outside its frame, each with whether it lies in an article element, and whether in one of running text."""
     blocks: list[Block] = []
     parts: list[str] = []
     stack: list[tuple[str, str | None]] = []  # open elements with their zones
     frames = articles = at = 0
+    holder = ""  # the element that text stands in, inline ones aside
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, articles > 0))
+            blocks.append((text, articles > 0, holder in TEXT))
         parts.clear()
 
     def close(count: int) -> None:
@@ -95,6 +97,8 @@ def page_blocks(page: str) -> list[Block]:
         if token["close"]:
             depth = next((k for k, (open_name, _) in enumerate(reversed(stack), 1) if open_name == name), 0)
             close(depth)
+            if name not in INLINE:
+                holder = next((open_name for open_name, _ in reversed(stack) if open_name not in INLINE), "")
         elif name in RAW:
             end = _RAW_END[name].search(page, at)
             at = end.end() if end else len(page)
@@ -106,6 +110,8 @@ def page_blocks(page: str) -> list[Block]:
                 stack.append((name, zone))
                 frames += zone == "frame"
                 articles += zone == "article"
+            if name not in INLINE:
+                holder = name
     if not frames:
         parts.append(page[at:])
     end_block()
@@ -143,10 +149,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [page_blocks(text or "") for text in batch.column("html").to_pylist()]
         # Where a page has an article, text outside it is no part of the article.
-        pages = [[b for b in blocks if b[1]] if any(inside for _, inside in blocks) else blocks for blocks in pages]
+        pages = [[b for b in blocks if b[1]] if any(inside for _, inside, _ in blocks) else blocks for blocks in pages]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("page_id", "url", "host", "path")), pa.array([[t for t, _ in p] for p in pages], pa.list_(pa.string())),
-             pa.array([[not inside for _, inside in p] for p in pages], pa.list_(pa.bool_()))],
+            [*(batch.column(c) for c in ("page_id", "url", "host", "path")), pa.array([[t for t, _, _ in p] for p in pages], pa.list_(pa.string())),
+             pa.array([[not (inside and running) for _, inside, running in p] for p in pages], pa.list_(pa.bool_()))],
             names=["page_id", "url", "host", "path", "lines", "removable"])
 
 
@@ -176,8 +182,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space. A page
-    with article or main elements has their text; another page has what is left once its frame and the lines it shares with its
-    neighbours are gone. A null or blank html gives an empty text. Pages without a host are neighbours of each other. Copies of a page
+    with article or main elements has their text only. Lines that a page shares with its neighbours are deleted, except for paragraphs,
+    headings, lists and the like inside an article. A null or blank html gives an empty text. Pages without a host are neighbours of each other. Copies of a page
     don't delete its text, and all have the same neighbours. Repeated rows give repeated rows; other columns are ignored.
     """
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z][a-zA-Z0-9+.-]*://", "")

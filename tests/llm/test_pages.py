@@ -64,3 +64,9 @@ def test_frames_go_from_runs_of_copies_and_short_pages(spark):
     stories = ["One", "Two", "Two", "Two", "Two", "Three", "Four"]
     pages = [(k, f"http://a.b/{k}", f"{menu}<div>{story}</div>") for k, story in enumerate(stories)]
     assert texts(spark, pages) == dict(enumerate(stories))
+
+
+def test_shared_notices_inside_main_go_but_paragraphs_stay(spark):
+    pages = [(k, f"http://a.b/{k}", f"<main><div>Send this to a friend</div><h2>Method</h2><div><p>Story number {k} tells its own tale</p>As of <b>today</b></div></main>")
+             for k in range(3)]
+    assert texts(spark, pages) == {k: f"Method Story number {k} tells its own tale" for k in range(3)}
