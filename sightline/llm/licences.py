@@ -1,17 +1,21 @@
 """Find licence notices: passages compared with licence templates by the Dice coefficient of their word bigrams.
 
-A passage is a line of a text, or the whole text. Both sides are normalised: lower-case ASCII letters and digits, one space
+A passage is a line of a text, the whole text, or a run of words as long as a template. Both sides are normalised: lower-case ASCII letters and digits, one space
 between words. If two passages are as alike as ``LEAST_DICE`` asks, their numbers of bigrams can't differ by more than a factor, so a
-passage's size alone leaves few templates to compare. A few marker words rule out most other passages.
+passage's size alone leaves few templates to compare. A few marker words rule out most other passages. Runs start where a template
+would, going by the place of its marker words.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 LEAST_DICE = 0.8
+#: Words of templates that are too frequent elsewhere to mark a notice, if others do.
+FREQUENT = {"by", "following", "general", "notice", "source", "subject", "this", "under", "version", "with", "without", "work"}
 
 #: The wording of common licence notices.
 TEMPLATES = {
@@ -58,6 +62,8 @@ TEMPLATES = {
         "This work is marked with CC0 1.0 Universal.",
         "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon "
+        'the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a "Work").',
     ),
 }
 CREATIVE_COMMONS = {
@@ -71,6 +77,10 @@ TEMPLATES |= {
         f"This work is licensed under a Creative Commons {long} {version} {reach} License.",
     ) for short, long in CREATIVE_COMMONS.items() for version, reach in (("3.0", "Unported"), ("4.0", "International"))
 }
+for _short, _long in CREATIVE_COMMONS.items():
+    TEMPLATES[f"CC-{_short}-4.0"] += (
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative "
+        f'Commons {_long} 4.0 International Public License ("Public License").',)
 
 
 def normalised(text: Column) -> Column:
@@ -95,7 +105,7 @@ def marker_words(grams: list[str], least: float) -> set[str]:
     left, markers = list(grams), set()
     while len(left) >= len(grams) * least / (2 - least):
         candidates = {w for gram in left for w in gram.split()}
-        best = max(sorted(candidates), key=lambda w: (min(len(w), 6), sum(w in gram.split() for gram in left)))
+        best = max(sorted(candidates), key=lambda w: (w not in FREQUENT, min(len(w), 6), sum(w in gram.split() for gram in left)))
         markers.add(best)
         left = [gram for gram in left if best not in gram.split()]
     return markers
@@ -117,10 +127,65 @@ def _best_match(least: float) -> Column:
     return F.greatest(*matches)
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] <= b["start"] + b["size"]) & (b["start"] <= a["start"] + a["size"])
+
+
+def _notices_within(documents: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, line, licence, dice)``: runs of words that are notices, in texts that are none as a whole.
+
+    ``line`` is where the run begins; a line that is a notice by itself begins no run. Of runs that overlap, the one that shares most with
+    its template counts.
+    """
+    templates, anchors, markers = [], [], set()
+    for k, (licence, grams) in enumerate(_template_bigrams()):
+        own = marker_words(grams, least)
+        markers |= own
+        templates.append({"licence": licence, "size": len(grams), "grams": sorted(set(grams))})
+        anchors += [{"gram": gram, "template": k, "offset": at} for at, gram in enumerate(grams) if own & set(gram.split())]
+    known = F.from_json(F.lit(json.dumps(templates)), "array<struct<licence string, size int, grams array<string>>>")
+    places = F.from_json(F.lit(json.dumps(anchors)), "array<struct<gram string, template int, offset int>>")
+    anchor_grams = F.array(*map(F.lit, sorted({a["gram"] for a in anchors})))
+
+    def is_notice(grams: Column) -> Column:
+        size = F.size(grams)
+        fitting = F.filter(known, lambda t: size.between(t["size"] * least / (2 - least), t["size"] * (2 - least) / least))
+        return F.exists(fitting, lambda t: 2 * F.size(F.array_intersect(grams, t["grams"])) / (size + t["size"]) >= least)
+
+    def run(place: Column) -> Column:
+        template = F.get(known, place["template"])
+        grams = F.slice("bigrams", place["start"] + 1, template["size"])
+        shared = F.size(F.array_intersect(grams, template["grams"]))
+        return F.struct(shared.alias("shared"), (2 * shared / (F.size(grams) + template["size"])).alias("dice"), F.size(grams).alias("size"), template["licence"].alias("licence"), place["start"].alias("start"))
+
+    marked = documents.where(F.lower("text").rlike(f"(?<![a-z0-9])(?:{'|'.join(sorted(markers))})(?![a-z0-9])"))
+    split = _computed_once(marked.select("doc_id", "text"), lines=F.transform(
+        F.split("text", "\n"), lambda x: F.filter(F.split(normalised(x), " "), lambda word: word != ""))).drop("text")
+    flat = _computed_once(split, terms=F.flatten("lines")).where(F.size("terms") > 1)
+    paired = _computed_once(flat, bigrams=F.zip_with(
+        F.slice("terms", 1, F.size("terms") - 1), F.slice("terms", 2, F.size("terms") - 1), lambda a, b: F.concat_ws(" ", a, b)))
+    likely = paired.where(F.arrays_overlap("bigrams", anchor_grams)).drop("terms")
+    hits = _computed_once(likely, hits=F.filter(F.transform("bigrams", lambda gram, at: F.struct(gram.alias("gram"), at.alias("at"))),
+                                                lambda hit: F.array_contains(anchor_grams, hit["gram"])))
+    starts = _computed_once(hits, starts=F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(
+        F.filter(places, lambda a: a["gram"] == hit["gram"]),
+        lambda a: F.struct(a["template"].alias("template"), F.greatest(hit["at"] - a["offset"], F.lit(0)).alias("start"))))))).drop("hits")
+    alike = _computed_once(starts, runs=F.filter(F.transform("starts", run), lambda x: x["dice"] >= least)).drop("starts")
+    alike = alike.where((F.size("runs") > 0) & ~is_notice(F.col("bigrams")))
+    none = F.slice("runs", 1, 0)
+    best = _computed_once(alike, best=F.aggregate(F.sort_array("runs", asc=False), none, lambda kept, x: F.when(
+        F.exists(kept, lambda other: _overlap(other, x)), kept).otherwise(F.concat(kept, F.array(x)))),
+        line_of=F.flatten(F.transform("lines", lambda terms, k: F.array_repeat(k, F.size(terms)))))
+    found = best.select("doc_id", "lines", "bigrams", "line_of", F.explode("best").alias("run"))
+    found = _computed_once(found, line=F.get("line_of", F.col("run.start")))
+    whole_line = F.slice("bigrams", F.array_position("line_of", F.col("line")).cast("int"), F.size(F.get("lines", F.col("line"))) - 1)
+    return found.where(~is_notice(whole_line)).select("doc_id", "line", "run.licence", "run.dice")
+
+
 def find_licences(documents: DataFrame, least: float = LEAST_DICE) -> DataFrame:
-    """``(doc_id, line, licence, dice)``: every line of ``documents`` (``doc_id``, ``text``) that is a licence notice.
+    """``(doc_id, line, licence, dice)``: every licence notice in ``documents`` (``doc_id``, ``text``).
 
-    ``line`` counts from 0; it is -1 where the whole text of several lines is a notice. A repeated bigram counts once among those shared and each
+    ``line`` is where the notice begins, counted from 0; it is -1 where the whole text of several lines is a notice. A repeated bigram counts once among those shared and each
     time in the sizes. Each passage gets its most alike licence (of equals, the last by name). Null and blank texts have none, and
     repeated rows give repeated results. Other columns are ignored.
     """
@@ -139,7 +204,7 @@ def find_licences(documents: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     paired = _computed_once(likely, bigrams=F.zip_with(
         F.slice("terms", 1, F.col("size")), F.slice("terms", 2, F.col("size")), lambda a, b: F.concat_ws(" ", a, b)))
     return (_computed_once(paired, best=_best_match(least)).where(F.col("best.dice") >= least)
-            .select("doc_id", "line", "best.licence", "best.dice"))
+            .select("doc_id", "line", "best.licence", "best.dice").union(_notices_within(documents, least)))
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -120,6 +121,17 @@ def test_creative_commons_wordings(spark):
     assert {r.doc_id: r.licence for r in found} == dict(enumerate(licence for licence, _ in notices))
 
 
+def test_licences_wrapped_inside_longer_texts(spark):
+    code = "\n".join(" ".join(words(6, k)) for k in range(60))
+    notices = {name: textwrap.fill(licences.TEMPLATES[name][-1], 60, initial_indent=" * ", subsequent_indent=" * ")
+               for name in ("MIT", "GPL-2.0-or-later", "Apache-2.0", "ISC")}
+    texts = [f"/*\n{notice}\n */\n{code}" for notice in notices.values()]
+    texts += [f"{code}\n{notices['MIT']}\n{code}\n{notices['ISC']}", " ".join(words(50, 1)) + " Released under the MIT License. " + " ".join(words(50, 2))]
+    found = licences.find_licences(rows(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in found) == [
+        *((k, 1, name) for k, name in enumerate(notices)), (4, 60, "MIT"), (4, 120 + notices["MIT"].count("\n") + 1, "ISC"), (5, 0, "MIT")]
+
+
 def test_languages_by_their_own_words(spark):
     vocabularies = words(30, 1, "bcdfgkrz"), words(30, 2, "aeioulmn")
     texts = [" ".join(random.Random(k).choices(vocabularies[k % 2], k=60)) for k in range(60)]
