@@ -54,9 +54,9 @@ class Rule:
 
     @property
     def least_agreeing(self) -> int:
-        """Pairs whose estimated similarity lies four standard deviations below the threshold are not verified."""
+        """Pairs that agree in fewer slots are not verified: five and a half standard deviations, so that no more links go than by banding."""
         alike = self.similarity_percent / 100
-        return int(SIGNATURE_SLOTS * (alike - 4 * (alike * (1 - alike) / SIGNATURE_SLOTS) ** 0.5))
+        return int(SIGNATURE_SLOTS * (alike - 5.5 * (alike * (1 - alike) / SIGNATURE_SLOTS) ** 0.5))
 
 
 def shingle_set(hashes: np.ndarray, length: int) -> np.ndarray:

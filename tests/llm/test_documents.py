@@ -1,5 +1,6 @@
 """The document operators on small made-up tables, against brute-force versions and hand-written results."""
 
+import math
 import random
 import re
 import textwrap
@@ -53,6 +54,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("rule", [near_duplicates.Rule(), near_duplicates.Rule(5, 80)])
+def test_signatures_rule_out_few_links(rule):
+    slots, alike = near_duplicates.SIGNATURE_SLOTS, rule.similarity_percent / 100
+    lost = sum(math.comb(slots, k) * alike ** k * (1 - alike) ** (slots - k) for k in range(rule.least_agreeing))
+    assert lost <= near_duplicates.MOST_MISSED
+
+
 def test_pipeline_drops_copies_with_a_fifth_of_new_text(spark):
     base = words(200, 1)
     texts = [" ".join(base), " ".join(base + words(40, 2)), " ".join(base + words(60, 3))]  # 0.83 and 0.77 alike
