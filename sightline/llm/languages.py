@@ -23,7 +23,7 @@ from sightline.llm.storage import in_small_batches
 UNDETERMINED = "und"
 #: The sample a dictionary is made of: excerpts for each language, and characters of each excerpt.
 EXCERPTS, EXCERPT_CHARS = 120, 1_000
-#: Languages with the most documents; each costs one compression of every text.
+#: Each language costs one compression of every text. More are refused: texts of those left out would get a wrong language.
 MOST_LANGUAGES = 200
 PIECE_CHARS = 4_000
 LEVEL = 6
@@ -49,7 +49,9 @@ def learn_dictionaries(documents: DataFrame, usable: Column | None = None) -> Di
     """Dictionaries from the rows of ``documents`` (``doc_id``, ``text``, ``lang``) with a label and ``usable``."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.where(usable) if usable is not None else labelled
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages")
     if not counts:
         return Dictionaries({})
     # The hash of the id spreads the sample over the table; a row is taken with the same chance everywhere.

@@ -152,6 +152,12 @@ def test_languages_by_their_own_words(spark):
     assert {r.lang_pred for r in languages.identify_languages(table, languages.learn_dictionaries(table.limit(0))).collect()} == {"und"}
 
 
+def test_too_many_languages_are_refused(spark):
+    table = spark.range(languages.MOST_LANGUAGES + 1).selectExpr("id as doc_id", "'some text' as text", "concat('l', id) as lang")
+    with pytest.raises(ValueError, match="languages"):
+        languages.learn_dictionaries(table)
+
+
 def test_quality_measurements(spark):
     text = "a b c d e f\na b c d e f\n\n# é|x\na b c d e f"
     found = {r.doc_id: r for r in quality_rules.rule_ledger(rows(spark, [text, None, "", "word " * 12])).collect()}
