@@ -168,10 +168,11 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared_frames(cut: DataFrame) -> DataFrame:
     """``(host, copy, frame)``: places of the lines to delete from each distinct text of a host, if there are any."""
     open_hosts = cut.where(F.exists("removable", lambda x: x)).select("host").distinct()
-    distinct = (cut.where(F.size("lines") > 0).join(open_hosts, "host", "left_semi")
-                .select("host", "path", "copy", "removable", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-                        F.transform("lines", lambda x: F.length(x)).alias("sizes"))
-                .groupBy("host", "copy").agg(F.min(F.struct("path", "removable", "hashes", "sizes")).alias("page")).select("host", "copy", "page.*"))
+    narrow = cut.where(F.size("lines") > 0).select(
+        "host", "path", "copy", "removable", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+        F.transform("lines", lambda x: F.length(x)).alias("sizes"))
+    distinct = (narrow.join(open_hosts, "host", "left_semi").groupBy("host", "copy")
+                .agg(F.min(F.struct("path", "removable", "hashes", "sizes")).alias("page")).select("host", "copy", "page.*"))
     in_order = Window.partitionBy("host").orderBy("path", "copy")
     near = [side("hashes", k).over(in_order) for k in range(1, NEIGHBOURS + 1) for side in (F.lag, F.lead)]
     return (distinct.withColumn("near", F.array(*near)).where(F.exists("removable", lambda x: x))
