@@ -59,3 +59,10 @@ def write_submissions(recommendations: DataFrame, folder: str) -> None:
      .repartitionByRange("family", "id").sortWithinPartitions("family", "id")
      .write.partitionBy("family").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+
+
+def write_submission(recommendations: DataFrame, folder: str) -> None:
+    """A headed CSV submission ``id,hotel_cluster``, ordered by id (as a number) across part files."""
+    number = F.col("id").cast("bigint")
+    (recommendations.select("id", "hotel_cluster").repartitionByRange(number).sortWithinPartitions(number).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))

@@ -91,6 +91,15 @@ def telemetry_rejects(messages: DataFrame) -> DataFrame:
     return rejected_lines(parse_messages(messages))
 
 
+def scoring_measures() -> list[Column]:
+    """The measures that are compared with a baseline, from a record's or a frame summary's columns."""
+    return [F.col("confidence"), F.col("x"), F.col("y"), F.col("w").alias("wh"),
+            center_distance(F.col("x"), F.col("y"), F.col("w"), F.col("h")).alias("dist"),
+            box_area(F.col("w"), F.col("h")).alias("area"),
+            detection_ratio(F.col("face_cnt"), F.col("img_cnt")).alias("face_ratio"),
+            detection_ratio(F.col("eye_cnt"), F.col("img_cnt")).alias("eye_ratio")]
+
+
 def telemetry_features(records: DataFrame) -> DataFrame:
     """Scoring features per record: box distance from centre, area and detection ratios.
 
@@ -98,15 +107,7 @@ def telemetry_features(records: DataFrame) -> DataFrame:
     (all zeros) has ``dist`` 300 and ``area`` 0; ratios are 0 without frames.
     Keeps ``ts`` after the feature columns.
     """
-    return records.select(
-        "token", "partition", "offset", "line_pos", "time", "confidence", "x", "y",
-        F.col("w").alias("wh"),
-        center_distance(F.col("x"), F.col("y"), F.col("w"), F.col("h")).alias("dist"),
-        box_area(F.col("w"), F.col("h")).alias("area"),
-        detection_ratio(F.col("face_cnt"), F.col("img_cnt")).alias("face_ratio"),
-        detection_ratio(F.col("eye_cnt"), F.col("img_cnt")).alias("eye_ratio"),
-        "ts",
-    )
+    return records.select("token", "partition", "offset", "line_pos", "time", *scoring_measures(), "ts")
 
 
 def format_record(img: Column, face: Column, eye: Column, confidence: Column, x: Column, y: Column,

@@ -107,6 +107,11 @@ def attention_share_per_user(spark: SparkSession, root: str) -> DataFrame:
     return scoring.attention_share(attentive_intervals(spark, root))
 
 
+def attention_lapses(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of time in which a user was inattentive, for a teacher to follow up."""
+    return scoring.inattentive_runs(attentive_intervals(spark, root))
+
+
 # The same results stated in DuckDB SQL, used by the tests.
 
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
@@ -239,8 +244,7 @@ def _zflag_sql(m: str) -> str:
             f"WHEN abs({v} - {mean}) / {std} >= 1.3 THEN 1 ELSE 0 END")
 
 
-_FLAGS_SQL = f"""
-SELECT f.token, f."partition", f."offset", f.line_pos, f.time, f.ts,
+_DEVIATIONS_SQL = f"""
        {_zflag_sql('confidence')} AS confidence_flag,
        CASE WHEN f.x = 0 THEN 0
             WHEN b.x_mean IS NULL OR b.y_mean IS NULL OR b.wh_mean IS NULL THEN NULL
@@ -255,6 +259,10 @@ SELECT f.token, f."partition", f."offset", f.line_pos, f.time, f.ts,
        {_zflag_sql('area')} AS area_flag,
        {_zflag_sql('face_ratio')} AS face_ratio_flag,
        {_zflag_sql('eye_ratio')} AS eye_ratio_flag
+"""
+
+_FLAGS_SQL = f"""
+SELECT f.token, f."partition", f."offset", f.line_pos, f.time, f.ts, {_DEVIATIONS_SQL}
 FROM ({_FEATURES_SQL}) f JOIN ({BASELINE_SQL}) b ON f.token = b.token
 """
 
@@ -286,3 +294,13 @@ SELECT token, CAST(ts AS DATE) AS day, count(*) AS n_intervals,
          AS attentive_share
 FROM ({ATTENTIVE_INTERVALS_SQL}) GROUP BY token, CAST(ts AS DATE)
 """
+
+ATTENTION_LAPSES_SQL = f"""
+SELECT token, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_intervals FROM (
+  SELECT *, sum(CASE WHEN joined THEN 0 ELSE 1 END) OVER (PARTITION BY token ORDER BY ts) AS run FROM (
+    SELECT *, coalesce(lag(result) OVER w = 0 AND ts - lag(ts) OVER w <= INTERVAL 60 SECONDS, false) AS joined
+    FROM (SELECT token, ts, max(result) AS result FROM ({ATTENTIVE_INTERVALS_SQL}) GROUP BY token, ts)
+    WINDOW w AS (PARTITION BY token ORDER BY ts))
+  WHERE result = 0)
+GROUP BY token, run
+"""

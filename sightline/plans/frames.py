@@ -4,13 +4,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.operators import enrolment as en
 from sightline.operators.baseline import build_baseline
 from sightline.operators import frames as fr
-from sightline.session import prepare_session
-from sightline.sources.sinks import stored
+from sightline.operators import scoring
+from sightline.operators.telemetry import scoring_measures
+from sightline.plans.attention import _DEVIATIONS_SQL
+from sightline.session import prepare_session, run_folder
+from sightline.sources.sinks import publish_messages, stored, write_baseline
 from sightline.sources.tables import read_table
+from sightline.sources.text import read_baseline
 
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
@@ -102,6 +107,29 @@ def frame_enrolment_baseline(spark: SparkSession, root: str) -> DataFrame:
     return build_baseline(enrol_users(spark, root))
 
 
+def attention_from_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The attention job from camera frames alone: enrol each user from the first frames, then judge every later interval.
+
+    The derived baseline is saved for later runs, and each verdict is published as a message keyed by token.
+    """
+    obs = stored(spark, _observations(spark, root), "observations")
+    boxes = stored(spark, en.first_centred_boxes(obs), "box-samples")
+    anchors = stored(spark, en.anchor_box(boxes), "anchors")
+    training = stored(spark, en.training_frames(obs, anchors), "training-frames")
+    folder = run_folder(spark, "frame-attention")
+    write_baseline(build_baseline(en.enrolment_samples(obs, boxes, anchors, training)), f"{folder}/baseline")
+    ends = en.confidence_frames(obs, training).where(F.col("position") == en.N_CONFIDENCE).select("token", F.col("ts").alias("_enrolled"))
+    enrolled = stored(spark, read_baseline(spark, f"{folder}/baseline").join(ends, "token"), "enrolled")
+    judged = stored(spark, fr.summarize_frames(obs), "summaries").join(enrolled.select("token", "_enrolled"), "token")
+    measures = judged.where(F.col("window_start") > F.col("_enrolled")).select("token", "window_start", "window_end", *scoring_measures())
+    verdicts = scoring.attention_result(scoring.attention_flags(measures, enrolled, keep=["token", "window_start", "window_end"]))
+    deviations = sum((F.coalesce(F.col(flag), F.lit(0)) for flag in scoring.FLAG_COLUMNS), F.lit(0))
+    verdicts = stored(spark, verdicts.select("token", "window_start", "window_end", "result", deviations.alias("deviations")), "frame-verdicts")
+    time = F.date_format("window_end", "yyyy/MM/dd HH:mm:ss")
+    publish_messages(scoring.encode_verdicts(verdicts.withColumn("time", time)), f"{folder}/topics", "stream2")
+    return verdicts
+
+
 # The same results stated in DuckDB SQL, used by the tests.
 
 UNIQUE_FRAMES_SQL = "SELECT DISTINCT ON (frame_id) * FROM face_frames"
@@ -254,3 +282,17 @@ FROM measures GROUP BY token
 HAVING count(*) FILTER (WHERE kind = 'count') > 0 AND count(*) FILTER (WHERE kind = 'confidence') > 0
    AND count(*) FILTER (WHERE kind = 'box') > 0
 """
+
+ATTENTION_FROM_FRAMES_SQL = f"""
+WITH ends AS (SELECT token, ts AS enrolled FROM ({ENROL_CONFIDENCE_FRAMES_SQL}) JOIN ({UNIQUE_FRAMES_SQL}) USING (frame_id, token) WHERE position = 100),
+f AS (
+  SELECT token, window_start, window_end, confidence, x, y, w AS wh, sqrt(power(x + w / 2 - 240, 2) + power(y + h / 2 - 180, 2)) AS dist,
+         w * h AS area, CASE WHEN img_cnt = 0 THEN 0.0 ELSE face_cnt / img_cnt END AS face_ratio,
+         CASE WHEN img_cnt = 0 THEN 0.0 ELSE eye_cnt / img_cnt END AS eye_ratio
+  FROM ({SUMMARIZE_FRAMES_SQL}) JOIN ends USING (token) WHERE window_start > enrolled)
+SELECT token, window_start, window_end, CASE WHEN s >= 4 THEN 0 WHEN s < 4 THEN 1 END AS result, deviations FROM (
+  SELECT *, confidence_flag + overlap_flag + dist_flag + area_flag + face_ratio_flag + eye_ratio_flag AS s,
+         coalesce(confidence_flag, 0) + coalesce(overlap_flag, 0) + coalesce(dist_flag, 0) + coalesce(area_flag, 0)
+         + coalesce(face_ratio_flag, 0) + coalesce(eye_ratio_flag, 0) AS deviations
+  FROM (SELECT f.token, f.window_start, f.window_end, {_DEVIATIONS_SQL} FROM f JOIN ({FRAME_ENROLMENT_BASELINE_SQL}) b ON f.token = b.token))
+"""

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.operators import scenarios as sc
-from sightline.plans.attention import _TIME, _WS, _sql_number
+from sightline.operators.scoring import compare_with_control
+from sightline.operators.telemetry import scoring_measures
+from sightline.plans.attention import _DEVIATIONS_SQL, _TIME, _WS, _sql_number
+from sightline.sources.sinks import stored
 from sightline.sources.tables import read_table
 
 
@@ -29,6 +33,16 @@ def scenario_comparison(spark: SparkSession, root: str, metric: str = "confidenc
     return sc.compare_scenarios(read_labelled_logs(spark, root), metric)
 
 
+def check_attention_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Per scenario, the share of intervals judged attentive and how often each signal deviates from the concentrating control.
+
+    The baseline is taken from the control's intervals with a face.
+    """
+    logs = read_labelled_logs(spark, root)
+    measures = stored(spark, logs.select("scenario", (F.col("face_cnt") > 0).alias("has_face"), *scoring_measures()), "labelled-measures")
+    return compare_with_control(measures, "scenario", (F.col("scenario") == sc.CONTROL) & F.col("has_face"))
+
+
 # The same results stated in DuckDB SQL, used by the tests.
 
 _PATTERN = "'" + sc.file_pattern() + "'"
@@ -74,3 +88,20 @@ FROM ({_PERIODS_SQL}) o JOIN ({_PERIODS_SQL}) c ON o.period = c.period AND c.sce
 WHERE o.scenario <> 'concentration'
 """
 
+
+_SIGNALS = ["confidence", "overlap", "dist", "area", "face_ratio", "eye_ratio"]
+
+CHECK_ATTENTION_RULE_SQL = f"""
+WITH f AS (
+  SELECT scenario, face_cnt, confidence, x, y, w AS wh, sqrt(power(x + w / 2 - 240, 2) + power(y + h / 2 - 180, 2)) AS dist, w * h AS area,
+         CASE WHEN img_cnt = 0 THEN 0.0 ELSE face_cnt / img_cnt END AS face_ratio,
+         CASE WHEN img_cnt = 0 THEN 0.0 ELSE eye_cnt / img_cnt END AS eye_ratio
+  FROM ({LABELLED_LOGS_SQL})),
+b AS (
+  SELECT {', '.join(f'avg({m}) AS {m}_mean, stddev_samp({m}) AS {m}_std' for m in ['confidence', 'x', 'y', 'wh', 'dist', 'area', 'face_ratio', 'eye_ratio'])}
+  FROM f WHERE scenario = 'concentration' AND face_cnt > 0 HAVING count(*) > 0)
+SELECT scenario, count(*) AS n_intervals, count(*) FILTER (WHERE {' + '.join(f'{s}_flag' for s in _SIGNALS)} < 4) AS n_attentive,
+       count(*) FILTER (WHERE {' + '.join(f'{s}_flag' for s in _SIGNALS)} < 4) / count(*) AS attentive_share,
+       {', '.join(f'count(*) FILTER (WHERE {s}_flag = 1) / count(*) AS {s}_share' for s in _SIGNALS)}
+FROM (SELECT f.scenario, {_DEVIATIONS_SQL} FROM f, b) GROUP BY scenario
+"""

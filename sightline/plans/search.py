@@ -39,6 +39,13 @@ def train_v2(log: DataFrame) -> DataFrame:
     return cl.drop_incomplete(cl.cast_numeric(date_parts(cl.fill_date_defaults(cl.keep_bookings(log), "train"))))
 
 
+def train_filled(log: DataFrame) -> DataFrame:
+    """Every booked search with a label: filler dates, numeric, other gaps filled with column means or fallbacks."""
+    typed = cl.cast_numeric(date_parts(cl.fill_date_defaults(cl.keep_bookings(log), "train")))
+    finite = typed.select(*(F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in typed.columns))  # NaN is above infinity
+    return cl.impute_mean(finite.where(F.col("hotel_cluster").isNotNull()), cl.TRAIN_FALLBACKS)
+
+
 def test_v1(queries: DataFrame) -> DataFrame:
     """Every search to predict: filler dates, split, numeric, gaps filled with means or fallbacks, then 0."""
     typed = cl.cast_numeric(date_parts(cl.fill_date_defaults(queries, "test")), keep={"id": "bigint"})
@@ -132,6 +139,11 @@ def search_train_v4(spark: SparkSession, root: str) -> DataFrame:
     return _saved(spark, "search_train_v4", derive(v2, TRAIN_DROP))
 
 
+def search_train_filled(spark: SparkSession, root: str) -> DataFrame:
+    """The training table that keeps every labelled booking, written for the model fits."""
+    return _saved(spark, "search_train_filled", train_filled(clean_log(spark, root)))
+
+
 def search_test_v1(spark: SparkSession, root: str) -> DataFrame:
     """Test table 1, written for prediction."""
     return _saved(spark, "search_test_v1", test_v1(read_table(spark, root, "search_queries")))
@@ -201,6 +213,19 @@ SELECT * FROM (
 WHERE {' AND '.join(f'{c} IS NOT NULL AND NOT isnan({c})' for c in _TRAIN_PLAIN + _PARTS)}
 """
 
+_TRAIN_FALLBACK = {"check_in_year": 2013.5, "check_out_year": 2013.5, "check_in_month": 9, "check_out_month": 9}
+
+SEARCH_TRAIN_FILLED_SQL = f"""
+SELECT {', '.join(f'coalesce({c}, avg({c}) OVER (), {_TRAIN_FALLBACK.get(c, 0)}) AS {c}' for c in _TRAIN_PLAIN + _PARTS)} FROM (
+  SELECT {', '.join(f'CASE WHEN isfinite({c}) THEN {c} END AS {c}' for c in _TRAIN_PLAIN + _PARTS)} FROM (
+    SELECT {_doubles(_TRAIN_PLAIN + _PARTS)} FROM (
+      SELECT {', '.join(_TRAIN_PLAIN)}, {_parts_sql()} FROM (
+        SELECT * REPLACE (coalesce(date_time, '2013.5-08-00 00:00:00') AS date_time,
+                          coalesce(srch_ci, '2013.5-09-00') AS srch_ci, coalesce(srch_co, '2013.5-09-00') AS srch_co)
+        FROM ({CLEAN_SEARCH_HEADER_SQL}) WHERE TRY_CAST(is_booking AS DOUBLE) = 1))))
+WHERE hotel_cluster IS NOT NULL
+"""
+
 _TEST_FALLBACK = {"check_in_year": 2015, "check_out_year": 2015, "check_in_month": 9, "check_out_month": 9}
 
 SEARCH_TEST_V1_SQL = f"""

@@ -18,6 +18,7 @@ CASES = [
     (A.attention_flags, A.ATTENTION_FLAGS_SQL),
     (A.attentive_intervals, A.ATTENTIVE_INTERVALS_SQL),
     (A.attention_share_per_user, A.ATTENTION_SHARE_SQL),
+    (A.attention_lapses, A.ATTENTION_LAPSES_SQL),
 ]
 
 

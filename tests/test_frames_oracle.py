@@ -19,6 +19,7 @@ CASES = [
     (P.calibration_counts, P.CALIBRATION_COUNTS_SQL),
     (P.frames_to_messages, P.FRAMES_TO_MESSAGES_SQL),
     (P.frame_enrolment_baseline, P.FRAME_ENROLMENT_BASELINE_SQL),
+    (P.attention_from_frames, P.ATTENTION_FROM_FRAMES_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (SC.scenario_ratios, SC.SCENARIO_RATIOS_SQL),
     (SC.scenario_series, SC.SCENARIO_SERIES_SQL),
     (SC.scenario_comparison, SC.SCENARIO_COMPARISON_SQL),
+    (SC.check_attention_rule, SC.CHECK_ATTENTION_RULE_SQL),
     (D.running_confidence, D.RUNNING_CONFIDENCE_SQL),
     (D.detect_model_drift, D.DETECT_MODEL_DRIFT_SQL),
     (D.repack_telemetry, D.REPACK_TELEMETRY_SQL),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sightline.plans import hotels as H
 from sightline.plans import search as S
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -15,6 +16,8 @@ CASES = [
     (S.search_train_v4, S.SEARCH_TRAIN_V4_SQL),
     (S.search_test_v1, S.SEARCH_TEST_V1_SQL),
     (S.search_test_v2, S.SEARCH_TEST_V2_SQL),
+    (S.search_train_filled, S.SEARCH_TRAIN_FILLED_SQL),
+    (H.recommend_by_destination, H.RECOMMEND_BY_DESTINATION_SQL),
     (S.search_log_medians, S.SEARCH_LOG_MEDIANS_SQL),
 ]
 
