@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.operators import frames as fr
 from sightline.operators import telemetry as tl
 from sightline.plans.attention import ATTENTIVE_INTERVALS_SQL, TELEMETRY_RECORDS_SQL, save_baseline
 from sightline.plans.drift import DETECT_MODEL_DRIFT_SQL
@@ -22,6 +21,7 @@ from sightline.sources.text import read_baseline
 from sightline.streaming import state as st
 from sightline.streaming import telemetry as stl
 from sightline.streaming.runner import run_stream
+from sightline.streaming.summaries import summary_writer
 
 
 #: Files of one micro-batch in the jobs with per-user state: a user's rows of one micro-batch are sorted in one task.
@@ -108,24 +108,20 @@ def detect_model_drift_stream(spark: SparkSession, root: str, state: str | None
     return spark.read.parquet(f"{folder}/out")
 
 
-def frames_to_messages_stream(spark: SparkSession, root: str, watermark: str = "1 hour", state: str | None = None,
+def frames_to_messages_stream(spark: SparkSession, root: str, delay: str = "1 hour", state: str | None = None,
                               files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Frames summarised as they arrive, then packed twelve summaries at a time with per-user pending state.
 
-    Two chained queries: the first writes each 5-second summary once the
-    watermark passes its end; the second packs the summaries as they arrive.
-    ``watermark`` is how late a frame may be. Later ones miss their summary, and a warning says how many did. The boxes of a
+    Two chained queries: the first writes each 5-second summary once the newest frame is ``delay`` ahead of its end, and once more
+    if frames of it come later still; the second packs the summaries in the order in which they were written. The boxes of a
     frame must be in their table when the frame arrives.
     """
     prepare_session(spark)
     folder = state or run_folder(spark, "frames-stream")
-    frames = read_table_stream(spark, root, "face_frames", files_per_trigger).withWatermark("ts", watermark)
-    boxes = fr.largest_box(read_table(spark, root, "face_boxes"))
-    observations = frames.dropDuplicatesWithinWatermark(["frame_id"]).join(boxes, "frame_id", "left")
-    lines = fr.summary_lines(fr.summarize_frames(observations))
-    _file_sink(lines, f"{folder}/summaries")
-    summaries = spark.readStream.schema(lines.schema).parquet(f"{folder}/summaries/out")
-    _file_sink(st.pack_messages_stream(summaries), f"{folder}/packed")
+    frames = read_table_stream(spark, root, "face_frames", files_per_trigger)
+    run_stream(summary_writer(frames, read_table(spark, root, "face_boxes"), f"{folder}/summaries", delay), f"{folder}/summaries/checkpoint")
+    summaries = spark.readStream.schema("token string, window_start timestamp, line string").option("recursiveFileLookup", True)
+    _file_sink(st.pack_messages_stream(summaries.parquet(f"{folder}/summaries/out")), f"{folder}/packed")
     return spark.read.schema(st.PACK_SCHEMA).parquet(f"{folder}/packed/out")
 
 
