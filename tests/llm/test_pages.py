@@ -1,6 +1,8 @@
 """Archives and page extraction on small made-up pages."""
 
 import hashlib
+import random
+import time
 
 import pytest
 
@@ -70,3 +72,49 @@ def test_shared_notices_inside_main_go_but_paragraphs_stay(spark):
     pages = [(k, f"http://a.b/{k}", f"<main><div>Send this to a friend</div><h2>Method</h2><div><p>Story number {k} tells its own tale</p>As of <b>today</b></div></main>")
              for k in range(3)]
     assert texts(spark, pages) == {k: f"Method Story number {k} tells its own tale" for k in range(3)}
+
+
+def test_titles_stay_and_comments_go(spark):
+    article = """<article><header class="entry-header"><h1>Title</h1></header><div class="section-header">Part</div><p>Now <span class="share-price">12</span>
+    each<p hidden>Draft<p>More<div class="share-buttons">Tell a friend</div><ul class="related">Others</ul></article>
+    <article class="comment">I agree</article><main id="comments">Me too</main>"""
+    assert texts(spark, [(1, "u", PAGE % article)]) == {1: "Title Part Now 12 each More"}
+
+
+@pytest.mark.parametrize("part", ["x<y ", "<a href='", "<a b='>\" ", "<b>", "</b>", "<div>", "</p>", "<!-- ", "<p hidden><i>", "<a \"x>\" "])
+def test_broken_pages_take_time_by_their_length(part):
+    for page in (part * (1_000_000 // len(part)), "<div><b>" * 60_000 + part * 100_000 + "'>", part * 100_000 + "<p>end</p>\"'>"):
+        start = time.process_time()
+        web_pages.page_blocks(page)
+        assert time.process_time() - start < 10
+
+
+def test_lone_signs_are_text():
+    assert web_pages.page_blocks("<p>1 < 2 and x<y") == [("1 < 2 and x<y", False, True)]
+    assert web_pages.page_blocks("<p>a<b title='x>c</b> d<p>e") == [("ac d", False, True), ("e", False, True)]
+
+
+def test_common_lines_are_longest():
+    def longest(a, b):
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        return best[-1][-1]
+
+    draw = random.Random(1)
+    for _ in range(200):
+        left, right = ([draw.randrange(4) for _ in range(draw.randrange(12))] for _ in range(2))
+        for align in (web_pages.common_lines, web_pages._align_matches, web_pages._align_halves):
+            places, rest = align(left, right), iter(right)
+            assert places == sorted(set(places)) and len(places) == longest(left, right) and all(left[k] in rest for k in places)
+    start = time.process_time()
+    assert len(web_pages.common_lines([1, *[0] * 5000, 2], [2, *[0] * 5000, 1])) == 5000 and time.process_time() - start < 5
+
+
+def test_a_large_host_is_cut_into_ranges(spark, monkeypatch):
+    monkeypatch.setattr(web_pages, "RANGE_PAGES", 3)
+    pages = [(k, f"http://{host}/{k:03}", f"<div>Hello from {host}</div><div>Story {host} {k}</div>") for host in ("a.b", "c.d") for k in range(40)]
+    pages = [(n, url, page) for n, (_, url, page) in enumerate(pages)] + [(99, "http://one.page/", "<div>Hello from a.b</div>")]
+    found = texts(spark, pages)
+    assert found.pop(99) == "Hello from a.b" and set(found.values()) == {f"Story {host} {k}" for host in ("a.b", "c.d") for k in range(40)}
