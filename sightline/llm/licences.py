@@ -2,7 +2,7 @@
 
 A passage is a line of a text, the whole text, or a run of words as long as a template. Both sides are normalised: lower-case ASCII letters and digits, one space
 between words. If two passages are as alike as ``LEAST_DICE`` asks, their numbers of bigrams can't differ by more than a factor, so a
-passage's size alone leaves few templates to compare. A few marker words rule out most other passages. Runs start where a template
+passage's size alone leaves few templates to compare. What tells licences apart, their names and versions, must be the same on both sides. A few marker words rule out most other passages. Runs start where a template
 would, going by the place of its marker words.
 """
 
@@ -17,6 +17,10 @@ LEAST_DICE = 0.8
 #: Words of templates that are too frequent elsewhere to mark a notice, if others do.
 FREQUENT = {"by", "following", "general", "notice", "source", "subject", "this", "under", "version", "with", "without", "work"}
 
+#: Words that tell licences apart, or deny them.
+TELLING = {*"0123456789", "affero", "apache", "bsd", "cc", "cc0", "gpl", "isc", "lesser", "library", "mit", "mozilla", "nc", "nd", "noderivatives",
+           "noncommercial", "not", "sa", "sharealike"}
+
 #: The wording of common licence notices.
 TEMPLATES = {
     "Apache-2.0": (
@@ -35,12 +39,28 @@ TEMPLATES = {
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions:",
     ),
+    "GPL-2.0-only": ("Licensed under the GNU General Public License, version 2.",),
+    "GPL-3.0-only": ("Licensed under the GNU General Public License, version 3.",),
+    "LGPL-2.1-only": ("Licensed under the GNU Lesser General Public License, version 2.1.",),
+    "LGPL-3.0-only": ("Licensed under the GNU Lesser General Public License, version 3.",),
+    "AGPL-3.0-only": ("Licensed under the GNU Affero General Public License, version 3.",),
+    "LGPL-2.1-or-later": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-3.0-or-later": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    "AGPL-3.0-or-later": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
     "GPL-2.0-or-later": (
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ),
     "GPL-3.0-or-later": (
-        "Licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
@@ -96,6 +116,19 @@ def _template_bigrams() -> list[tuple[str, list[str]]]:
     return found
 
 
+def telling(grams: list[str]) -> list[str]:
+    """The telling words of a template, in order."""
+    return sorted({w for gram in grams for w in gram.split()} & TELLING)
+
+
+def _telling(terms: Column) -> Column:
+    return F.array_sort(F.array_intersect(terms, F.array(*map(F.lit, sorted(TELLING)))))
+
+
+def _terms_of(grams: Column) -> Column:
+    return F.flatten(F.transform(grams, lambda gram: F.split(gram, " ")))
+
+
 def marker_words(grams: list[str], least: float) -> set[str]:
     """Words of a template of which every passage that is alike enough holds one.
 
@@ -123,7 +156,8 @@ def _best_match(least: float) -> Column:
         low, high = len(grams) * least / (2 - least), len(grams) * (2 - least) / least
         shared = F.size(F.array_intersect("bigrams", F.array(*map(F.lit, sorted(set(grams))))))
         alike = F.struct((2 * shared / (F.col("size") + len(grams))).alias("dice"), F.lit(licence).alias("licence"))
-        matches.append(F.when(F.col("size").between(low, high), alike))
+        same = F.col("telling") == F.array(*map(F.lit, telling(grams))).cast("array<string>")
+        matches.append(F.when(F.col("size").between(low, high) & same, alike))
     return F.greatest(*matches)
 
 
@@ -141,22 +175,24 @@ def _notices_within(documents: DataFrame, least: float) -> DataFrame:
     for k, (licence, grams) in enumerate(_template_bigrams()):
         own = marker_words(grams, least)
         markers |= own
-        templates.append({"licence": licence, "size": len(grams), "grams": sorted(set(grams))})
+        templates.append({"licence": licence, "size": len(grams), "grams": sorted(set(grams)), "telling": telling(grams)})
         anchors += [{"gram": gram, "template": k, "offset": at} for at, gram in enumerate(grams) if own & set(gram.split())]
-    known = F.from_json(F.lit(json.dumps(templates)), "array<struct<licence string, size int, grams array<string>>>")
+    known = F.from_json(F.lit(json.dumps(templates)), "array<struct<licence string, size int, grams array<string>, telling array<string>>>")
     places = F.from_json(F.lit(json.dumps(anchors)), "array<struct<gram string, template int, offset int>>")
     anchor_grams = F.array(*map(F.lit, sorted({a["gram"] for a in anchors})))
 
     def is_notice(grams: Column) -> Column:
         size = F.size(grams)
         fitting = F.filter(known, lambda t: size.between(t["size"] * least / (2 - least), t["size"] * (2 - least) / least))
-        return F.exists(fitting, lambda t: 2 * F.size(F.array_intersect(grams, t["grams"])) / (size + t["size"]) >= least)
+        return F.exists(fitting, lambda t: (2 * F.size(F.array_intersect(grams, t["grams"])) / (size + t["size"]) >= least)
+                        & (_telling(_terms_of(grams)) == t["telling"]))
 
     def run(place: Column) -> Column:
         template = F.get(known, place["template"])
         grams = F.slice("bigrams", place["start"] + 1, template["size"])
         shared = F.size(F.array_intersect(grams, template["grams"]))
-        return F.struct(shared.alias("shared"), (2 * shared / (F.size(grams) + template["size"])).alias("dice"), F.size(grams).alias("size"), template["licence"].alias("licence"), place["start"].alias("start"))
+        denied = F.coalesce(F.get("bigrams", place["start"] - 1).startswith("not "), F.lit(False))
+        return F.struct(((_telling(_terms_of(grams)) == template["telling"]) & ~denied).alias("same"), shared.alias("shared"), (2 * shared / (F.size(grams) + template["size"])).alias("dice"), F.size(grams).alias("size"), template["licence"].alias("licence"), place["start"].alias("start"))
 
     marked = documents.where(F.lower("text").rlike(f"(?<![a-z0-9])(?:{'|'.join(sorted(markers))})(?![a-z0-9])"))
     split = _computed_once(marked.select("doc_id", "text"), lines=F.transform(
@@ -170,7 +206,7 @@ def _notices_within(documents: DataFrame, least: float) -> DataFrame:
     starts = _computed_once(hits, starts=F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(
         F.filter(places, lambda a: a["gram"] == hit["gram"]),
         lambda a: F.struct(a["template"].alias("template"), F.greatest(hit["at"] - a["offset"], F.lit(0)).alias("start"))))))).drop("hits")
-    alike = _computed_once(starts, runs=F.filter(F.transform("starts", run), lambda x: x["dice"] >= least)).drop("starts")
+    alike = _computed_once(starts, runs=F.filter(F.transform("starts", run), lambda x: (x["dice"] >= least) & x["same"])).drop("starts")
     alike = alike.where((F.size("runs") > 0) & ~is_notice(F.col("bigrams")))
     none = F.slice("runs", 1, 0)
     best = _computed_once(alike, best=F.aggregate(F.sort_array("runs", asc=False), none, lambda kept, x: F.when(
@@ -203,6 +239,7 @@ def find_licences(documents: DataFrame, least: float = LEAST_DICE) -> DataFrame:
     likely = split.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(markers)))))
     paired = _computed_once(likely, bigrams=F.zip_with(
         F.slice("terms", 1, F.col("size")), F.slice("terms", 2, F.col("size")), lambda a, b: F.concat_ws(" ", a, b)))
+    paired = _computed_once(paired, telling=_telling(F.col("terms")))
     return (_computed_once(paired, best=_best_match(least)).where(F.col("best.dice") >= least)
             .select("doc_id", "line", "best.licence", "best.dice").union(_notices_within(documents, least)))
 

@@ -129,6 +129,18 @@ def test_creative_commons_wordings(spark):
     assert {r.doc_id: r.licence for r in found} == dict(enumerate(licence for licence, _ in notices))
 
 
+def test_no_licence_is_taken_for_another(spark):
+    notices = [(licence, text) for licence, texts in licences.TEMPLATES.items() for text in texts]
+    notices += [("GPL-2.0-only", "This file is licensed under the GNU General Public License, version 2"),
+                ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License version 3"),
+                ("AGPL-3.0-only", "licensed under the GNU Affero General Public License, version 3"), ("MIT", "Released under the MIT license")]
+    denied = ["Not licensed under the MIT License.", "It is not released under the MIT License, as some say.", "Licensed under the GNU General Public License, version 1."]
+    own = " ".join(words(60, 5))
+    texts = [text for _, text in notices] + [f"{own} {text} {own}" for _, text in notices] + denied
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(rows(spark, texts)).collect()}
+    assert found == {(k, licence) for k, (licence, _) in enumerate(notices * 2)}
+
+
 def test_licences_wrapped_inside_longer_texts(spark):
     code = "\n".join(" ".join(words(6, k)) for k in range(60))
     notices = {name: textwrap.fill(licences.TEMPLATES[name][-1], 60, initial_indent=" * ", subsequent_indent=" * ")
