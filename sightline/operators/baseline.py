@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.functions.geometry import box_area, center_distance
-from sightline.functions.text import numeric_fields
+from sightline.functions.text import numeric_fields, strip_ws
 
 COUNT_FILE = "count.txt"
 CONFIDENCE_FILE = "confidence.txt"
@@ -115,22 +115,24 @@ def sample_measures(samples: DataFrame) -> DataFrame:
     Measures of other files are NULL on a row, so one aggregation over this
     table yields every statistic of every file in a single pass.
     """
+    lines = measured_lines(unique_sample_lines(samples.where(F.col("sample_file").isin(list(SAMPLE_LAYOUTS)))))
+    return lines.where("usable").drop("line", "usable")
+
+
+def measured_lines(samples: DataFrame) -> DataFrame:
+    """Every sample line with its measures, and whether it is ``usable``; one that is not has none."""
     file = F.col("sample_file")
     values = (
         F.when(file == COUNT_FILE, numeric_fields(F.col("line"), 3))
         .when(file == CONFIDENCE_FILE, numeric_fields(F.col("line"), 1))
         .when(file == BOX_FILE, numeric_fields(F.col("line"), 4))
     )
-    lines = (
-        unique_sample_lines(samples.where(file.isin(list(SAMPLE_LAYOUTS))))
-        .select("token", "sample_file", values.alias("v"))
-        .where(F.col("v").isNotNull())
-    )
+    lines = samples.select("token", "sample_file", "line", values.alias("v"))
     v = F.col("v")
     is_count, is_conf, is_box = (file == COUNT_FILE), (file == CONFIDENCE_FILE), (file == BOX_FILE)
     x, y, w, h = v[0], v[1], v[2], v[3]
     return lines.select(
-        "token", "sample_file",
+        "token", "sample_file", "line", v.isNotNull().alias("usable"),
         F.when(is_count, _ratio(v[1], v[0])).alias("face_ratio"),
         F.when(is_count, _ratio(v[2], v[0])).alias("eye_ratio"),
         F.when(is_conf, v[0]).alias("confidence"),
@@ -179,3 +181,43 @@ def attach_token(samples: DataFrame, token: DataFrame) -> DataFrame:
     shuffles the samples.
     """
     return samples.crossJoin(F.broadcast(token.select(F.col(token.columns[0]).cast("string").alias("token"))))
+
+
+def sample_moments(lines: DataFrame) -> DataFrame:
+    """Per token, all that a baseline needs of some sample lines, in a form that can be merged with that of further lines.
+
+    ``lines`` come from ``measured_lines``, each once. Every measure has its number of values (``_n``), mean and sum of squared deviations (``_m2``).
+    """
+    rejected = ~F.col("usable") & (strip_ws(F.col("line")) != "")
+    files = {"count_lines": COUNT_FILE, "confidence_lines": CONFIDENCE_FILE, "box_lines": BOX_FILE}
+    moments = [e for m in BASELINE_MEASURES for e in (
+        F.count(m).alias(f"{m}_n"), F.avg(m).alias(f"{m}_mean"), (F.var_pop(m) * F.count(m)).alias(f"{m}_m2"))]
+    return lines.withColumn("wh", F.col("w")).groupBy("token").agg(
+        *(F.count_if(F.col("usable") & (F.col("sample_file") == file)).alias(name) for name, file in files.items()),
+        F.count_if(rejected).alias("rejected_lines"), *moments)
+
+
+def merge_moments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The moments of all lines behind two tables of moments (one row per token each) that share no line."""
+    both = old.alias("a").join(new.alias("b"), F.col("a.token").eqNullSafe(F.col("b.token")), "full")
+
+    def side(table: str, name: str) -> Column:
+        return F.coalesce(F.col(f"{table}.{name}"), F.lit(0))
+
+    merged = [F.coalesce("a.token", "b.token").alias("token"), *(
+        (side("a", c) + side("b", c)).alias(c) for c in ("count_lines", "confidence_lines", "box_lines", "rejected_lines"))]
+    for m in BASELINE_MEASURES:
+        n_a, n_b = side("a", f"{m}_n"), side("b", f"{m}_n")
+        apart = side("b", f"{m}_mean") - side("a", f"{m}_mean")
+        some = F.when(n_a + n_b > 0, n_a + n_b)
+        merged += [(n_a + n_b).alias(f"{m}_n"), (side("a", f"{m}_mean") + apart * n_b / some).alias(f"{m}_mean"),
+                   (side("a", f"{m}_m2") + side("b", f"{m}_m2") + apart * apart * n_a * n_b / some).alias(f"{m}_m2")]
+    return both.select(*merged)
+
+
+def baseline_of_moments(moments: DataFrame) -> DataFrame:
+    """Per token, the numbers of its sample lines, whether it is ``ready`` to be scored, and the 16 columns of its baseline."""
+    lines = ["count_lines", "confidence_lines", "box_lines"]
+    measures = [e for m in BASELINE_MEASURES for e in (
+        F.col(f"{m}_mean"), F.when(F.col(f"{m}_n") > 1, F.sqrt(F.col(f"{m}_m2") / (F.col(f"{m}_n") - 1))).alias(f"{m}_std"))]
+    return moments.select("token", *lines, "rejected_lines", (F.least(*lines) > 0).alias("ready"), *measures)

@@ -10,12 +10,16 @@ where the last one stopped. Without it, every run starts from the first message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sightline.operators import baseline as bl
 from sightline.operators import telemetry as tl
-from sightline.plans.attention import ATTENTIVE_INTERVALS_SQL, TELEMETRY_RECORDS_SQL, save_baseline
+from sightline.plans.attention import (_WS, ATTENTIVE_INTERVALS_SQL, SAMPLE_MEASURES_SQL, TELEMETRY_RECORDS_SQL, _mean_std_sql,
+                                       save_baseline)
 from sightline.plans.drift import DETECT_MODEL_DRIFT_SQL
 from sightline.session import run_folder, prepare_session
 from sightline.sources.messages import read_message_stream
+from sightline.sources.sinks import stored, write_baseline, write_once
 from sightline.sources.tables import read_table, read_table_stream
 from sightline.sources.text import read_baseline
 from sightline.streaming import state as st
@@ -125,6 +129,33 @@ def frames_to_messages_stream(spark: SparkSession, root: str, delay: str = "1 ho
     return spark.read.schema(st.PACK_SCHEMA).parquet(f"{folder}/packed/out")
 
 
+def ingest_enrolments(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Take in enrolment samples as they are uploaded, keep every user's baseline current, and show who can be scored.
+
+    A line counts once, however often and far apart it is uploaded. Each micro-batch stores its accepted lines by user and its unusable ones, and
+    merges its moments with those so far; earlier lines are not read again. The baselines of all ready users are saved for the scorer.
+    """
+    prepare_session(spark)
+    folder = state or run_folder(spark, "enrolments")
+
+    def take_in(batch: DataFrame, epoch: int) -> None:
+        lines = stored(spark, bl.measured_lines(batch), "sample-lines")
+        write_once(lines.where("usable").select("token", "sample_file", "line"), f"{folder}/accepted/epoch={epoch}")
+        write_once(lines.where(~F.col("usable")).select("token", "sample_file", "line"), f"{folder}/rejects/epoch={epoch}")
+        moments = bl.sample_moments(lines)
+        if epoch:
+            moments = bl.merge_moments(spark.read.parquet(f"{folder}/moments/{epoch - 1}"), moments)
+        write_once(moments, f"{folder}/moments/{epoch}")
+        write_once(spark.range(1).select(F.lit(epoch).alias("epoch")), f"{folder}/done/epoch={epoch}")
+
+    samples = read_table_stream(spark, root, "enrol_samples").dropDuplicates(["token", "sample_file", "line_no", "line"])
+    run_stream(samples.writeStream.foreachBatch(take_in), f"{folder}/checkpoint")
+    last = spark.read.parquet(f"{folder}/done").agg(F.max("epoch")).first()[0]
+    found = bl.baseline_of_moments(spark.read.parquet(f"{folder}/moments/{last}"))
+    write_baseline(found.where("ready").select(*bl.BASELINE_COLUMNS), f"{folder}/baseline-{last}", mode="ignore")
+    return found
+
+
 # The same results stated in DuckDB SQL, used by the tests.
 
 ECHO_MESSAGES_SQL = 'SELECT "partition", "offset", decode(key) AS key, decode(value) AS value FROM cam_messages'
@@ -155,3 +186,18 @@ FROM ({ATTENTIVE_INTERVALS_SQL})
 
 # With records arriving in time order (one micro-batch here), the stream's events are the batch events.
 DRIFT_EVENTS_STREAM_SQL = DETECT_MODEL_DRIFT_SQL
+
+INGEST_ENROLMENTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT token, sample_file, line_no, line FROM enrol_samples),
+measures AS ({SAMPLE_MEASURES_SQL}),
+usable AS (
+  SELECT token, count(*) AS n, count(*) FILTER (WHERE sample_file = 'count.txt') AS count_lines,
+         count(*) FILTER (WHERE sample_file = 'confidence.txt') AS confidence_lines,
+         count(*) FILTER (WHERE sample_file = 'rectangle_coord.txt') AS box_lines,
+         {_mean_std_sql([(m, 'w' if m == 'wh' else m) for m in bl.BASELINE_MEASURES])}
+  FROM measures GROUP BY token)
+SELECT a.token, coalesce(count_lines, 0) AS count_lines, coalesce(confidence_lines, 0) AS confidence_lines, coalesce(box_lines, 0) AS box_lines,
+       a.n - coalesce(u.n, 0) AS rejected_lines, coalesce(least(count_lines, confidence_lines, box_lines) > 0, false) AS ready,
+       {', '.join(bl.BASELINE_COLUMNS[1:])}
+FROM (SELECT token, count(*) FILTER (WHERE trim(line, {_WS}) <> '') AS n FROM lines GROUP BY token) a LEFT JOIN usable u ON a.token = u.token
+"""

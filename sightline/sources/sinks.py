@@ -18,6 +18,18 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a result that is the same each time, unless an earlier attempt has finished writing it.
+
+    What an attempt that broke off has left is not read by Spark, so nothing has to be removed.
+    """
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        writer = df.write.mode("append")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Write part files of comma-separated text; by default refuse an existing path."""
     df.write.mode(mode).option("header", header).csv(path)

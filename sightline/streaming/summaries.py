@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sightline.operators import frames as fr
-from sightline.sources.sinks import stored
+from sightline.sources.sinks import stored, write_once
 
 INTERVAL_S = 5
 
@@ -32,24 +32,21 @@ def _latest(spark: SparkSession, folder: str, epoch: int, batch: DataFrame):
     now = batch.agg(F.max("ts").alias("ts"))
     if before is not None:
         now = now.select(F.greatest("ts", F.lit(before)).alias("ts"))
-    now.write.mode("overwrite").parquet(f"{folder}/latest/{epoch}")
+    write_once(now, f"{folder}/latest/{epoch}")
     return before, spark.read.parquet(f"{folder}/latest/{epoch}").first()["ts"]
 
 
 def send_summaries(batch: DataFrame, epoch: int, boxes: DataFrame, folder: str, delay: str) -> None:
     """Add a micro-batch of frames, and write the record lines of all intervals that it closes or changes.
 
-    Everything a micro-batch writes lies under its number: if it is run again after a failure, it replaces what it wrote.
+    Everything a micro-batch writes lies under its number: if it is run again after a failure, it writes only what is missing.
     """
     spark, wait = batch.sparkSession, F.expr(f"INTERVAL {delay}")
-    batch.withColumn("hour", _hour(F.col("ts"))).write.mode("overwrite").partitionBy("hour").parquet(f"{folder}/frames/epoch={epoch}")
-    if batch.isEmpty() and not epoch:
-        spark.createDataFrame([], batch.select("ts").schema).agg(F.max("ts").alias("ts")).write.mode("overwrite").parquet(f"{folder}/latest/0")
-        return
+    write_once(batch.withColumn("hour", _hour(F.col("ts"))), f"{folder}/frames/epoch={epoch}", partition_by="hour")
     before, now = _latest(spark, folder, epoch, batch)
     seen = spark.read.schema(f"{_columns(batch)}, epoch int, hour int").option("basePath", f"{folder}/frames").parquet(f"{folder}/frames").where(
         F.col("epoch") <= epoch).drop("epoch")
-    end, closed = _end(F.col("ts")), F.lit(now) - wait
+    end, closed = _end(F.col("ts")), F.lit(now).cast("timestamp") - wait
     rows = seen.where((end <= closed) & (F.col("hour") <= _hour(closed)))
     if before is not None:
         sent = F.lit(before) - wait
@@ -58,7 +55,7 @@ def send_summaries(batch: DataFrame, epoch: int, boxes: DataFrame, folder: str,
         again = rows.where(F.col("hour").isin(hours)).withColumn("_end", end).join(late.drop("_hour"), ["token", "_end"], "left_semi").drop("_end")
         rows = rows.where((end > sent) & (F.col("hour") >= _hour(sent))).unionByName(again)
     observations = fr.frame_observations(rows.drop("hour"), boxes)
-    fr.summary_lines(fr.summarize_frames(observations)).write.mode("overwrite").parquet(f"{folder}/out/epoch={epoch}")
+    write_once(fr.summary_lines(fr.summarize_frames(observations)), f"{folder}/out/epoch={epoch}")
 
 
 def _columns(table: DataFrame) -> str:

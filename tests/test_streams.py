@@ -28,7 +28,8 @@ from tests.oracle import assert_same, duck
     (S.join_feature_streams, S.JOIN_FEATURE_STREAMS_SQL),
     (S.score_attention_stream, S.SCORE_ATTENTION_STREAM_SQL),
     (S.detect_model_drift_stream, S.DRIFT_EVENTS_STREAM_SQL),
-], ids=["echo", "running_stats", "feature_join", "scoring", "drift"])
+    (S.ingest_enrolments, S.INGEST_ENROLMENTS_SQL),
+], ids=["echo", "running_stats", "feature_join", "scoring", "drift", "enrolments"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_matches_duckdb_sql(spark, job, sql, scale):
     root = data_root(scale)
@@ -215,6 +216,18 @@ def _link(root: str, table: str, folder: str) -> None:
     os.symlink(os.path.join(root, f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
 
 
+def test_enrolments_continue_and_repeats_count_once(spark):
+    root, folder = data_root("sf0.01"), tempfile.mkdtemp(prefix="enrolments-")
+    adds = _in_parts(root, "enrol_samples", "line", folder, 3)  # every user's lines are spread over all parts
+    for add in [*adds, lambda: os.link(os.path.join(folder, "enrol_samples.parquet", "part-1.parquet"), os.path.join(folder, "enrol_samples.parquet", "again.parquet"))]:
+        add()
+        found = S.ingest_enrolments(spark, folder, state=os.path.join(folder, "state"))
+    assert assert_same(found, duck(root), S.INGEST_ENROLMENTS_SQL, digits=8) > 0
+    assert found.where("ready").count() == A.build_user_baseline(spark, root).count()
+    accepted = spark.read.parquet(os.path.join(folder, "state", "accepted")).count()
+    assert accepted == found.selectExpr("sum(count_lines + confidence_lines + box_lines)").first()[0]
+
+
 def test_message_jobs_continue_with_new_data(spark):
     root, folder = data_root("sf0.01"), tempfile.mkdtemp(prefix="continued-")
     for table in ("enrol_samples", "model_versions"):
