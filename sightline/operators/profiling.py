@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = ["column", "count", "mean", "stddev", "min", "max"]
@@ -113,3 +113,41 @@ def pick_statistics(summary: DataFrame, names: tuple[str, ...] = ("mean", "stdde
 def head_sample(df: DataFrame, order: list, n: int = 100) -> DataFrame:
     """The first ``n`` rows in ``order`` as a table (a distributed top-k, no full sort, nothing on the driver)."""
     return df.orderBy(*order).limit(n)
+
+
+def daily_profiles(df: DataFrame, day: Column, cols: list[str]) -> DataFrame:
+    """One summary per day and column, which can be merged into a profile of any span of days: see ``profile_days``.
+
+    Values are read as doubles. A summary has their number, mean and sum of squared deviations (``m2``), least and greatest value, and a
+    quantile sketch, so it stays small however many rows the day has. Rows without a day are left out.
+    """
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).try_cast("double").alias("value")) for c in cols]))
+    rows = df.withColumn("_day", day).where(F.col("_day").isNotNull())
+    return rows.select(F.col("_day").alias("day"), values).groupBy("day", "column").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count("value")).alias("m2"),
+        F.min("value").alias("min"), F.max("value").alias("max"), F.kll_sketch_agg_double("value").alias("sketch"))
+
+
+def profile_days(daily: DataFrame, days: int) -> DataFrame:
+    """For each day of ``daily``, the profile of every column over that day and the ``days - 1`` calendar days before it.
+
+    ``median`` is a value of the column whose rank is a few per cent from the middle at most.
+    """
+    c = F.col
+    later = F.explode(F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda k: F.date_add("day", k)))
+    spread = daily.withColumn("day", later).join(daily.select("day").distinct(), "day", "left_semi")
+
+    def add(a: Column, b: Column) -> Column:
+        n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(n.alias("n"), (a["mean"] + apart * b["n"] / n).alias("mean"),
+                        (a["m2"] + b["m2"] + apart * apart * a["n"] * b["n"] / n).alias("m2"))
+
+    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    some = F.when(c("n") > 0, F.struct("n", "mean", "m2"))
+    merged = spread.groupBy("day", "column").agg(
+        F.aggregate(F.collect_list(some), none, add).alias("all"),  # one entry per day of the span
+        F.min("min").alias("min"), F.max("max").alias("max"), F.kll_merge_agg_double(F.when(c("n") > 0, c("sketch"))).alias("sketch"))
+    n = c("all.n")
+    return merged.select(
+        "day", "column", n.alias("count"), F.when(n > 0, c("all.mean")).alias("mean"), F.when(n > 1, F.sqrt(c("all.m2") / (n - 1))).alias("stddev"),
+        "min", "max", F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(0.5))).alias("median"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.dates import date_parts, party_size, stay_intervals
 from sightline.operators import cleaning as cl
-from sightline.operators.profiling import exact_median, profile_with_median, table_shape
+from sightline.operators.profiling import daily_profiles, exact_median, profile_days, profile_with_median, table_shape
 from sightline.session import run_folder
 from sightline.sources.tables import SEARCH_LOG_COLUMNS, SEARCH_QUERY_COLUMNS, read_table
 
@@ -112,6 +112,16 @@ def profile_search_log(spark: SparkSession, root: str) -> DataFrame:
     return profile_with_median(log, SEARCH_LOG_COLUMNS, rel_error=0.25)
 
 
+def search_log_trend(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """For each day, a profile of every search log column over the last four weeks.
+
+    The daily summaries are stored; they answer for other spans, and for further days, without the log.
+    """
+    text = F.substring("date_time", 1, 10)
+    day = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return profile_days(_saved(spark, "search_log_days", daily_profiles(clean_log(spark, root), day, SEARCH_LOG_COLUMNS)), days)
+
+
 def search_log_medians(spark: SparkSession, root: str) -> DataFrame:
     """Exact lower median of every search log column read as numbers."""
     return exact_median(clean_log(spark, root), SEARCH_LOG_COLUMNS)
@@ -283,6 +293,15 @@ SEARCH_LOG_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
     f"min({c}) AS min, max({c}) AS max FROM ({_LOG_NUMBERS})" for c in SEARCH_LOG_COLUMNS)
 
+SEARCH_LOG_TREND_SQL = f"""
+WITH numbers AS (SELECT TRY_CAST(substr(day_text, 1, 10) AS DATE) AS day, * EXCLUDE (day_text)
+                 FROM (SELECT date_time AS day_text, {_doubles(SEARCH_LOG_COLUMNS)} FROM ({CLEAN_SEARCH_HEADER_SQL}))),
+spans AS (SELECT d.day AS last_day, n.* FROM (SELECT DISTINCT day FROM numbers WHERE day IS NOT NULL) d
+          JOIN numbers n ON n.day BETWEEN d.day - 27 AND d.day)
+""" + " UNION ALL ".join(
+    f"SELECT last_day AS day, '{c}' AS \"column\", count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, min({c}) AS min, "
+    f"max({c}) AS max, list({c}) FILTER ({c} IS NOT NULL) AS span_values FROM spans GROUP BY last_day" for c in SEARCH_LOG_COLUMNS)
+
 VARIANT_SHAPES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows, "
     f"(SELECT count(*) FROM (DESCRIBE ({sql}))) AS n_cols"

@@ -55,3 +55,19 @@ def test_profile_with_median_within_rank_bound(spark, scale):
         upto = sum(1 for v in values if v <= row["median"])
         assert row["median"] in values
         assert below <= 0.75 * n and upto >= 0.25 * n
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trend_merges_days_into_profiles(spark, scale):
+    root = data_root(scale)
+    con, found = duck(root), S.search_log_trend(spark, root).cache()
+    cols = ["day", "column", "count", "mean", "stddev", "min", "max"]
+    assert assert_same(found.select(*cols), con, S.SEARCH_LOG_TREND_SQL, cols, digits=8) > 0
+    spans = {(day, name): values for day, name, values in con.execute(f'SELECT day, "column", span_values FROM ({S.SEARCH_LOG_TREND_SQL})').fetchall()}
+    for row in found.collect():
+        values = spans[row["day"], row["column"]]
+        if not values:
+            assert row["median"] is None
+            continue
+        assert row["median"] in values
+        assert sum(v < row["median"] for v in values) <= 0.75 * len(values) and sum(v <= row["median"] for v in values) >= 0.25 * len(values)
