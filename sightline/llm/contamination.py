@@ -1,7 +1,8 @@
 """Find training passages that copy, edit or paraphrase test items.
 
 Rare word pairs of the items are looked up in every document; where enough of them are close together, the words
-around them are aligned with the item and the cost of the best alignment decides.
+around them are aligned with the item by Smith and Waterman's method, and the score of the best local alignment decides. Items of a few words
+may stand in any text and are left out.
 
 A replaced or missing word of an item costs one word, an added word half of one. A copy of an item of n words may cost n/5: up to n/5
 replaced words or 2n/5 added ones. A replaced word spoils two of the item's pairs of neighbours and an added word one, so
@@ -24,12 +25,14 @@ from sightline.llm.storage import in_small_batches
 
 SIMILARITY = 0.8
 SEED_WORDS = 2
+#: Shorter items are phrases that prove nothing.
+LEAST_WORDS = 8
 #: Words of items in one block: about 16 MB in each task.
 BLOCK_WORDS = 500_000
 #: Seeds found in texts that are sorted at once, counted for each item they stand in.
 MOST_HITS = 2_000_000
-#: Costs in half words.
-REPLACED, MISSING, ADDED = 2, 2, 1
+#: Scores of a local alignment: a word of the item that the passage keeps, and one that the passage has added. Replaced and missing words score nothing.
+KEPT, ADDED = 2, -1
 
 #: Only letters and digits of ASCII and all other characters beyond it make words: punctuation never differs.
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -66,21 +69,26 @@ def _seed_hashes(items: Items, item: int) -> np.ndarray:
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
-    """The score of the part of ``passage`` most like the whole item (1 for a copy), and the words it spans."""
+    """The score of the part of ``passage`` most like the item (1 for a copy), and the words it spans.
+
+    A row holds, for each end in the passage, the best score of an alignment that ends there, and where that begins. An alignment
+    without score begins anew.
+    """
     steps = np.arange(len(passage) + 1)
-    cost, begin = np.zeros(len(passage) + 1, dtype=np.int64), steps
+    score, begin = np.zeros(len(passage) + 1, dtype=np.int64), steps
     for word in item:
-        fresh, origin = cost + MISSING, begin.copy()
-        diagonal = cost[:-1] + np.where(passage == word, 0, REPLACED)
-        nearer = diagonal <= fresh[1:]
-        fresh[1:][nearer], origin[1:][nearer] = diagonal[nearer], begin[:-1][nearer]
-        # Added words: the cheapest cell to the left, and the way from there.
+        fresh, origin = score.copy(), begin.copy()
+        diagonal = score[:-1] + np.where(passage == word, KEPT, 0)
+        better = diagonal >= fresh[1:]
+        fresh[1:][better], origin[1:][better] = diagonal[better], begin[:-1][better]
+        # Added words: the best cell to the left, and the way from there.
         lifted = fresh - ADDED * steps
-        least = np.minimum.accumulate(lifted)
-        source = np.maximum.accumulate(np.where(lifted == least, steps, 0))
-        cost, begin = least + ADDED * steps, origin[source]
-    end = int(cost.argmin())
-    return 1 - float(cost[end]) / (2 * max(1, len(item))), int(begin[end]), end
+        most = np.maximum.accumulate(lifted)
+        source = np.maximum.accumulate(np.where(lifted == most, steps, 0))
+        score = np.maximum(most + ADDED * steps, 0)
+        begin = np.where(score > 0, origin[source], steps)
+    end = int(score.argmax())
+    return float(score[end]) / (KEPT * max(1, len(item))), int(begin[end]), end
 
 
 def _count_seeds(items: Items):
@@ -216,7 +224,7 @@ def _blocks(items: DataFrame) -> Iterator[Items]:
     block = Items([], [])
     for row in items.select("item_id", "text").where("text is not null and item_id is not null").toLocalIterator():
         hashes = item_words(pa.array([row["text"]]))[0]
-        if len(hashes):
+        if len(hashes) >= LEAST_WORDS:
             block.ids.append(row["item_id"])
             block.texts.append(hashes)
         if sum(map(len, block.texts[-1:])) and sum(map(len, block.texts)) >= BLOCK_WORDS:
@@ -245,7 +253,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFra
     """``(doc_id, item_id, score, first_word, end_word)``: the best passage of each document for each item it holds.
 
     ``score`` is the share of the item's words that the passage keeps, less half a word for each word added between them; it is
-    0.8 at least. Case and punctuation do not count. ``first_word`` and ``end_word`` bound the passage
+    0.8 at least. Case and punctuation do not count. Items of fewer than eight words are ignored. ``first_word`` and ``end_word`` bound the passage
     among the document's words. Null or wordless texts and items match nothing; an empty table gives no rows; repeated
     rows each give theirs.
     """

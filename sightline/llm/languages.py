@@ -42,7 +42,8 @@ class Dictionaries:
 
 def letters_only(text: str) -> str:
     """Lower-case words of letters with one space between them; empty without letters."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip()
+    plain = _NO_LETTERS.sub(" ", text.lower()).strip()
+    return plain if any(map(str.isalpha, plain)) else ""  # fractions and Roman numerals are neither digits nor letters
 
 
 def learn_dictionaries(documents: DataFrame, usable: Column | None = None) -> Dictionaries:
@@ -59,7 +60,8 @@ def learn_dictionaries(documents: DataFrame, usable: Column | None = None) -> Di
     for row in counts:
         chance = F.when(F.col("lang") == row["lang"], F.lit(min(1.0, 2 * EXCERPTS / row["count"]))).otherwise(chance)
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = (labelled.where(place < chance).select("lang", F.substring("text", 1, EXCERPT_CHARS).alias("text"), place.alias("place"))
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1  # anywhere in the text
+    sample = (labelled.where(place < chance).select("lang", F.col("text").substr(begin, F.lit(EXCERPT_CHARS)).alias("text"), place.alias("place"))
               .orderBy("place", "text").limit(4 * EXCERPTS * len(counts)).collect())
     content: dict[str, bytes] = {}
     for row in counts:

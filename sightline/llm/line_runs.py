@@ -5,7 +5,7 @@ All documents' non-blank lines form one sequence of line ids, cut between docume
 other in the suffix array and form one interval of its longest-common-prefix table; here each interval is a group of
 equal names, so suffixes are dealt out by name and never sorted as a whole.
 
-Of every interval whose common prefix has ``LEAST_WORDS`` words, the earliest occurrence stays. A run is seen through
+Of every interval whose common prefix has ``LEAST_WORDS`` words, the earliest occurrence stays whole, even if later ones overlap it. A run is seen through
 its windows: the shortest ones of that many words, taken from each line forwards and backwards. Together they cover
 every maximal repeated run to its last line.
 """
@@ -115,10 +115,13 @@ def remove_repeated_runs(spark: SparkSession, documents: DataFrame) -> DataFrame
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
     found = texts.mapInArrow(_name_windows, "doc_id long, copy long, run long, first_line int, last_line int")
     found = store(spark, found, "line-runs")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "first_line")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "first_line", "last_line")
     earliest = found.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("copies")).where("copies > 1")
     later = found.join(store(spark, earliest.select("run", "earliest"), "line-runs-earliest"), "run").where(place > F.col("earliest"))
-    spans = later.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("first_line", "last_line")).alias("spans"))
+    first = F.col("earliest")
+    same_text = first["doc_id"].eqNullSafe(F.col("doc_id")) & (first["copy"] == F.col("copy"))
+    later = later.withColumn("first_line", F.when(same_text, F.greatest("first_line", first["last_line"] + 1)).otherwise(F.col("first_line")))
+    spans = later.where("first_line <= last_line").groupBy("doc_id", "copy").agg(F.collect_set(F.struct("first_line", "last_line")).alias("spans"))
     spans = store(spark, spans, "line-runs-later").toDF("in_id", "in_copy", "spans")
     spans = sent_if_small(spans, F.size("spans"))
     return (texts.join(spans, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("copy") == F.col("in_copy")), "left")

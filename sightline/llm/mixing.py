@@ -1,9 +1,9 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Each source is a queue of its documents in shuffled order, repeated up to ``MOST_REPEATS`` times. A document's virtual
-finish time is the number of words its source has sent once it is through, divided by the source's target. Taking all
+finish time is the number of words its source has sent once half of it is through, divided by the source's target. Taking all
 queues' documents in the order of these times keeps the sources in proportion at every point; the mix ends where the
-budget of words is reached.
+budget of words is reached. As a document's middle decides, a source misses its target by half a document, not by a whole one.
 
 Running totals over a source, or over the whole mix, are taken in ranges of equal width with a small table of range totals, so
 no task holds a source.
@@ -95,15 +95,15 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     order = [F.col("shuffled"), F.col("doc_id"), F.col("row")]
     sent = running_total(spark, queued.where("size > 0"), ["source"], F.least(unit, F.lit(1 - 1e-9)), order, "size", rows)
     passes = F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("pass")
-    finish = (F.col("pass") * F.col("source_size") + F.col("total")) / F.col("target")
-    # The budget is spent soon after time 1; a document that ends beyond time 2 would give its source twice its target.
+    finish = (F.col("pass") * F.col("source_size") + F.col("total") - F.col("size") / 2) / F.col("target")
+    # The budget is spent soon after time 1; a document with its middle beyond time 2 would give its source twice its target.
     offered = (sent.select("row", "doc_id", "size", "shuffled", "source_size", "target", "total", passes)
                .where("pass * source_size < target").withColumn("finish", finish).where("finish < 2"))
     offered = store(spark, offered.select("row", "doc_id", "size", "shuffled", "finish"), "mix-offers")
     budget = sum(t["words"] for t in totals)
     merged = running_total(spark, offered, [], F.col("finish") / 2,
                            [F.col("finish"), F.col("shuffled"), F.col("doc_id"), F.col("row")], "size", MOST_REPEATS * rows)
-    copies = merged.where(F.col("total") <= budget).groupBy("row").agg(F.count("*").alias("copies"))
+    copies = merged.where(F.col("total") - F.col("size") / 2 <= budget).groupBy("row").agg(F.count("*").alias("copies"))
     times = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.coalesce("copies", F.lit(0))).cast("long")
     return (queued.join(copies, "row", "left")
             .select("doc_id", "size", "source_size", "target", (F.col("size") * times).alias("taken"), times.alias("copies"), "shuffled"))

@@ -21,6 +21,8 @@ TOLERANCE = 0.001
 PROBE_BITS = 12
 KEY_BITS = 60
 SLOT_ROWS = 50_000
+#: Text in one task when whole documents are dealt out.
+PART_BYTES = 128 << 20
 ROW_BYTES = 8
 
 
@@ -74,10 +76,12 @@ def shard_of(key: Column, splitters: list[int]) -> Column:
 def deal_to_shards(spark: SparkSession, documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``documents`` with their shard (instead of a column of that name), in tasks that hold parts of one shard each."""
     keyed = _shard_keys(spark, documents)
-    splitters, parts = find_splitters(keyed, shards), max(1, keyed.count() // (shards * SLOT_ROWS))
+    total = keyed.agg(F.sum("size")).first()[0] or 0
+    splitters, parts = find_splitters(keyed, shards), -(-total // (shards * PART_BYTES)) or 1
     key = sort_key(F.col("doc_id"), F.col("text"))
-    part = F.pmod(key.bitwiseAND(F.lit((1 << 30) - 1)), F.lit(parts))
-    return documents.withColumn("shard", shard_of(key, splitters)).repartition("shard", part)
+    shard = shard_of(key, splitters)
+    task = shard * parts + F.pmod(key.bitwiseAND(F.lit((1 << 30) - 1)), F.lit(parts))
+    return documents.withColumn("shard", shard).repartitionById(shards * parts, task.cast("int"))
 
 
 def shard_documents(spark: SparkSession, documents: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -103,6 +104,34 @@ def test_contamination_up_to_the_limit_of_edits(spark):
     assert all((r.first_word, r.end_word) == (50, 50 + len(passages[k])) for k, r in found.items())
 
 
+def test_short_items_condemn_nothing(spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "one two three four five six seven")], "item_id long, text string")
+    texts = rows(spark, ["All of Paris", "one two three four five six seven", None])
+    assert contamination.find_contamination(spark, texts, items).count() == 0 and contamination.drop_contaminated(texts, items).count() == 3
+
+
+def test_local_alignment_matches_the_textbook():
+    draw = random.Random(2)
+    for _ in range(100):
+        item, passage = ([draw.randrange(5) for _ in range(draw.randrange(1, 9))] for _ in range(2))
+        table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+        for i, a in enumerate(item):
+            for j, b in enumerate(passage):
+                table[i + 1][j + 1] = max(0, table[i][j] + 2 * (a == b), table[i][j + 1], table[i + 1][j] - 1)
+        score, begin, end = contamination.align(np.array(item), np.array(passage))
+        assert score == max(map(max, table)) / (2 * len(item)) and 0 <= begin <= end <= len(passage)
+        if score:
+            assert contamination.align(np.array(item), np.array(passage[begin:end]))[0] == score
+
+
+def test_line_runs_in_periodic_texts(spark):
+    line = " ".join(words(10, 1))
+    other = " ".join(words(10, 2))
+    texts = ["\n".join([line] * 20), "\n".join([other, line] * 6), "\n".join([other] * 4)]
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_runs(spark, rows(spark, texts)).collect()}
+    assert found[0] == "\n".join([line] * 5) and found[1].startswith("\n".join([other, line, other, line, other])) and found[2] == texts[2]
+
+
 def test_line_runs_keep_the_first_copy(spark):
     run = [" ".join(words(20, k)) for k in range(3)]
     texts = ["\n".join(["start", *run, "end"]), "\n".join(["other", run[0], "", *run[1:], "tail"]), "\n".join(run[:2]), None, ""]
@@ -156,7 +185,7 @@ def test_languages_by_their_own_words(spark):
     vocabularies = words(30, 1, "bcdfgkrz"), words(30, 2, "aeioulmn")
     texts = [" ".join(random.Random(k).choices(vocabularies[k % 2], k=60)) for k in range(60)]
     table = spark.createDataFrame([(k, t, "vow" if k % 2 else "con") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
-    odd = spark.createDataFrame([(100, None, None), (101, "12 34 !", "vow"), (None, texts[1], None)], table.schema)
+    odd = spark.createDataFrame([(100, None, None), (101, "12 34 ! ½ ² Ⅷ ①", "vow"), (None, texts[1], None)], table.schema)
     found = languages.identify_languages(table.union(odd), languages.learn_dictionaries(table, ~languages.held_out())).collect()
     assert all(r.lang_pred == ("vow" if (1 if r.doc_id is None else r.doc_id) % 2 else "con") for r in found if r.doc_id is None or r.doc_id < 100)
     assert [r.lang_pred for r in found if r.doc_id and r.doc_id >= 100] == ["und", "und"]
