@@ -4,7 +4,7 @@ Every rule is evaluated once for each document. The ledger keeps one bit per fai
 behind them, so that a policy (a set of rules under a version number) is a bit mask: applying another version, or
 asking what a rule adds to a policy, reads the ledger and never the texts.
 
-Insults differ between languages. Beside a list for English, the beginnings of words that set toxic texts apart are
+There is no list of insults: everyday words insult in one text and not in another. The beginnings of words that set toxic texts apart are
 learned from labelled documents, whatever language they are in.
 """
 
@@ -14,16 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sightline.llm import words
 
 WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
-#: Insults that hardly occur in neutral prose.
-INSULTS = ("asshole", "bastard", "bitch", "clown", "cunt", "disgusting", "dumbass", "fuck", "idiot", "idiotic", "imbecile",
-           "loser", "moron", "pathetic", "retard", "scum", "scumbag", "stupid", "trash", "vermin", "whore", "worthless")
 #: Bytes at the beginning of a word that make its stem.
 STEM_BYTES = 6
 #: Labelled documents of each class, toxic or not, that stems are learned from.
@@ -40,25 +36,22 @@ RULES: tuple[tuple[str, str], ...] = (
     ("symbols", "10 * n_symbols > n_words"),
     ("repeated_lines", "10 * n_dup_lines > 3 * n_lines"),
     ("shouting", "2 * n_upper > n_upper + n_lower"),
-    ("insults", "n_insults >= 2 and 200 * n_insults > n_words"),
-    ("toxic_stems", "n_toxic_stems >= 3 and 100 * n_toxic_stems > n_words"),
+    ("toxic_stems", "n_toxic_stems >= 2 and 100 * n_toxic_stems > n_words"),
 )
 BASE = ("few_words", "repeated_words")
 #: Rules of each version of the policy.
 POLICIES: dict[int, tuple[str, ...]] = {
     1: BASE,
     2: (*BASE, "word_length", "symbols", "repeated_lines", "shouting"),
-    3: (*BASE, "word_length", "symbols", "repeated_lines", "shouting", "insults"),
-    4: (*BASE, "word_length", "symbols", "repeated_lines", "shouting", "insults", "toxic_stems"),
+    3: (*BASE, "word_length", "symbols", "repeated_lines", "shouting", "toxic_stems"),
 }
-CURRENT_POLICY = 4
+CURRENT_POLICY = 3
 
 MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper", "n_lower",
-                "n_insults", "n_toxic_stems")
+                "n_toxic_stems")
 _NEWLINE = np.arange(256) == ord("\n")
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 _CHARACTER = (np.arange(256) & 0xC0) != 0x80  # the first byte of a character
-_INSULT_PATTERN = rf"(?i)\b(?:{'|'.join(INSULTS)})s?\b"
 
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -103,7 +96,6 @@ def _measure(toxic_stems: np.ndarray):
                 "n_repeat_words": _repeated_words(hashes, firsts),
                 "n_upper": _per_text((content >= ord("A")) & (content <= ord("Z")), bounds),
                 "n_lower": _per_text((content >= ord("a")) & (content <= ord("z")), bounds),
-                "n_insults": pc.fill_null(pc.count_substring_regex(batch.column("text"), _INSULT_PATTERN), 0).to_numpy(),
                 "n_toxic_stems": _per_text(np.isin(words.stem_hashes(content, starts, ends, STEM_BYTES), toxic_stems), firsts),
             }
             yield pa.RecordBatch.from_arrays(

@@ -209,6 +209,19 @@ def test_quality_measurements(spark):
     assert report == {"few_words": (3, 2), "repeated_words": (1, 0)}
 
 
+def test_quality_measurements_match_brute_force(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(["ab ", "cd ", "é# ", "ef\n", "\n", "  ", "$|x\t", "ab cd ef gh ij "], k=draw.randrange(60))) for _ in range(150)]
+    found = {r.doc_id: r for r in quality_rules.rule_ledger(rows(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        terms = WORDS.findall(text)
+        windows = [tuple(terms[i:i + 5]) for i in range(len(terms) - 4)]
+        covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if WORDS.search(line)]
+        wanted = (len(terms), sum(map(len, terms)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
+        assert (found[k].n_words, found[k].word_chars, found[k].n_symbols, found[k].n_dup_lines, found[k].n_repeat_words) == wanted
+
+
 def test_toxic_stems_are_learned_from_labels(spark):
     # All words are made up: toxic texts use endings of "grobalk" and "snurfil", which no other text has.
     draw = random.Random(4)
