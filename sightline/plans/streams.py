@@ -102,12 +102,15 @@ def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str |
 
 
 def detect_model_drift_stream(spark: SparkSession, root: str, state: str | None = None,
-                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Drift events from the telemetry stream with per-user state kept across micro-batches."""
+                              files_per_trigger: int = FILES_PER_TRIGGER, delay_s: float = 0) -> DataFrame:
+    """Drift events from the telemetry stream with per-user state kept across micro-batches.
+
+    With ``delay_s``, records wait so many seconds for earlier ones that are still on their way.
+    """
     prepare_session(spark)
     folder = state or run_folder(spark, "drift-stream")
     records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages", files_per_trigger))
-    events = st.detect_drift_stream(records, read_table(spark, root, "model_versions"))
+    events = st.detect_drift_stream(records, read_table(spark, root, "model_versions"), delay_s=delay_s)
     _file_sink(events, folder)
     return spark.read.parquet(f"{folder}/out")
 

@@ -1,6 +1,6 @@
 """Stateful per-user stream operators built on ``applyInPandasWithState``.
 
-Each user's state is a handful of numbers (or at most eleven pending lines),
+Each user's state is a handful of numbers, at most eleven pending lines, or the records of a short delay,
 so state size does not grow with history. Rows of a group can arrive in
 several unordered chunks within a micro-batch; they are concatenated and
 sorted before the state machine runs, so limit the files per micro-batch. No row
@@ -20,7 +20,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sightline.operators.drift import HIGH, LOW, PATIENCE
 
 DRIFT_EVENT_SCHEMA = "token string, time string, ts timestamp, version long"
-DRIFT_STATE_SCHEMA = "total double, n long, counter long, version int"
+#: Columns of records that wait for their turn, each kept as an array; times are microseconds.
+_WAITING = ["time", "ts", "partition", "offset", "line_pos", "confidence"]
+DRIFT_STATE_SCHEMA = ("total double, n long, counter long, version int, time array<string>, ts array<long>, partition array<long>, "
+                      "offset array<long>, line_pos array<long>, confidence array<double>")
 
 PACK_SCHEMA = "token string, seq long, value string"
 PACK_STATE_SCHEMA = "next_seq long, pending array<string>"
@@ -56,22 +59,35 @@ def drift_steps(confidence: np.ndarray, total: float, n: int, counter: int, high
     return np.flatnonzero(fires), float(sums[-1]), int(counts[-1]), int(in_segment[-1] % patience)
 
 
-def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PATIENCE):
-    """The per-user drift counter as a function for ``applyInPandasWithState``."""
+def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PATIENCE, delay_s: float = 0):
+    """The per-user drift counter as a function for ``applyInPandasWithState``.
+
+    Records wait in the state until the user's newest one is ``delay_s`` seconds later, and are then counted in time order. If the user
+    falls silent for as long, a timer releases them.
+    """
+    delay = pd.Timedelta(seconds=delay_s)
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _concat(chunks)
+        total, n, counter, version, *waiting = state.get if state.exists else (0.0, 0, 0, 1, *([] for _ in _WAITING))
+        waiting = pd.DataFrame(dict(zip(_WAITING, waiting)))
+        waiting["ts"] = pd.to_datetime(waiting["ts"].astype("int64"), unit="us")
+        rows = _concat(iter([waiting] if state.hasTimedOut else [waiting, *chunks]))
         if not len(rows):
             return
-        total, n, counter, version = state.get if state.exists else (0.0, 0, 0, 1)
         rows = rows.sort_values(["ts", "partition", "offset", "line_pos"], kind="mergesort").reset_index(drop=True)
-        fired, total, n, counter = drift_steps(rows["confidence"].to_numpy(dtype=float), total, n, counter,
-                                               high, low, patience)
-        events = rows.iloc[fired][["time", "ts"]].copy()
-        events.insert(0, "token", key[0])
-        events["version"] = version + np.arange(1, len(fired) + 1)
-        version += len(fired)
-        state.update((total, n, counter, version))
+        due = len(rows) if state.hasTimedOut else int((rows["ts"] <= rows["ts"].iloc[-1] - delay).sum())
+        rest, rows = rows.iloc[due:], rows.iloc[:due]
+        events = rows[["time", "ts"]].iloc[:0]
+        if due:
+            fired, total, n, counter = drift_steps(rows["confidence"].to_numpy(dtype=float), total, n, counter, high, low, patience)
+            events = rows.iloc[fired][["time", "ts"]].copy()
+            events.insert(0, "token", key[0])
+            events["version"] = version + np.arange(1, len(fired) + 1)
+            version += len(fired)
+        micros = (rest["ts"] - pd.Timestamp(0)) // pd.Timedelta(microseconds=1)
+        state.update((total, n, counter, version, *(rest.assign(ts=micros)[c].tolist() for c in _WAITING)))
+        if len(rest):
+            state.setTimeoutDuration(max(1, int(delay_s * 1000)))
         if len(events):
             yield events
 
@@ -79,16 +95,19 @@ def drift_state_machine(high: float = HIGH, low: float = LOW, patience: int = PA
 
 
 def detect_drift_stream(records: DataFrame, versions: DataFrame, high: float = HIGH, low: float = LOW,
-                        patience: int = PATIENCE) -> DataFrame:
+                        patience: int = PATIENCE, delay_s: float = 0) -> DataFrame:
     """Streaming drift events per user, with the 'load' or 'retrain' action from the known model versions.
 
-    Events equal those of ``detect_drift`` when records arrive in time order per user. A late record
-    counts in the mean from its arrival on. State survives restarts through the query checkpoint.
+    Events equal those of ``detect_drift`` when no record of a user arrives more than ``delay_s`` seconds of event time after a newer one.
+    One that is later still counts in the mean from its arrival on. State survives restarts through the query checkpoint.
+    With a delay, timers are looked at whenever any records arrive; Spark's micro-batches without data are switched off for the session, because
+    with timers a run over all available data would never end.
     """
-    events = records.select("token", "time", "ts", "partition", "offset", "line_pos", "confidence") \
-        .groupBy("token").applyInPandasWithState(
-            drift_state_machine(high, low, patience), DRIFT_EVENT_SCHEMA, DRIFT_STATE_SCHEMA, "append",
-            GroupStateTimeout.NoTimeout)
+    if delay_s:
+        records.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if delay_s else GroupStateTimeout.NoTimeout
+    events = records.select("token", *_WAITING).groupBy("token").applyInPandasWithState(
+        drift_state_machine(high, low, patience, delay_s), DRIFT_EVENT_SCHEMA, DRIFT_STATE_SCHEMA, "append", timeout)
     # The cast also turns Arrow rows into the rows that a shuffle takes; without it, a shuffled join fails.
     events = events.withColumn("version", F.col("version").cast("int"))
     known = versions.select("token", "version").distinct().withColumn("_known", F.lit(True))

@@ -1,8 +1,11 @@
 """Streaming jobs: equal to their batch forms, to DuckDB SQL, and across restarts."""
 
+import datetime as dt
 import json
 import os
+import random
 import tempfile
+import time
 from collections import Counter
 from datetime import timedelta
 
@@ -198,7 +201,6 @@ def test_window_counts_stream_emits_closed_windows(spark):
     batch = {(r["token"], r["window_start"]): tuple(r)[3:] for r in FP.calibration_counts(spark, root).collect()}
     assert got and all(batch[k] == v for k, v in got.items())
     max_ts = obs.agg(F.max("ts")).first()[0]
-    import datetime as dt
     closed = {k for k in batch if k[1] + dt.timedelta(seconds=2) <= max_ts - dt.timedelta(hours=1)}
     late_dropped = {k for k in closed if k not in got}
     assert len(late_dropped) <= 0.01 * len(closed)
@@ -283,3 +285,32 @@ def test_late_rows_count_when_they_arrive(spark):
     assert sorted((r.version, r.action) for r in spark.read.parquet(f"{work}/drift").collect()) == [(2, "retrain"), (3, "load")]
     packed = spark.read.parquet(f"{work}/pack").collect()
     assert sorted(line for r in packed for line in r.value.split("\n")) == sorted(f"line {k}" for k in range(24))
+
+
+def test_drift_stream_puts_records_in_order_and_timers_release_them(spark):
+    from pyspark.sql import functions as F
+
+    draw = random.Random(3)
+    times = [1_700_000_000 + 5 * k for k in range(200)]
+    level = [draw.choice([10.0, 70.0, 130.0]) for _ in times]
+    rows = [("007", f"t{k}", dt.datetime.fromtimestamp(t, dt.timezone.utc), 0, k, 0, c) for k, (t, c) in enumerate(zip(times, level))]
+    records = spark.createDataFrame(rows, "token string, time string, ts timestamp, partition int, offset long, line_pos int, confidence double")
+    versions = spark.createDataFrame([("007", 3)], "token string, version int")
+    order = sorted(range(200), key=lambda k: k + draw.randrange(8))  # up to 40 seconds late
+    work = tempfile.mkdtemp(prefix="ordered-")
+    live = os.path.join(work, "live")
+
+    def feed(part):
+        part.write.mode("append").parquet(live)
+        events = st.detect_drift_stream(spark.readStream.schema(records.schema).parquet(live), versions, high=60.0, low=58.0, patience=5, delay_s=45)
+        run_stream(events.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+        return {(r.time, r.version, r.action) for r in spark.read.parquet(f"{work}/out").collect()}
+
+    for k in range(0, 200, 50):
+        found = feed(records.where(F.col("offset").isin(order[k:k + 50])))
+    wanted = {(r.time, r.version, r.action) for r in dr.detect_drift(records, versions, high=60.0, low=58.0, patience=5).collect()}
+    assert found == {e for e in wanted if int(e[0][1:]) < 191} and len(found) > 3
+    time.sleep(46)
+    other = records.limit(1).withColumn("token", F.lit("other"))
+    assert feed(other) == wanted  # user 007 has been silent for long enough
+    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
