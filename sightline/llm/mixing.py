@@ -13,13 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from sightline.llm.storage import store
+from sightline.llm.storage import sent_if_small, store
 from sightline.llm.words import WORD_PATTERN
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
-#: Sources whose totals the driver holds; more are an error, not cut off.
-MOST_SOURCES = 100_000
 RANGE_ROWS = 20_000
 
 
@@ -27,25 +25,32 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: list[tuple[str | None, int]]) -> list[tuple[str | None, int, float]]:
-    """``(source, size, target)``: all words shared out by weight, no source above ``MOST_REPEATS`` times its own.
+def source_targets(spark: SparkSession, sizes: DataFrame) -> DataFrame:
+    """``(source, source_size, target)``: all words shared out by weight, no source above ``MOST_REPEATS`` times its own.
 
-    Sources take the weights in turn, in code point order with null last. What a full source cannot take is shared among the
-    others by weight.
+    ``sizes`` has one row ``(source, size)`` for each source. Sources take the weights in turn, in code point order with null last.
+    What a full source cannot take is shared among the others by weight: the words for a weight of 1 rise until no further
+    source is full. Only sums reach the driver, however many sources there are.
     """
-    order = sorted(sizes, key=lambda s: (s[0] is None, s[0] or ""))
-    weight = {source: WEIGHTS[k % len(WEIGHTS)] for k, (source, _) in enumerate(order)}
-    size, target = dict(order), {}
-    left = float(sum(size.values()))
-    sharing = [s for s, n in order if n > 0]
-    while sharing:
-        unit = left / sum(weight[s] for s in sharing)
-        full = [s for s in sharing if unit * weight[s] >= MOST_REPEATS * size[s]]
-        for source in full or sharing:
-            target[source] = float(MOST_REPEATS * size[source]) if full else unit * weight[source]
-            left -= target[source]
-        sharing = [s for s in sharing if s not in target]
-    return [(source, n, target.get(source, 0.0)) for source, n in order]
+    ranged = sizes.select("source", "size").repartitionByRange(F.col("source").isNull(), F.col("source"))
+    ranged = store(spark, ranged.withColumn("part", F.spark_partition_id()), "mix-sources")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each part
+    parts = ranged.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("part").orderBy(F.col("source").isNull(), "source"))
+    turn = (F.col("before") + F.col("within") - 1) % len(WEIGHTS)
+    weighed = store(spark, ranged.withColumn("within", within).join(F.broadcast(parts), "part").select(
+        "source", "size", F.get(F.array(*map(F.lit, WEIGHTS)), turn.cast("int")).alias("weight")), "mix-weights")
+
+    most = MOST_REPEATS * F.col("size")
+    unit, rising = 0.0, True
+    while rising:
+        full = most <= F.lit(unit) * F.col("weight")
+        left, weights = weighed.where("size > 0").agg(
+            F.sum(F.col("size") - F.when(full, most).otherwise(0)), F.sum(F.when(full, 0).otherwise(F.col("weight")))).first()
+        level = left / weights if weights else unit
+        unit, rising = level, level > unit
+    return weighed.select("source", F.col("size").alias("source_size"),
+                          F.least(most.cast("double"), F.lit(unit) * F.col("weight")).alias("target"))
 
 
 def running_total(spark: SparkSession, rows: DataFrame, keys: list[str], at: Column, order: list[Column], value: str,
@@ -83,13 +88,9 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     """
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), shuffled_place(seed).alias("shuffled"))
     sized = store(spark, sized.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("rows")).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    rows = sum(t["rows"] for t in totals)
-    targets = spark.createDataFrame(source_targets([(t["source"], t["words"]) for t in totals]),
-                                    "of_source string, source_size long, target double")
-    queued = sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    targets = source_targets(spark, sized.groupBy("source").agg(F.sum("size").alias("size"))).withColumnRenamed("source", "of_source")
+    rows, budget = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    queued = sized.join(sent_if_small(targets), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
     unit = F.col("shuffled") / F.lit(2.0**64) + F.lit(0.5)
     order = [F.col("shuffled"), F.col("doc_id"), F.col("row")]
@@ -100,7 +101,6 @@ def mix_sources(spark: SparkSession, documents: DataFrame, seed: int = 0) -> Dat
     offered = (sent.select("row", "doc_id", "size", "shuffled", "source_size", "target", "total", passes)
                .where("pass * source_size < target").withColumn("finish", finish).where("finish < 2"))
     offered = store(spark, offered.select("row", "doc_id", "size", "shuffled", "finish"), "mix-offers")
-    budget = sum(t["words"] for t in totals)
     merged = running_total(spark, offered, [], F.col("finish") / 2,
                            [F.col("finish"), F.col("shuffled"), F.col("doc_id"), F.col("row")], "size", MOST_REPEATS * rows)
     copies = merged.where(F.col("total") - F.col("size") / 2 <= budget).groupBy("row").agg(F.count("*").alias("copies"))

@@ -193,10 +193,23 @@ def test_languages_by_their_own_words(spark):
     assert {r.lang_pred for r in languages.identify_languages(table, languages.learn_dictionaries(table.limit(0))).collect()} == {"und"}
 
 
-def test_too_many_languages_are_refused(spark):
-    table = spark.range(languages.MOST_LANGUAGES + 1).selectExpr("id as doc_id", "'some text' as text", "concat('l', id) as lang")
-    with pytest.raises(ValueError, match="languages"):
-        languages.learn_dictionaries(table)
+def test_languages_in_blocks(spark, monkeypatch):
+    vocabularies = [words(30, k, letters) for k, letters in enumerate(("bcdfg", "aeiou", "klmnp", "rstvw", "hjqxz"))]
+    table = spark.createDataFrame([(k, " ".join(random.Random(k).choices(vocabularies[k % 5], k=40)), f"l{k % 5}") for k in range(100)],
+                                  "doc_id long, text string, lang string")
+    learned = languages.learn_dictionaries(table)
+    texts = [r.text for r in table.collect()] + [None, "1", "x", " ".join(sum(vocabularies, []))]
+    whole = languages.Classifier(learned).predict(texts)
+    assert [name for name, _, _ in whole[:100]] == [f"l{k % 5}" for k in range(100)]
+    monkeypatch.setattr(languages, "BLOCK_LANGUAGES", 2)
+    parts = languages.Classifier(learned).predict(texts)
+    assert [(name, wide) for name, _, wide in parts] == [(name, wide) for name, _, wide in whole]
+    assert [score for _, score, _ in parts] == pytest.approx([score for _, score, _ in whole])
+
+
+def test_any_number_of_languages(spark):
+    table = spark.range(600).selectExpr("id as doc_id", "'some text' as text", "concat('l', id % 300) as lang")
+    assert len(languages.learn_dictionaries(table).content) == 300
 
 
 def test_quality_measurements(spark):
@@ -241,10 +254,29 @@ def test_toxic_stems_are_learned_from_labels(spark):
         assert len(quality_rules.learn_toxic_stems(documents, few)) == 0
 
 
-def test_targets_share_out_what_full_sources_leave():
-    found = {s: t for s, _, t in mixing.source_targets([(None, 600), ("b", 10), ("a", 590), ("c", 0)])}
+def shared_out(spark, sizes):
+    table = spark.createDataFrame(sizes, "source string, size long").repartition(3)
+    return {r.source: r.target for r in mixing.source_targets(spark, table).collect()}
+
+
+def test_targets_share_out_what_full_sources_leave(spark):
+    found = shared_out(spark, [(None, 600), ("b", 10), ("a", 590), ("c", 0)])
     assert found["b"] == 30 and found["c"] == 0
     assert found["a"] == pytest.approx(1170 / 2) and found[None] == pytest.approx(1170 / 2)
+    assert shared_out(spark, [("a", 0), (None, 0)]) == {"a": 0, None: 0}
+
+
+def test_targets_of_many_sources_match_brute_force(spark):
+    draw = random.Random(8)
+    sizes = {f"s{k}é" if k % 7 else f"S{k}": int(10 ** draw.uniform(0, 6)) for k in range(500)}
+    weight = {source: 1 + k % 3 for k, source in enumerate(sorted(sizes))}
+    target, sharing = {}, set(sizes)
+    while sharing:
+        unit = (sum(sizes.values()) - sum(target.values())) / sum(weight[s] for s in sharing)
+        full = {s for s in sharing if unit * weight[s] >= 3 * sizes[s]}
+        target |= {s: 3 * sizes[s] if full else unit * weight[s] for s in full or sharing}
+        sharing -= full or sharing
+    assert shared_out(spark, list(sizes.items())) == pytest.approx(target)
 
 
 def test_mix_reaches_its_targets_and_repeats(spark):
