@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.geometry import box_area, center_distance
 from sightline.functions.text import numeric_fields, strip_ws
+from sightline.operators.profiling import pick_statistics
 
 COUNT_FILE = "count.txt"
 CONFIDENCE_FILE = "confidence.txt"
@@ -174,13 +175,21 @@ def enrol_wide_summary(samples: DataFrame) -> DataFrame:
     return m.groupBy("token").agg(*_mean_std(SUMMARY_MEASURES)).select(*cols)
 
 
+def enrolment_norms(samples: DataFrame) -> DataFrame:
+    """Mean and standard deviation of every enrolment measure over all users' usable lines, as two rows named by ``summary``."""
+    spread = pick_statistics(sample_measures(samples).describe(*SUMMARY_MEASURES))
+    return spread.select("summary", *[F.col(m).try_cast("double").alias(m) for m in SUMMARY_MEASURES])
+
+
 def attach_token(samples: DataFrame, token: DataFrame) -> DataFrame:
     """Stamp the single token of an unkeyed upload on its sample lines.
 
-    ``token`` must hold exactly one row; it is broadcast, so the join never
+    ``token`` must hold exactly one row, else the job fails; it is broadcast, so the join never
     shuffles the samples.
     """
-    return samples.crossJoin(F.broadcast(token.select(F.col(token.columns[0]).cast("string").alias("token"))))
+    only = F.when(F.count("*") == 1, F.first(F.col(token.columns[0]).cast("string"))).otherwise(
+        F.raise_error(F.lit("an upload without keys needs exactly one token")).cast("string"))
+    return samples.crossJoin(F.broadcast(token.agg(only.alias("token"))))
 
 
 def sample_moments(lines: DataFrame) -> DataFrame:

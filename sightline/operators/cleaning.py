@@ -115,3 +115,11 @@ def shared_features(train: DataFrame, test: DataFrame, exclude: tuple[str, ...]
     """Training columns the test table also has, in training order, minus the label and ids."""
     test_cols = set(test.columns)
     return [c for c in train.columns if c in test_cols and c not in exclude]
+
+
+def concat_batches(frames: list[DataFrame]) -> DataFrame:
+    """Row concatenation by column name that keeps duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

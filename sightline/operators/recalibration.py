@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.operators.baseline import build_baseline
+from sightline.operators.cleaning import concat_batches
 from sightline.operators.sequence import first_n, running_last
 
 N_FRAMES = 200
@@ -43,7 +44,7 @@ def assign_events(frames: DataFrame, windows: DataFrame, inclusive: bool = False
     rows = frames.select("token", "ts", "frame_id", F.lit(0).alias("_is_event"),
                          F.lit(None).cast(markers.schema["_event"].dataType).alias("_event"))
     merged = running_last(markers.unionByName(rows), ["token"], F.date_trunc("hour", "ts"),
-                          [c("ts"), c("_is_event").desc(), c("frame_id")], {"_current": c("_event")})
+                          [c("ts"), -c("_is_event"), c("frame_id")], {"_current": c("_event")})
     tagged = merged.where((c("_is_event") == 0) & c("_current").isNotNull()).select(
         "frame_id", c("_current.version").alias("version"), c("_current.start").alias("start"),
         c("_current.end").alias("end"))
@@ -94,10 +95,7 @@ def samples_from_frames(observations: DataFrame, frames: DataFrame) -> DataFrame
                c("position") - N_TRAIN, ["confidence"]),
         _lines(counts, "count.txt", c("line_no"), ["img", "face", "eye"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return concat_batches(parts)
 
 
 def refresh_baselines(saved: DataFrame, samples: DataFrame) -> DataFrame:

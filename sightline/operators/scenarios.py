@@ -32,14 +32,6 @@ def labelled_logs(logs: DataFrame, scenarios: list[str] = SCENARIOS) -> DataFram
     return parsed.select("scenario", "file_no", "line_no", "time", *RECORD_NUMBERS)
 
 
-def concat_batches(frames: list[DataFrame]) -> DataFrame:
-    """Row concatenation by column name that keeps duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def scenario_ratios(df: DataFrame) -> DataFrame:
     """Eye/frames, face/frames, eye/face and confidence/frames per interval; NULL for a zero denominator."""
     c = F.col

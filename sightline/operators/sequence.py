@@ -35,17 +35,18 @@ def running_totals(df: DataFrame, keys: list[str], bucket: Column, order: list[C
 
 def running_last(df: DataFrame, keys: list[str], bucket: Column, order: list[Column],
                  lasts: dict[str, Column]) -> DataFrame:
-    """Add, per key along ``order``, the last non-NULL value of each expression up to the current row."""
+    """Add, per key along ``order``, the last non-NULL value of each expression up to the current row.
+
+    ``order`` holds plain columns, all ascending. Only rows within a bucket are sorted; a bucket's own last value is aggregated.
+    """
     d = df.withColumn(_B, bucket).withColumns({f"_v_{n}": e for n, e in lasts.items()})
     within = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                       Window.unboundedFollowing)
-    d = d.withColumns({f"_in_{n}": F.last(f"_v_{n}", ignorenulls=True).over(within) for n in lasts}
-                      | {f"_bt_{n}": F.last(f"_v_{n}", ignorenulls=True).over(whole) for n in lasts})
-    offsets = _bucket_offsets(d, keys, {n: F.first(f"_bt_{n}") for n in lasts}, "last")
+    at = F.struct(*[e.alias(f"k{i}") for i, e in enumerate(order)])
+    offsets = _bucket_offsets(d, keys, {n: F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), at)) for n in lasts}, "last")
+    d = d.withColumns({f"_in_{n}": F.last(f"_v_{n}", ignorenulls=True).over(within) for n in lasts})
     out = d.join(offsets, [*keys, _B], "left").withColumns(
         {n: F.coalesce(F.col(f"_in_{n}"), F.col(f"_off_{n}")) for n in lasts})
-    drop = [_B] + [f"_{p}_{n}" for n in lasts for p in ("v", "in", "bt", "off")]
+    drop = [_B] + [f"_{p}_{n}" for n in lasts for p in ("v", "in", "off")]
     return out.drop(*drop)
 
 

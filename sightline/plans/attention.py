@@ -72,6 +72,11 @@ def enrol_wide_summary(spark: SparkSession, root: str) -> DataFrame:
     return bl.enrol_wide_summary(read_table(spark, root, "enrol_samples"))
 
 
+def enrolment_norms(spark: SparkSession, root: str) -> DataFrame:
+    """What is usual among all enrolled users: the mean and standard deviation of every enrolment measure."""
+    return bl.enrolment_norms(read_table(spark, root, "enrol_samples"))
+
+
 def baseline_from_samples(spark: SparkSession, root: str) -> DataFrame:
     """The per-user baseline computed from the uploaded samples (not saved)."""
     return bl.build_baseline(read_table(spark, root, "enrol_samples"))
@@ -236,6 +241,13 @@ FROM ({SAMPLE_MEASURES_SQL}) GROUP BY token
 """
 
 
+ENROLMENT_NORMS_SQL = f"""
+SELECT 'mean' AS summary, {', '.join(f'avg({m}) AS {m}' for m in bl.SUMMARY_MEASURES)} FROM ({SAMPLE_MEASURES_SQL})
+UNION ALL
+SELECT 'stddev', {', '.join(f'stddev_samp({m})' for m in bl.SUMMARY_MEASURES)} FROM ({SAMPLE_MEASURES_SQL})
+"""
+
+
 def _zflag_sql(m: str) -> str:
     v, mean, std = f"f.{m}", f"b.{m}_mean", f"b.{m}_std"
     return (f"CASE WHEN {v} IS NULL OR {mean} IS NULL THEN NULL "

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import enrolment as en
-from sightline.operators.baseline import build_baseline
+from sightline.operators.baseline import build_baseline, measured_lines
 from sightline.operators import frames as fr
 from sightline.operators import scoring
 from sightline.operators.telemetry import scoring_measures
 from sightline.plans.attention import _DEVIATIONS_SQL
 from sightline.session import prepare_session, run_folder
-from sightline.sources.sinks import publish_messages, stored, write_baseline
+from sightline.sources.sinks import publish_messages, stored, write_baseline, write_sample_logs
 from sightline.sources.tables import read_table
-from sightline.sources.text import read_baseline
+from sightline.sources.text import read_baseline, read_lines
 
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
@@ -107,6 +107,24 @@ def frame_enrolment_baseline(spark: SparkSession, root: str) -> DataFrame:
     return build_baseline(enrol_users(spark, root))
 
 
+def write_enrolment_files(spark: SparkSession, root: str, path: str) -> None:
+    """Each user's derived enrolment samples as text files below ``path``, one folder per user and kind, lines in order."""
+    lines = enrol_users(spark, root).repartition("token", "sample_file").sortWithinPartitions("token", "sample_file", "line_no")
+    write_sample_logs(lines, path, ["line"], ("token", "sample_file"))
+
+
+def export_enrolments(spark: SparkSession, root: str) -> DataFrame:
+    """Enrol users from their frames, hand their samples out as text files, and list the lines of each file.
+
+    The list is read from the files, so it shows what a user would upload. ``usable_lines`` are those a baseline can be built from;
+    training frames and anchor boxes are for the face model and have none.
+    """
+    path = f"{run_folder(spark, 'enrolment-files')}/samples"
+    write_enrolment_files(spark, root, path)
+    lines = measured_lines(read_lines(spark, path, ("token", "sample_file")).withColumnRenamed("value", "line"))
+    return lines.groupBy("token", "sample_file").agg(F.count("*").alias("lines"), F.count_if("usable").alias("usable_lines"))
+
+
 def attention_from_frames(spark: SparkSession, root: str) -> DataFrame:
     """The attention job from camera frames alone: enrol each user from the first frames, then judge every later interval.
 

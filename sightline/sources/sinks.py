@@ -57,7 +57,8 @@ def publish_messages(messages: DataFrame, target: str, topic: str | None = None,
     messages.write.mode(mode).parquet(out)
 
 
-def write_sample_logs(samples: DataFrame, path: str, columns: list[str], mode: str = "errorifexists") -> None:
-    """Write per-user sample files as comma-space lines, one folder per token."""
+def write_sample_logs(samples: DataFrame, path: str, columns: list[str], keys: tuple[str, ...] = ("token",),
+                      mode: str = "errorifexists") -> None:
+    """Write per-user sample files as comma-space lines, one folder per token (or per value of all ``keys``)."""
     line = F.concat_ws(", ", *[F.col(c).cast("string") for c in columns]).alias("value")
-    samples.select(F.col("token").cast("string"), line).write.mode(mode).partitionBy("token").text(path)
+    samples.select(*[F.col(k).cast("string") for k in keys], line).write.mode(mode).partitionBy(*keys).text(path)

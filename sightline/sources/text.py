@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sightline.operators.baseline import BASELINE_COLUMNS
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headerless CSV as positional string columns ``_c0, _c1, ...``."""
-    return spark.read.option("header", False).option("inferSchema", False).csv(path)
+def read_raw_csv(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+    """A headerless CSV as positional string columns ``_c0, _c1, ...``: ``width`` of them, or as many as the first line has."""
+    reader = spark.read.option("header", False).option("inferSchema", False)
+    return (reader.schema(", ".join(f"_c{k} string" for k in range(width))) if width else reader).csv(path)
 
 
 def drop_header_rows(df: DataFrame) -> DataFrame:
@@ -25,9 +26,9 @@ def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
     return drop_header_rows(df)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per text line."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One ``value`` row per text line, with the ``keys`` that name its folders as text, so leading zeros survive."""
+    return spark.read.schema(", ".join(f"{name} string" for name in ("value", *keys))).text(path)
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ CASES = [
     (A.enrol_confidences, A.ENROL_CONFIDENCES_SQL),
     (A.enrol_boxes, A.ENROL_BOXES_SQL),
     (A.enrol_wide_summary, A.ENROL_WIDE_SUMMARY_SQL),
+    (A.enrolment_norms, A.ENROLMENT_NORMS_SQL),
     (A.build_user_baseline, A.BASELINE_SQL),
     (A.attention_flags, A.ATTENTION_FLAGS_SQL),
     (A.attentive_intervals, A.ATTENTIVE_INTERVALS_SQL),
