@@ -24,6 +24,7 @@ from sightline.sources.tables import read_table, read_table_stream
 from sightline.sources.text import read_baseline
 from sightline.streaming import state as st
 from sightline.streaming import telemetry as stl
+from sightline.streaming.recalibration import SAMPLE_SCHEMA, recalibration_samples_stream
 from sightline.streaming.runner import run_stream
 from sightline.streaming.summaries import summary_writer
 
@@ -132,6 +133,22 @@ def frames_to_messages_stream(spark: SparkSession, root: str, delay: str = "1 ho
     return spark.read.schema(st.PACK_SCHEMA).parquet(f"{folder}/packed/out")
 
 
+def recalibrate_users_stream(spark: SparkSession, root: str, state: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER,
+                             delay_s: float = 0) -> DataFrame:
+    """Fresh samples for users whose model has drifted, as soon as enough of their frames have arrived.
+
+    Two chained queries: the first finds drift events in the telemetry, the second collects the frames that follow each 'retrain' event.
+    Frames wait ``delay_s`` seconds for events that are found later than they are sent.
+    """
+    prepare_session(spark)
+    folder = state or run_folder(spark, "recalibration-stream")
+    detect_model_drift_stream(spark, root, f"{folder}/drift", files_per_trigger)
+    events = spark.readStream.schema("token string, ts timestamp, version int, action string").parquet(f"{folder}/drift/out")
+    frames = read_table_stream(spark, root, "face_frames", files_per_trigger)
+    _file_sink(recalibration_samples_stream(frames, read_table(spark, root, "face_boxes"), events, delay_s), f"{folder}/samples")
+    return spark.read.schema(SAMPLE_SCHEMA).parquet(f"{folder}/samples/out")
+
+
 def ingest_enrolments(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Take in enrolment samples as they are uploaded, keep every user's baseline current, and show who can be scored.
 
