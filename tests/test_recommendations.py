@@ -30,6 +30,20 @@ def test_boosting_learns_and_does_not_depend_on_partitions(spark):
         boosting.fit_boosted_classes(rows.limit(0), ["x", "y"], "label", settings)
 
 
+def test_rows_of_one_file_are_spread_and_lighter_children_give_all_sums(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "PART_ROWS", 50)
+    stored, grow, whole = [], boosting._grow, boosting._with_siblings
+    monkeypatch.setattr(boosting, "_grow", lambda rows, *rest: stored.append(len(rows.inputFiles())) or grow(rows, *rest))
+    boosting.fit_boosted_classes(points(spark, parts=1), ["x", "y"], "label", boosting.Settings(rounds=1, depth=1))
+    assert stored == [8]
+    draw = np.random.default_rng(5)
+    children = draw.integers(-9, 9, (2, 4, 3, 5)).astype(float)
+    for lighter in (np.array([0, 1]), np.array([1, 0])):
+        counted = children[:, [0, 2] + lighter]
+        assert (whole(counted, children[:, ::2] + children[:, 1::2], lighter) == children).all()
+    assert sorted(k for group in boosting.joint_features([32, 32, 32, 3, 2]) for k in group) == [0, 1, 2, 3, 4]
+
+
 def test_best_split_matches_brute_force():
     draw = np.random.default_rng(1)
     bins, gradient, weight = draw.integers(0, 5, (60, 3)), draw.normal(size=60), draw.uniform(0.1, 0.25, 60)
