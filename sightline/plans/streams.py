@@ -63,12 +63,34 @@ def running_stream_stats(spark: SparkSession, root: str, state: str | None = Non
 
 def join_feature_streams(spark: SparkSession, root: str, watermark: str | None = None,
                          state: str | None = None) -> DataFrame:
-    """Three feature streams of the same records joined back on user and interval time (append mode)."""
+    """Three feature streams of the same records joined back on user and interval time (append mode).
+
+    With ``watermark``, Spark's state store holds the records that can still match. Without it every record can match forever, so the
+    records are kept in a table by day instead: each micro-batch is joined with itself and with earlier records of its users and times.
+    """
     prepare_session(spark)
     folder = state or run_folder(spark, "feature-join")
-    streams = [tl.parse_telemetry(read_table_stream(spark, root, "cam_messages")) for _ in range(3)]
-    _file_sink(stl.join_feature_streams(*streams, watermark=watermark), folder)
-    return spark.read.parquet(f"{folder}/out")
+    if watermark:
+        streams = [tl.parse_telemetry(read_table_stream(spark, root, "cam_messages")) for _ in range(3)]
+        _file_sink(stl.join_feature_streams(*streams, watermark=watermark), folder)
+        return spark.read.parquet(f"{folder}/out")
+
+    def append_matches(batch: DataFrame, epoch: int) -> None:
+        write_once(batch.withColumn("day", F.translate(F.substring("time", 1, 10), "/", "-")), f"{folder}/records/epoch={epoch}", "day")
+        schema = batch.schema.add("epoch", "long").add("day", "string")
+        records = spark.read.schema(schema).option("basePath", f"{folder}/records").parquet(f"{folder}/records")
+        new = records.where(F.col("epoch") == epoch)
+        matches = stl.join_feature_streams(new, new, new)
+        if epoch:
+            old = records.where(F.col("epoch") < epoch).join(new.select("day", "token", "time").distinct(), ["day", "token", "time"], "left_semi")
+            both = old.unionByName(new)
+            matches = (stl.join_feature_streams(new, both, both).unionAll(stl.join_feature_streams(old, new, both))
+                       .unionAll(stl.join_feature_streams(old, old, new)))
+        write_once(matches, f"{folder}/out/{epoch}")
+
+    records = tl.parse_telemetry(read_table_stream(spark, root, "cam_messages")).select(*stl.JOINED_FIELDS)
+    run_stream(records.writeStream.foreachBatch(append_matches), f"{folder}/checkpoint")
+    return spark.read.schema(stl.JOINED_SCHEMA).option("recursiveFileLookup", True).parquet(f"{folder}/out")
 
 
 def score_attention_stream(spark: SparkSession, root: str, kafka_servers: str | None = None,

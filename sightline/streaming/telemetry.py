@@ -14,6 +14,12 @@ from sightline.functions.scoring import detection_ratio
 from sightline.operators import scoring, telemetry
 
 
+#: What joining feature streams reads of a record, and what it returns.
+JOINED_FIELDS = ["token", "time", "ts", "confidence", "x", "y", "w", "h", "img_cnt", "face_cnt", "eye_cnt"]
+JOINED_SCHEMA = ("token string, time string, confidence double, x double, y double, wh double, dist double, area double, img_cnt double, "
+                 "face_ratio double, eye_ratio double")
+
+
 def echo_messages(messages: DataFrame) -> DataFrame:
     """Every message as text key and value, with its partition and offset."""
     d = telemetry.decode_messages(messages)
@@ -34,7 +40,7 @@ def join_feature_streams(conf: DataFrame, geometry: DataFrame, counts: DataFrame
                          watermark: str | None = None) -> DataFrame:
     """Inner join of three feature streams on token and interval time.
 
-    Inputs are three streams of parsed records. Each matching triple gives a
+    Inputs are three streams of parsed records, or tables of them. Each matching triple gives a
     row, so repeated records multiply. With ``watermark`` (for example
     "2 minutes"), state older than the watermark is dropped and later rows may
     be ignored; without it nothing is dropped and state grows with the input.

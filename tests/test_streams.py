@@ -9,6 +9,7 @@ import time
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -245,6 +246,22 @@ def test_message_jobs_continue_with_new_data(spark):
     assert events.count() == events.distinct().count() > 0
 
 
+def test_joined_records_match_those_of_earlier_runs_without_a_state_store(spark):
+    root, folder = data_root("sf0.01"), tempfile.mkdtemp(prefix="joined-")
+    state = os.path.join(folder, "state")
+    for add in _in_parts(root, "cam_messages", "offset", folder, 2):
+        add()
+        S.join_feature_streams(spark, folder, state=state)
+    # A repeated message: its records match themselves and both of the earlier ones.
+    rows = pq.read_table(os.path.join(root, "cam_messages.parquet"))
+    pq.write_table(rows.slice(0, 20), os.path.join(folder, "cam_messages.parquet", "repeated.parquet"))
+    found = S.join_feature_streams(spark, folder, state=state)
+    whole = tempfile.mkdtemp(prefix="joined-whole-")
+    pq.write_table(pa.concat_tables([rows, rows.slice(0, 20)]), os.path.join(whole, "cam_messages.parquet"))
+    assert assert_same(found, duck(whole), S.JOIN_FEATURE_STREAMS_SQL, digits=8) > 0
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
+
+
 def test_frame_job_continues_with_new_data(spark):
     from pyspark.sql import functions as F
 
