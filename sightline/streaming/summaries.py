@@ -67,7 +67,15 @@ def summary_writer(frames: DataFrame, boxes: DataFrame, folder: str, delay: str
 
     A frame's boxes must be in ``boxes`` when its interval is sent.
     """
-    return frames.writeStream.foreachBatch(lambda batch, epoch: send_summaries(batch.persist(), epoch, boxes, folder, delay))
+
+    def send(batch: DataFrame, epoch: int) -> None:
+        kept = batch.persist()
+        try:
+            send_summaries(kept, epoch, boxes, folder, delay)
+        finally:
+            kept.unpersist()
+
+    return frames.writeStream.foreachBatch(send)
 
 
 def latest_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from sightline.operators.predictions import write_submissions
 from sightline.plans import streams
 from sightline.session import run_folder
+from sightline.sources.sinks import write_once
 from tests.conftest import data_root
 
 
@@ -18,3 +19,9 @@ def test_scoring_resumes_where_it_stopped(spark):
     first = streams.score_attention_stream(spark, data_root("sf0.001"), state=state).count()
     assert first > 0
     assert streams.score_attention_stream(spark, data_root("sf0.001"), state=state).count() == first
+
+
+def test_partitioned_results_have_one_file_for_a_small_value(spark, tmp_path):
+    write_once(spark.range(0, 400, 1, 8).selectExpr("id", "id % 3 AS part"), str(tmp_path / "out"), "part")
+    assert [len(list(folder.glob("*.parquet"))) for folder in sorted((tmp_path / "out").glob("part=*"))] == [1, 1, 1]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 400
